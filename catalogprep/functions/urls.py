@@ -13,7 +13,7 @@ from catalogprep.functions.paths import IMAGE_EXTENSION
 # followed by anything. No white space anywhere. Written without lookaround so RE2-style engines accept it too.
 _WS = r"\s\p{Z}"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-_LABEL = r"[\p{L}\p{N}]+(?:-+[\p{L}\p{N}]+)*"
+_LABEL = r"[\p{L}0-9]+(?:-+[\p{L}0-9]+)*"
 URL_PATTERN = (
     r"^(?i:https?|ftps?)://"
     rf"(?:[^{_WS}:@/?#]+(?::[^{_WS}@/?#]*)?@)?"
