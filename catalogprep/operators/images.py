@@ -18,9 +18,16 @@ MIN_SIDE = 100
 THUMB_WIDTH = 100
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give Python work at least one partition per core. Large inputs already have more splits than cores and
+    pass unchanged; a small table stored as one row group would otherwise decode in a single task."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def image_shapes(files: DataFrame, content_col: str = "content") -> DataFrame:
     """Every file with ``readable`` and, when readable, ``width, height, channels`` (null otherwise)."""
-    return (files.withColumn("__img", decode_image(F.col(content_col)))
+    return (spread(files).withColumn("__img", decode_image(F.col(content_col)))
             .select("*", F.coalesce(F.col("__img.readable"), F.lit(False)).alias("readable"),
                     F.col("__img.width").alias("width"), F.col("__img.height").alias("height"),
                     F.col("__img.channels").alias("channels"))
@@ -50,11 +57,15 @@ def audit_images(files: DataFrame, image_hashes: DataFrame | None = None, min_si
     exactly ``h.jpg``; a missing or zero-byte file is 'missing'. ``image_hashes`` (``folder, image_hash``)
     audits given ids instead.
     """
+    non_empty = files.where(F.col("n_bytes") > 0)
     if image_hashes is None:
         image_hashes = files.select("folder", file_stem("file_name").alias("image_hash")).distinct()
+        # The file of a folder's own stem h is the name equal to h.jpg: a row-wise test, no join of contents.
+        candidates = non_empty.where(F.col("file_name") == image_file_name(file_stem("file_name")))
+    else:
+        wanted = image_hashes.select("folder", image_file_name("image_hash").alias("file_name"))
+        candidates = non_empty.join(wanted.distinct(), ["folder", "file_name"], "left_semi")
     expected = image_hashes.select("folder", "image_hash", image_file_name("image_hash").alias("file_name"))
-    candidates = (files.where(F.col("n_bytes") > 0)
-                  .join(expected.select("folder", "file_name"), ["folder", "file_name"], "left_semi"))
     decoded = image_shapes(candidates).select("folder", "file_name", "readable", "width", "height")
     joined = expected.join(decoded, ["folder", "file_name"], "left")
     return joined.select("folder", "image_hash",
