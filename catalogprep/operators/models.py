@@ -26,28 +26,33 @@ def split_by_product(rows: DataFrame, train_prefixes: str = TRAIN_PREFIXES,
     return rows.where(first.isin(*train_prefixes)), rows.where(first.isin(*test_prefixes))
 
 
-def title_pipeline(label: str = "category", features: int = TITLE_FEATURES, smoothing: float = 0.1) -> Pipeline:
-    """Lower-cased word unigrams and bigrams, hashed, IDF-weighted, into multinomial Naive Bayes."""
+def title_features() -> Pipeline:
+    """Lower-cased word unigrams and bigrams of ``title``, hashed and IDF-weighted into ``__features``."""
     tokens = RegexTokenizer(inputCol="title", outputCol="__words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
     bigrams = NGram(n=2, inputCol="__words", outputCol="__bigrams")
     joined = SQLTransformer(statement="SELECT *, concat(__words, __bigrams) AS __terms FROM __THIS__")
-    tf = HashingTF(inputCol="__terms", outputCol="__tf", numFeatures=features)
+    tf = HashingTF(inputCol="__terms", outputCol="__tf", numFeatures=TITLE_FEATURES)
     idf = IDF(inputCol="__tf", outputCol="__features")
-    indexer = StringIndexer(inputCol=label, outputCol="__label", handleInvalid="skip")
-    nb = NaiveBayes(featuresCol="__features", labelCol="__label", predictionCol="__prediction",
-                    smoothing=smoothing, modelType="multinomial")
-    return Pipeline(stages=[tokens, bigrams, joined, tf, idf, indexer, nb])
+    return Pipeline(stages=[tokens, bigrams, joined, tf, idf])
 
 
-def fit_title_model(train: DataFrame, label: str = "category") -> PipelineModel:
-    return title_pipeline(label).fit(train.where(F.col("title").isNotNull() & F.col(label).isNotNull()))
+def fit_title_model(train: DataFrame, label: str = "category", output: str = "predicted",
+                    smoothing: float = 0.1) -> PipelineModel:
+    """Fit multinomial Naive Bayes on title features; the returned model maps ``title`` to ``output``, a label
+    seen in training, and needs no label column to score new rows."""
+    rows = train.where(F.col("title").isNotNull() & F.col(label).isNotNull())
+    features = title_features().fit(rows)
+    indexer = StringIndexer(inputCol=label, outputCol="__label").fit(rows)
+    indexed = indexer.transform(features.transform(rows))
+    nb = NaiveBayes(featuresCol="__features", labelCol="__label", predictionCol="__prediction",
+                    smoothing=smoothing, modelType="multinomial").fit(indexed)
+    to_label = IndexToString(inputCol="__prediction", outputCol=output, labels=indexer.labels)
+    return PipelineModel(stages=[*features.stages, nb, to_label])
 
 
-def predict_titles(model: PipelineModel, rows: DataFrame, output: str = "predicted") -> DataFrame:
-    """Rows with a non-null title plus ``output``, a category seen in training."""
-    labels = model.stages[5].labels
-    to_label = IndexToString(inputCol="__prediction", outputCol=output, labels=labels)
-    scored = to_label.transform(model.transform(rows.where(F.col("title").isNotNull())))
+def predict_titles(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Rows with a non-null title plus the model's prediction column."""
+    scored = model.transform(rows.where(F.col("title").isNotNull()))
     return scored.drop(*[c for c in scored.columns if c.startswith("__")], "rawPrediction", "probability")
 
 
