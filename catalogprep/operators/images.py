@@ -93,3 +93,34 @@ def thumbnail_sizes(shapes: DataFrame, thumb_width: int = THUMB_WIDTH) -> DataFr
     return (shapes.where("readable")
             .withColumn("thumb_width", F.lit(thumb_width))
             .withColumn("thumb_height", thumbnail_height("width", "height", thumb_width)))
+
+
+THUMBNAIL_SCHEMA = "file_name string, width int, height int, thumb_width int, thumb_height int, thumbnail binary"
+
+
+def thumbnails(files: DataFrame, thumb_width: int = THUMB_WIDTH, content_col: str = "content") -> DataFrame:
+    """Readable images resized to ``thumb_width`` wide (height as in ``thumbnail_sizes``) by area averaging,
+    encoded as PNG. Runs per Arrow batch; files that do not decode to pixels are skipped."""
+    import math
+
+    import pandas as pd
+
+    from catalogprep.functions.images import decode_png_pixels, encode_png, resize_area
+
+    def make(batches):
+        for pdf in batches:
+            out = []
+            for name, content in zip(pdf["file_name"], pdf[content_col]):
+                pixels = decode_png_pixels(content)
+                if pixels is None:
+                    continue
+                height, width = pixels.shape[:2]
+                thumb_height = math.floor(height * (float(thumb_width) / width))
+                if thumb_height < 1:
+                    continue
+                small = resize_area(pixels, thumb_width, thumb_height)
+                out.append((name, width, height, thumb_width, thumb_height, encode_png(small)))
+            yield pd.DataFrame(out, columns=["file_name", "width", "height", "thumb_width", "thumb_height",
+                                             "thumbnail"])
+
+    return spread(files.select("file_name", content_col)).mapInPandas(make, THUMBNAIL_SCHEMA)

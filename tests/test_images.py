@@ -125,3 +125,26 @@ def test_sync_reuses_saved_report(spark, sf_small):
     paths = sy.sync_image_store(links, stored, f"{work}/store", work, None,
                                 transport=lambda url: pytest.fail(f"fetched again: {url}"))
     assert spark.read.parquet(paths["fetch_report"]).count() == first
+
+
+def test_area_resize_averages_blocks():
+    import numpy as np
+    from catalogprep.functions.images import decode_png_pixels, encode_png, resize_area
+    pixels = np.zeros((4, 4, 1), dtype=np.uint8)
+    pixels[:2, :2] = 200
+    pixels[2:, 2:] = 100
+    small = resize_area(pixels, 2, 2)
+    assert small[:, :, 0].tolist() == [[200, 0], [0, 100]]
+    assert (decode_png_pixels(encode_png(small)) == small).all()
+    wide = resize_area(np.arange(6, dtype=np.uint8).reshape(1, 6, 1), 3, 1)
+    assert wide[0, :, 0].tolist() == [0, 2, 4]  # rint of 0.5, 2.5, 4.5 rounds half to even
+
+
+def test_thumbnails_of_stored_files(spark):
+    stored = _files(spark, [("s", "a.jpg", png(200, 150, "rgb")), ("s", "b.jpg", png(100, 300, "gray")),
+                            ("s", "c.jpg", HTML_PAGE)])
+    got = {r.file_name: (r.thumb_width, r.thumb_height) for r in im.thumbnails(stored).collect()}
+    assert got == {"a.jpg": (100, 75), "b.jpg": (100, 300)}
+    from catalogprep.functions.images import decode_image_bytes
+    thumb = im.thumbnails(stored).where("file_name = 'a.jpg'").first().thumbnail
+    assert decode_image_bytes(thumb) == (True, 100, 75, 3)
