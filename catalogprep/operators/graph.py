@@ -38,6 +38,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(hubs).distinct()
 
 
+def _differs(before: DataFrame, after: DataFrame) -> bool:
+    """Whether two edge sets differ, in one job: an edge in only one of them has a non-zero signed count."""
+    signed = (before.select("u", "v", F.lit(-1).alias("__s"))
+              .unionByName(after.select("u", "v", F.lit(1).alias("__s"))))
+    return signed.groupBy("u", "v").agg(F.sum("__s").alias("__d")).where("__d != 0").limit(1).count() > 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", max_rounds: int = MAX_ROUNDS,
                          checkpoint: bool = True) -> DataFrame:
     """``node, component_id, component_size`` for every node; ``component_id`` is the smallest node id of its
@@ -50,8 +57,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         after_small = _small_star(after_large)
         if checkpoint:
             after_small = after_small.checkpoint()
-        changed = (after_small.join(current, ["u", "v"], "left_anti").limit(1).count()
-                   + current.join(after_small, ["u", "v"], "left_anti").limit(1).count())
+        changed = _differs(current, after_small)
         current = after_small
         if not changed:
             break

@@ -2,8 +2,12 @@
 
 The split table is partitioned by a hash bucket of ``image_hash``. Every copy of an image lands in the same bucket,
 so whether an image is repeated can be decided bucket by bucket: a batch only rewrites the buckets it touches,
-using dynamic partition overwrite, instead of rebuilding the whole table. Rows of the base whose image gains a copy
-move from 'train' to 'duplicate' and are flagged ``moved``.
+using dynamic partition overwrite, instead of rebuilding the whole table. Rows of the base whose image gains a
+copy move from 'train' to 'duplicate' and are flagged ``moved``.
+
+Rows are clustered by (bucket, slot) before writing, where the slot is a hash of ``row_id``: each bucket becomes
+``files_per_bucket`` files written by as many tasks, however many input partitions there are. Large tables raise
+both ``buckets`` (smaller rewrites per batch) and ``files_per_bucket`` (smaller tasks).
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from catalogprep.plans.labelling import LABELLED_COLUMNS, LABELLED_CTES_SQL, lab
 from catalogprep.session import new_run_dir
 
 BUCKETS = 64
+FILES_PER_BUCKET = 1
 CUTOFF = "2026-05-01 00:00:00"
 SPLIT_COLUMNS = LABELLED_COLUMNS + ["n_rows", "side", "moved", "bucket"]
 
@@ -24,14 +29,21 @@ def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64("image_hash"), F.lit(buckets)).cast("int"))
 
 
-def write_split(labelled: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
+def _clustered(df: DataFrame, files_per_bucket: int) -> DataFrame:
+    slot = F.pmod(F.xxhash64("row_id"), F.lit(files_per_bucket))
+    return df.repartition("bucket", slot) if files_per_bucket > 1 else df.repartition("bucket")
+
+
+def write_split(labelled: DataFrame, table_dir: str, buckets: int = BUCKETS,
+                files_per_bucket: int = FILES_PER_BUCKET) -> None:
     """Write the initial split of ``labelled`` rows, partitioned by image bucket."""
     split = duplicates.split_by_repetition(_bucketed(labelled.select(*LABELLED_COLUMNS), buckets))
-    (split.withColumn("moved", F.lit(False)).select(*SPLIT_COLUMNS)
+    (_clustered(split.withColumn("moved", F.lit(False)).select(*SPLIT_COLUMNS), files_per_bucket)
      .write.mode("overwrite").partitionBy("bucket").parquet(table_dir))
 
 
-def merge_batch(labelled_batch: DataFrame, table_dir: str, staging_dir: str, buckets: int = BUCKETS) -> list[int]:
+def merge_batch(labelled_batch: DataFrame, table_dir: str, staging_dir: str, buckets: int = BUCKETS,
+                files_per_bucket: int = FILES_PER_BUCKET) -> list[int]:
     """Merge a batch of labelled rows into the split at ``table_dir``; returns the buckets rewritten.
 
     Only the touched buckets are read (partition pruning), recounted and written back (dynamic overwrite). The
@@ -49,7 +61,8 @@ def merge_batch(labelled_batch: DataFrame, table_dir: str, staging_dir: str, buc
     recounted = duplicates.split_by_repetition(old.unionByName(new))
     merged = recounted.withColumn(
         "moved", F.col("__moved") | F.coalesce(F.col("__old_side") != F.col("side"), F.lit(False)))
-    merged.select(*SPLIT_COLUMNS).write.mode("overwrite").partitionBy("bucket").parquet(staging_dir)
+    (_clustered(merged.select(*SPLIT_COLUMNS), files_per_bucket)
+     .write.mode("overwrite").partitionBy("bucket").parquet(staging_dir))
     (spark.read.parquet(staging_dir).select(*SPLIT_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir))
     return touched
