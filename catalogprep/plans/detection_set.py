@@ -79,6 +79,11 @@ def crawl_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return det.crawl_quarantine(read_table(spark, data_dir, CRAWL))
 
 
+def crawl_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl rows that cannot be flattened, counted per reason: the summary the detection-set job writes."""
+    return crawl_parse_quarantine(spark, data_dir).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def images_with_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return det.images_with_detections(read_table(spark, data_dir, CRAWL))
 
@@ -292,3 +297,5 @@ SELECT product_category, count(DISTINCT product_hash) AS n_products, count(*) AS
        count(*) FILTER (WHERE category = product_category) / count(*) AS agree_rate
 FROM boxes GROUP BY product_category
 """
+
+CRAWL_QUARANTINE_COUNTS_SQL = "SELECT reason, count(*) AS n_rows FROM (" + CRAWL_PARSE_QUARANTINE_SQL + ") q GROUP BY reason"

@@ -97,6 +97,11 @@ def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.catalog_quarantine(catalog, taxonomy)
 
 
+def catalog_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows the labelling drops, counted per reason: the summary written beside the training set."""
+    return catalog_quarantine(spark, data_dir).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def taxonomy_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.validate_taxonomy(read_table(spark, data_dir, TAXONOMY))
 
@@ -206,3 +211,5 @@ SELECT category, count(*) AS n_labelled,
        count(DISTINCT CASE WHEN n_rows = 1 THEN product_hash END) AS n_products
 FROM split GROUP BY category
 """
+
+CATALOG_DROP_COUNTS_SQL = "SELECT reason, count(*) AS n_rows FROM (" + CATALOG_QUARANTINE_SQL + ") q GROUP BY reason"

@@ -12,6 +12,7 @@ CASES = [
     (ds.detection_boxes, ds.DETECTION_BOXES_SQL),
     (ds.detection_set_rows, ds.BUILD_DETECTION_SET_SQL),
     (ds.crawl_parse_quarantine, ds.CRAWL_PARSE_QUARANTINE_SQL),
+    (ds.crawl_quarantine_counts, ds.CRAWL_QUARANTINE_COUNTS_SQL),
     (ds.images_with_detections, ds.IMAGES_WITH_DETECTIONS_SQL),
     (ds.stored_boxes, ds.STORED_BOXES_SQL),
     (ds.box_agreement_split, ds.BOX_AGREEMENT_SPLIT_SQL),
