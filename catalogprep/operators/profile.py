@@ -74,14 +74,20 @@ def first_rows_per_key(rows: DataFrame, key: str, k: int, rank_col: str, order_c
     """The first ``k`` rows of each key by ``order_col`` with a zero-based rank. The rank filter plans as a
     per-partition group limit before the shuffle, so a hot key ships at most ``k`` rows per partition."""
     w = Window.partitionBy(key).orderBy(order_col)
-    return rows.withColumn(rank_col, F.row_number().over(w) - 1).where(F.col(rank_col) < k) \
-        .withColumn(rank_col, F.col(rank_col).cast("long"))
+    return (rows.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= k)
+            .withColumn(rank_col, (F.col("__rn") - 1).cast("long")).drop("__rn"))
 
 
-def review_sample(shared_rows: DataFrame, catalog: DataFrame, k: int = SAMPLE_K) -> DataFrame:
-    """For each shared image, its first ``k`` rows (``product_rank``), and for each such row's product its first
-    ``k`` catalog rows (``image_rank``)."""
-    products = (first_rows_per_key(shared_rows, "image_hash", k, "product_rank")
+def review_sample(rows: DataFrame, shared: DataFrame, catalog: DataFrame, k: int = SAMPLE_K) -> DataFrame:
+    """For each shared image (``shared``: one column ``image_hash``), its first ``k`` rows of ``rows``
+    (``product_rank``), and for each such row's product its first ``k`` catalog rows (``image_rank``).
+
+    Ranks are taken before the shared images are selected, so a placeholder image contributes at most ``k`` rows
+    per partition to the shuffle instead of all of its rows.
+    """
+    products = (first_rows_per_key(rows.select("image_hash", "row_id", "product_hash"), "image_hash", k,
+                                   "product_rank")
+                .join(shared.select("image_hash"), "image_hash", "left_semi")
                 .select(F.col("image_hash").alias("shared_image"), "product_rank", "product_hash"))
     images = first_rows_per_key(catalog.select("product_hash", "row_id", "image_hash"), "product_hash", k,
                                 "image_rank")

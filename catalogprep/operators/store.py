@@ -49,7 +49,7 @@ def split_by_availability(df: DataFrame, url_col: str, stems: DataFrame) -> Data
 def orphan_stems(files: DataFrame, folder: str, used: DataFrame, used_col: str = "orig_name") -> DataFrame:
     """Distinct stems of a folder that no row of ``used`` refers to (EXCEPT DISTINCT), earlier runs included."""
     stems = folder_stems(files, folder)
-    refs = used.select(F.col(used_col).alias("image_hash")).where(F.col("image_hash").isNotNull())
+    refs = used.select(F.col(used_col).alias("image_hash")).where(F.col("image_hash").isNotNull()).distinct()
     return stems.join(refs, "image_hash", "left_anti")
 
 

@@ -56,8 +56,7 @@ def product_review_manifest(spark: SparkSession, data_dir: str, n: int = FIRST_S
 def review_sample(spark: SparkSession, data_dir: str, k: int = pf.SAMPLE_K) -> DataFrame:
     labelled = labelled_rows(spark, data_dir)
     shared = cf.repeated_key_conflicts(labelled, label="product_hash").where("is_diff").select("image_hash")
-    shared_rows = labelled.join(shared, "image_hash", "left_semi").select("image_hash", "row_id", "product_hash")
-    return pf.review_sample(shared_rows, catalog(spark, data_dir), k)
+    return pf.review_sample(labelled, shared, catalog(spark, data_dir), k)
 
 
 def top_shared_images(spark: SparkSession, data_dir: str) -> DataFrame:
