@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from catalogprep.functions.paths import file_extension, file_stem, image_file_name, is_hidden_name
 from catalogprep.functions.urls import url_hash
+from catalogprep.operators.joins import broadcast_if_small
 
 
 def listing(files: DataFrame) -> DataFrame:
@@ -87,9 +88,12 @@ def usage_summary(files: DataFrame, referenced: DataFrame) -> DataFrame:
 
 
 def manifest_files(files: DataFrame, folder: str, manifest: DataFrame) -> DataFrame:
-    """Stored files of ``folder`` named exactly as a manifest entry (column ``file_name``), bytes unchanged."""
-    return (folder_files(files, folder).join(manifest.select("file_name").distinct(), "file_name", "left_semi")
-            .select("file_name", "n_bytes", "content"))
+    """Stored files of ``folder`` named exactly as a manifest entry (column ``file_name``), bytes unchanged.
+
+    A manifest proven small is broadcast, so file contents are filtered where they are read, never shuffled.
+    """
+    names = broadcast_if_small(manifest.select("file_name").distinct())
+    return folder_files(files, folder).join(names, "file_name", "left_semi").select("file_name", "n_bytes", "content")
 
 
 def missing_from_store(files: DataFrame, folder: str, manifest: DataFrame) -> DataFrame:

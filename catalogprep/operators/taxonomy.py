@@ -81,6 +81,25 @@ def keep_leaf_rows(catalog: DataFrame, taxonomy: DataFrame, node_pos: int = NODE
     return catalog_node(catalog, node_pos).join(leaves, "__node", "left_semi").drop("__node")
 
 
+def node_lookup(taxonomy: DataFrame, level_pos: int = CATEGORY_POSITION) -> DataFrame:
+    """One row per node: ``__node, is_leaf, category`` (category only for leaves, null when unresolved).
+
+    Everything the labelling needs from the taxonomy, in one table the size of the taxonomy, so a job can
+    compute, size-check and cache it once and join it by broadcast as often as it needs.
+    """
+    flags = flag_leaves(taxonomy).select(F.col("node_id").alias("__node"), "is_leaf")
+    cats = leaf_categories(taxonomy, level_pos).select(F.col("node_id").alias("__node"), "category")
+    return flags.join(cats, "__node", "left")
+
+
+def label_with(catalog: DataFrame, lookup: DataFrame, node_pos: int = NODE_POSITION) -> DataFrame:
+    """Label catalog rows from a ``node_lookup`` table (joined by broadcast after a size check)."""
+    resolved = broadcast_if_small(lookup.where(F.col("is_leaf") & F.col("category").isNotNull())
+                                  .select("__node", "category"))
+    rows = catalog.drop("category") if "category" in catalog.columns else catalog
+    return catalog_node(rows, node_pos).join(resolved, "__node", "inner").drop("__node")
+
+
 def label_rows(catalog: DataFrame, taxonomy: DataFrame, node_pos: int = NODE_POSITION,
                level_pos: int = CATEGORY_POSITION) -> DataFrame:
     """Catalog rows under a leaf with a resolved training category: all catalog columns plus ``category``.
@@ -88,22 +107,11 @@ def label_rows(catalog: DataFrame, taxonomy: DataFrame, node_pos: int = NODE_POS
     The lookup is a broadcast hash join against a table the size of the taxonomy (checked before broadcasting),
     so the catalog is never shuffled here. A ``category`` column already on the catalog is replaced.
     """
-    lookup = broadcast_if_small(
-        leaf_categories(taxonomy, level_pos).where(F.col("category").isNotNull())
-        .select(F.col("node_id").alias("__node"), "category"))
-    rows = catalog.drop("category") if "category" in catalog.columns else catalog
-    return catalog_node(rows, node_pos).join(lookup, "__node", "inner").drop("__node")
+    return label_with(catalog, node_lookup(taxonomy, level_pos), node_pos)
 
 
-def catalog_quarantine(catalog: DataFrame, taxonomy: DataFrame, node_pos: int = NODE_POSITION,
-                       level_pos: int = CATEGORY_POSITION) -> DataFrame:
-    """Catalog rows the labelling drops: ``row_id, node_id, reason``, with the first reason that applies.
-
-    Reasons, in order: null_path, short_path, unknown_node, not_leaf, no_category.
-    """
-    nodes = flag_leaves(taxonomy).select(F.col("node_id").alias("__node"), "is_leaf")
-    cats = leaf_categories(taxonomy, level_pos).select(F.col("node_id").alias("__node"), "category")
-    lookup = broadcast_if_small(nodes.join(cats, "__node", "left"))
+def quarantine_with(catalog: DataFrame, lookup: DataFrame, node_pos: int = NODE_POSITION) -> DataFrame:
+    """Catalog rows the labelling drops, from a ``node_lookup`` table: ``row_id, node_id, reason``."""
     node = path_token("path", node_pos)
     rows = catalog.select("row_id", "path", F.when(node != "", node).alias("__node"))
     reason = (F.when(F.col("path").isNull(), "null_path")
@@ -111,13 +119,22 @@ def catalog_quarantine(catalog: DataFrame, taxonomy: DataFrame, node_pos: int =
               .when(F.col("is_leaf").isNull(), "unknown_node")
               .when(~F.col("is_leaf"), "not_leaf")
               .when(F.col("category").isNull(), "no_category"))
-    return (rows.join(lookup, "__node", "left")
+    return (rows.join(broadcast_if_small(lookup), "__node", "left")
             .select("row_id", F.col("__node").alias("node_id"), reason.alias("reason"))
             .where(F.col("reason").isNotNull())
             .withColumn("node_id", F.when(F.col("reason").isin("null_path", "short_path"), None)
                         .otherwise(F.col("node_id"))))
 
 
+def catalog_quarantine(catalog: DataFrame, taxonomy: DataFrame, node_pos: int = NODE_POSITION,
+                       level_pos: int = CATEGORY_POSITION) -> DataFrame:
+    """Catalog rows the labelling drops: ``row_id, node_id, reason``, with the first reason that applies.
+
+    Reasons, in order: null_path, short_path, unknown_node, not_leaf, no_category.
+    """
+    return quarantine_with(catalog, node_lookup(taxonomy, level_pos), node_pos)
+
+
 def validate_taxonomy(taxonomy: DataFrame, level_pos: int = CATEGORY_POSITION) -> DataFrame:
     """Problems of the tree: ``node_id, problem, ancestor_id``; nodes without problems do not appear.
 

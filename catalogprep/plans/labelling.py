@@ -32,6 +32,10 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.label_rows(catalog, taxonomy)
 
 
+def spark_read(df: DataFrame, path: str) -> DataFrame:
+    return df.sparkSession.read.parquet(path)
+
+
 def build_training_set(taxonomy: DataFrame, catalog: DataFrame, out_dir: str) -> dict:
     """Run the labelling job and write its outputs under ``out_dir``.
 
@@ -40,17 +44,20 @@ def build_training_set(taxonomy: DataFrame, catalog: DataFrame, out_dir: str) ->
     ``drop_counts``. Returns the output paths.
     """
     paths = {name: f"{out_dir}/{name}" for name in ("leaves", "split", "quarantine", "drop_counts")}
-    leaves = tx.flag_leaves(taxonomy).where("is_leaf").select("node_id")
+    # The taxonomy lookup is small and fixed, and every output below needs it: compute and cache it once.
+    lookup = tx.node_lookup(taxonomy).cache()
+    leaves = lookup.where("is_leaf").select(F.col("__node").alias("node_id"))
     sinks.write_lines(leaves, "node_id", paths["leaves"], order_by=["node_id"])
 
-    labelled = tx.label_rows(catalog, taxonomy)
+    labelled = tx.label_with(catalog, lookup)
     split = duplicates.split_by_repetition(labelled, "image_hash")
     sinks.write_table(split.select(*LABELLED_COLUMNS, "n_rows", "side"), paths["split"], partition_by=["side"])
 
-    quarantine = tx.catalog_quarantine(catalog, taxonomy)
+    quarantine = tx.quarantine_with(catalog, lookup)
     sinks.write_table(quarantine, paths["quarantine"])
-    counts = quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = spark_read(catalog, paths["quarantine"]).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
     sinks.write_table(counts.coalesce(1), paths["drop_counts"])
+    lookup.unpersist()
     paths["train"] = f"{paths['split']}/side=train"
     paths["duplicates"] = f"{paths['split']}/side=duplicate"
     return paths
