@@ -108,6 +108,16 @@ def confusion_matrix(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
                     .otherwise(F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("n")))
 
 
+def matrix_wide(matrix: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The matrix as one row per ``first_label`` and one column per second label, in axis order.
+
+    The pivot values are the vocabulary itself (bounded by the taxonomy), collected once so the pivot needs no
+    extra pass to discover them.
+    """
+    labels = [r.label for r in vocabulary.orderBy("axis_position").select("label").collect()]
+    return matrix.groupBy("first_label").pivot("second_label", labels).agg(F.sum("n"))
+
+
 def ranked_conflicts(conflicts: DataFrame, n: int, offset: int = 0) -> DataFrame:
     """Conflicts ``offset .. offset+n-1`` in ``first_row`` order, with a zero-based ``rank``.
 

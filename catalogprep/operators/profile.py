@@ -53,6 +53,15 @@ def product_image_reuse(catalog: DataFrame) -> DataFrame:
                     *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_distinct", "n_shared", "n_repeated")]))
 
 
+def union_keys(*frames: DataFrame, key: str = "product_hash") -> DataFrame:
+    """Distinct values of ``key`` over several frames (UNION DISTINCT), for merging product lists."""
+    keys = [f.select(key) for f in frames]
+    merged = keys[0]
+    for other in keys[1:]:
+        merged = merged.unionByName(other)
+    return merged.distinct()
+
+
 def share_components(catalog: DataFrame, max_products: int = MAX_SHARED_PRODUCTS) -> DataFrame:
     """Products clustered by shared images: ``product_hash, component_id, component_size``.
 

@@ -118,3 +118,20 @@ def test_detection_set_hand_case(spark):
 def _md5(text):
     import hashlib
     return hashlib.md5(text.encode("utf-8")).hexdigest()
+
+
+def test_wide_matrix_follows_axis_order(spark):
+    taxonomy, catalog = _inputs(spark)
+    labels = cf.conflict_labels(tx.label_rows(catalog, taxonomy))
+    vocabulary = cf.label_vocabulary(labels)
+    wide = cf.matrix_wide(cf.confusion_matrix(cf.conflict_pairs(labels), vocabulary), vocabulary)
+    assert wide.columns == ["first_label", "Seating", "Tables", "Beds"]
+    rows = {r.first_label: (r.Seating, r.Tables, r.Beds) for r in wide.collect()}
+    assert rows == {"Seating": (0, 1, 0), "Tables": (1, 0, 0), "Beds": (0, 0, 0)}
+
+
+def test_union_keys_removes_repeats(spark):
+    from catalogprep.operators.profile import union_keys
+    a = spark.createDataFrame([("p1",), ("p2",)], "product_hash string")
+    b = spark.createDataFrame([("p2",), ("p3",), (None,)], "product_hash string")
+    assert sorted(r.product_hash or "" for r in union_keys(a, b).collect()) == ["", "p1", "p2", "p3"]

@@ -51,3 +51,36 @@ def test_restart_neither_loses_nor_repeats(spark, sf_small):
 def test_upsert_equals_full_rebuild(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same(tu.training_set_upsert(spark, data_dir), duck(data_dir), tu.TRAINING_SET_UPSERT_SQL)
+
+
+def _scattered_copy(spark, data_dir, files=4):
+    """Rewrite the tables as folders of several files, rows scattered across files out of their order, so a
+    stream reads them in several batches with repeats and copies of one image arriving in different batches."""
+    from pyspark.sql import functions as F
+    from catalogprep.sources.tables import read_table, table_path
+    out = new_run_dir(spark, "scattered")
+    for name in ("taxonomy_nodes", "catalog_images", "crawl_products", "stored_files", "image_links"):
+        df = read_table(spark, data_dir, name)
+        slot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(files))
+        df.withColumn("__slot", slot).repartition(files, "__slot").drop("__slot") \
+            .write.mode("overwrite").parquet(table_path(out, name))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_streams_over_many_batches_equal_batch_jobs(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    scattered = _scattered_copy(spark, data_dir)
+    pairs = [
+        (jobs.stream_detection_boxes, ds.detection_boxes),
+        (jobs.stream_labelled_catalog, lb.labelled_catalog),
+        (jobs.stream_pending_downloads, sy.pending_downloads),
+        (jobs.stream_conflict_counts, cr.label_conflict_matrix),
+    ]
+    for streamed, batch in pairs:
+        want = batch(spark, data_dir)
+        got = streamed(spark, scattered)
+        assert spark_rows(got.select(*want.columns)) == spark_rows(want), streamed.__name__
+    deduped = jobs.stream_crawl_dedup(spark, scattered)
+    assert_same(deduped.select("product_url", "category", "images", "crawled_at"), duck(data_dir),
+                "SELECT DISTINCT url, category, images, crawled_at FROM crawl_products")
