@@ -41,3 +41,16 @@ def read_crawl_csv(spark: SparkSession, path: str) -> DataFrame:
     the crawl table: ``url, category, images`` plus any other columns as text."""
     df = read_csv(spark, path, required=CRAWL_COLUMNS)
     return df.withColumnRenamed("data.url", "url")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files with ``line_no``, a struct ordered like the lines: file path, then split offset, then
+    the line's place within its split. It is not a counter, only an order, which is all "the last entry of a key
+    wins" needs; no global numbering pass is made.
+
+    The place comes from ``monotonically_increasing_id``, which increases along the rows of each task.
+    """
+    return spark.read.text(path).select(
+        F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("offset"),
+                 F.monotonically_increasing_id().alias("place")).alias("line_no"),
+        F.col("value").alias("line"))

@@ -1,4 +1,7 @@
-"""Small image files built in memory for tests: PNGs of a given size and colour type, and damaged variants."""
+"""Small image files built in memory for tests: PNGs of a given size and colour type, and damaged variants.
+
+All bytes here are made up for the tests, including the truncated PNG, the HTML error page and the WebP stub.
+"""
 
 from __future__ import annotations
 

@@ -46,3 +46,35 @@ def test_manifest_lines_are_ordered(spark):
     sinks.write_lines(df, "file_name", out, order_by=["first_row"])
     lines = [r.value for r in sinks.read_lines(spark, out).collect()]
     assert lines == ["a.jpg", "b.jpg", "c.jpg"]
+
+
+def test_keyed_file_read_from_text_matches_table(spark, odd_dir):
+    from catalogprep.operators import keyed
+    from catalogprep.sources.tables import PRODUCT_LINES
+    table = read_table(spark, odd_dir, PRODUCT_LINES)
+    out = new_run_dir(spark, "keyed-text")
+    sinks.write_lines(table, "line", out, order_by=["line_no"])
+    from_file = keyed.keyed_products(documents.read_numbered_lines(spark, out))
+    from_table = keyed.keyed_products(table)
+    columns = ["product_hash", "name", "brand", "url", "price", "currency", "rating", "n_images"]
+    assert spark_rows(from_file.select(*columns)) == spark_rows(from_table.select(*columns))
+
+
+def test_store_listing_and_image_source_on_a_folder(spark):
+    import os
+    from catalogprep.session import local_path
+    from catalogprep.sources import store
+    from imagegen import HTML_PAGE, png
+    folder = new_run_dir(spark, "store-folder")
+    os.makedirs(local_path(folder))
+    files = {"a.jpg": png(120, 100), "b.jpg": png(100, 100, "gray"), "c.jpg": HTML_PAGE, "empty.jpg": b"",
+             ".hidden.jpg": png(100, 100), "_tmp.jpg": png(100, 100)}
+    for name, data in files.items():
+        with open(os.path.join(local_path(folder), name), "wb") as handle:
+            handle.write(data)
+    listed = {r.file_name: r.n_bytes for r in store.list_store(spark, folder, "fashion").collect()}
+    assert {"a.jpg", "b.jpg", "c.jpg"} <= set(listed) and not {".hidden.jpg", "_tmp.jpg"} & set(listed)
+    decoded = {r.file_name: (r.readable, r.width, r.height) for r in store.read_store_images(spark, folder).collect()}
+    assert decoded["a.jpg"] == (True, 120, 100) and decoded["b.jpg"] == (True, 100, 100)
+    assert decoded["c.jpg"][0] is False
+    assert store.list_store(spark, folder + "-missing", "fashion").count() == 0
