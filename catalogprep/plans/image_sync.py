@@ -74,7 +74,7 @@ def outcomes(planned: DataFrame, report: DataFrame, min_side: int = im.MIN_SIDE)
     Only bodies of successful fetches are decoded.
     """
     decoded = im.image_shapes(report.where(F.col("error").isNull()), content_col="body")
-    judged = (report.where(F.col("error").isNotNull()).select("image_url", "file_name",
+    verdicts = (report.where(F.col("error").isNotNull()).select("image_url", "file_name",
                                                               F.col("error").alias("outcome"))
               .unionByName(decoded.select(
                   "image_url", "file_name",
@@ -83,7 +83,7 @@ def outcomes(planned: DataFrame, report: DataFrame, min_side: int = im.MIN_SIDE)
                   .otherwise("fetched").alias("outcome"))))
     not_fetched = planned.where(F.col("status") != "ok").select("image_url", "file_name",
                                                                 F.col("status").alias("outcome"))
-    return not_fetched.unionByName(judged)
+    return not_fetched.unionByName(verdicts)
 
 
 def sync_image_store(links: DataFrame, stored: DataFrame, store_dir: str, work_dir: str,
