@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogprep.operators.joins import attach_key_stats
+from catalogprep.session import work_root
 
 MAX_ROUNDS = 64
 
@@ -51,6 +52,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     component. ``edges`` has columns ``u, v`` (undirected); nodes without edges form components of size one."""
     current = edges.where(F.col("u") != F.col("v")).select("u", "v").distinct()
     if checkpoint:
+        work_root(edges.sparkSession)
         current = current.checkpoint()
     for _ in range(max_rounds):
         after_large = _large_star(current)

@@ -66,7 +66,9 @@ def audit_images(files: DataFrame, image_hashes: DataFrame | None = None, min_si
         wanted = image_hashes.select("folder", image_file_name("image_hash").alias("file_name"))
         candidates = non_empty.join(wanted.distinct(), ["folder", "file_name"], "left_semi")
     expected = image_hashes.select("folder", "image_hash", image_file_name("image_hash").alias("file_name"))
-    decoded = image_shapes(candidates).select("folder", "file_name", "readable", "width", "height")
+    # Rows sharing (folder, file_name) are copies of one file; keep one decoded row per name.
+    decoded = (image_shapes(candidates).select("folder", "file_name", "readable", "width", "height")
+               .dropDuplicates(["folder", "file_name"]))
     joined = expected.join(decoded, ["folder", "file_name"], "left")
     return joined.select("folder", "image_hash",
                          verdict(F.col("readable").isNotNull(), F.col("readable"), F.col("width"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,14 +36,17 @@ def build_session(master: str = "local[*]", app_name: str = "catalogprep", shuff
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints; all job outputs and state go below it.
 
-    On a cluster this is the ``spark.checkpoint.dir`` setting (shared storage every executor can reach). The
-    function never invents a machine-local folder: callers that run without one must set it first.
+    On a cluster this is the ``spark.checkpoint.dir`` setting (shared storage every executor can reach), and a
+    session without it is an error. Only a local-mode session, where driver and executors share one machine,
+    gets a fresh temporary folder when the setting is missing.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage before running jobs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage before running jobs")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="catalogprep-work-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
