@@ -139,8 +139,24 @@ def crawl_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("image_url", "file_name"))
 
 
-def crawl_latest_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return det.latest_products(read_table(spark, data_dir, CRAWL))
+def upsert_latest_products(batches: list[DataFrame], table_dir: str) -> str:
+    """Merge crawl batches one after another into the product table under ``table_dir`` (one written version per
+    batch, newer crawl wins); returns the path of the final version."""
+    current = None
+    path = None
+    for i, batch in enumerate(batches):
+        path = f"{table_dir}/v{i}"
+        sinks.write_table(det.merge_latest(current, batch), path)
+        current = batch.sparkSession.read.parquet(path)
+    return path
+
+
+def crawl_latest_products(spark: SparkSession, data_dir: str, cutoff: str = "2026-05-01 00:00:00") -> DataFrame:
+    """The latest crawl of every product, built by merging the crawls before ``cutoff`` and then the rest."""
+    crawl = read_table(spark, data_dir, CRAWL)
+    early = F.col("crawled_at") < F.lit(cutoff).cast("timestamp")
+    final = upsert_latest_products([crawl.where(early), crawl.where(~early)], new_run_dir(spark, "latest-products"))
+    return spark.read.parquet(final)
 
 
 def crawl_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,3 +135,15 @@ def test_union_keys_removes_repeats(spark):
     a = spark.createDataFrame([("p1",), ("p2",)], "product_hash string")
     b = spark.createDataFrame([("p2",), ("p3",), (None,)], "product_hash string")
     assert sorted(r.product_hash or "" for r in union_keys(a, b).collect()) == ["", "p1", "p2", "p3"]
+
+
+def test_latest_products_merge_in_any_order(spark, odd_dir):
+    from catalogprep.sources.tables import CRAWL, read_table
+    from conftest import spark_rows
+    crawl = read_table(spark, odd_dir, CRAWL)
+    parts = crawl.randomSplit([1.0, 1.0, 1.0], seed=7)
+    whole = spark_rows(det.latest_products(crawl))
+    forward = det.merge_latest(det.merge_latest(det.merge_latest(None, parts[0]), parts[1]), parts[2])
+    backward = det.merge_latest(det.merge_latest(det.merge_latest(None, parts[2]), parts[1]), parts[0])
+    assert spark_rows(forward) == whole
+    assert spark_rows(backward) == whole
