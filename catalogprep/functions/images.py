@@ -294,23 +294,25 @@ def decode_png_pixels(data: bytes):
     return pixels
 
 
-def _area_weights(source: int, target: int):
-    """(target, source) matrix averaging each output cell over the source pixels it covers, by overlap."""
+def _area_average(values, target: int, axis: int):
+    """Average ``values`` along ``axis`` into ``target`` equal cells, weighting pixels by their overlap with
+    each cell: a cell's sum is the difference of the running sum at its two (fractional) edges."""
     import numpy as np
-    scale = source / target
-    edges = np.arange(target + 1) * scale
-    starts, ends = edges[:-1, None], edges[1:, None]
-    pixel = np.arange(source)[None, :]
-    overlap = np.clip(np.minimum(ends, pixel + 1) - np.maximum(starts, pixel), 0, None)
-    return overlap / overlap.sum(axis=1, keepdims=True)
+    n = values.shape[axis]
+    moved = np.moveaxis(values, axis, 0)
+    running = np.concatenate([np.zeros((1,) + moved.shape[1:]), np.cumsum(moved, axis=0)])
+    padded = np.concatenate([moved, np.zeros((1,) + moved.shape[1:])])
+    edges = np.arange(target + 1) * (n / target)
+    whole = np.minimum(np.floor(edges).astype(int), n)
+    part = (edges - whole).reshape((-1,) + (1,) * (moved.ndim - 1))
+    at_edges = running[whole] + part * padded[whole]
+    return np.moveaxis((at_edges[1:] - at_edges[:-1]) / (n / target), 0, axis)
 
 
 def resize_area(pixels, width: int, height: int):
     """Resize (h, w, c) pixels to (height, width, c) by area averaging, rounding to the nearest level."""
     import numpy as np
-    wy = _area_weights(pixels.shape[0], height)
-    wx = _area_weights(pixels.shape[1], width)
-    out = np.einsum("ij,jkc,lk->ilc", wy, pixels.astype(np.float64), wx)
+    out = _area_average(_area_average(pixels.astype(np.float64), height, 0), width, 1)
     return np.clip(np.rint(out), 0, 255).astype(np.uint8)
 
 

@@ -148,3 +148,25 @@ def test_thumbnails_of_stored_files(spark):
     from catalogprep.functions.images import decode_image_bytes
     thumb = im.thumbnails(stored).where("file_name = 'a.jpg'").first().thumbnail
     assert decode_image_bytes(thumb) == (True, 100, 75, 3)
+
+
+@pytest.mark.parametrize("width,height", [(4, 3), (9, 7), (12, 10), (2, 5)])
+def test_area_average_equals_overlap_weighted_mean(width, height):
+    import numpy as np
+    from catalogprep.functions.images import _area_average
+    img = np.random.default_rng(5).random((7, 9, 2)) * 255
+
+    def brute(cells_w, cells_h):
+        rows, cols, _ = img.shape
+        out = np.zeros((cells_h, cells_w, img.shape[2]))
+        for i in range(cells_h):
+            for j in range(cells_w):
+                y0, y1 = i * rows / cells_h, (i + 1) * rows / cells_h
+                x0, x1 = j * cols / cells_w, (j + 1) * cols / cells_w
+                weights = np.array([[max(0, min(y1, y + 1) - max(y0, y)) * max(0, min(x1, x + 1) - max(x0, x))
+                                     for x in range(cols)] for y in range(rows)])
+                out[i, j] = (weights[:, :, None] * img).sum(axis=(0, 1)) / weights.sum()
+        return out
+
+    got = _area_average(_area_average(img, height, 0), width, 1)
+    assert np.allclose(got, brute(width, height))
