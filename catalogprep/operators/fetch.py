@@ -88,17 +88,22 @@ def _error_for(status):
         .otherwise(F.concat(F.lit("http_"), status.cast("string")))
 
 
-def fetch_from_table(requests: DataFrame, responses: DataFrame, url_col: str = "url") -> DataFrame:
+def fetch_from_table(requests: DataFrame, responses: DataFrame, url_col: str = "url",
+                     max_bytes: int = MAX_BODY_BYTES) -> DataFrame:
     """Fetch by joining with recorded responses (``url, status, body``): a URL found there answers with its
     status and body, an absent URL never answers. Only http and https are requested; other schemes are
-    reported as 'unsupported_scheme' without a lookup."""
+    reported as 'unsupported_scheme' without a lookup. Bodies over ``max_bytes`` are dropped and reported as
+    'body_too_large', as the live transport does."""
     fetchable = is_fetchable_scheme("image_url")
     answered = (requests.where(fetchable)
                 .join(responses.select(F.col(url_col).alias("image_url"), F.col("status").alias("http_status"),
                                        "body"), "image_url", "left"))
+    too_large = F.coalesce(F.length("body") > max_bytes, F.lit(False))
     fetched = answered.select("image_url", "file_name", F.col("http_status").cast("int").alias("http_status"),
-                              F.length("body").cast("long").alias("n_bytes"), "body",
-                              _error_for(F.col("http_status")).alias("error"))
+                              F.when(~too_large, F.length("body")).cast("long").alias("n_bytes"),
+                              F.when(~too_large, F.col("body")).alias("body"),
+                              F.when(too_large, F.lit("body_too_large"))
+                              .otherwise(_error_for(F.col("http_status"))).alias("error"))
     skipped = requests.where(~fetchable).select(
         "image_url", "file_name", F.lit(None).cast("int").alias("http_status"),
         F.lit(None).cast("long").alias("n_bytes"), F.lit(None).cast("binary").alias("body"),
@@ -135,7 +140,7 @@ def fetch_with(requests: DataFrame, get: Callable[[str], tuple] = http_get, in_f
                 status, body, n_bytes, error = [], [], [], []
                 for ok, (code, content) in zip(fetchable, answers):
                     if content is not None and len(content) > max_bytes:
-                        code, content, err = code, None, "body_too_large"
+                        content, err = None, "body_too_large"
                     elif not ok:
                         err = "unsupported_scheme"
                     elif code is None:

@@ -99,9 +99,3 @@ def manifest_files(files: DataFrame, folder: str, manifest: DataFrame) -> DataFr
 def missing_from_store(files: DataFrame, folder: str, manifest: DataFrame) -> DataFrame:
     """Manifest names with no stored file in ``folder``."""
     return manifest.select("file_name").distinct().join(folder_names(files, folder), "file_name", "left_anti")
-
-
-def expected_files(image_hashes: DataFrame, folder: str) -> DataFrame:
-    """``folder, image_hash, file_name`` of the ``<id>.jpg`` file each id is expected under."""
-    return image_hashes.select(F.lit(folder).alias("folder"), "image_hash",
-                               image_file_name("image_hash").alias("file_name"))

@@ -127,8 +127,12 @@ def orphan_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The removal plan for unused stored fashion images, saved before anything could change the folder.
+    Nothing is deleted; ``sources.store.prune_store`` applies a saved plan when asked."""
     crawl, files = load(spark, data_dir)
-    return st.prune_plan(files, FASHION, orphan_images(spark, data_dir))
+    out = new_run_dir(spark, "prune-plan")
+    sinks.write_table(st.prune_plan(files, FASHION, orphan_images(spark, data_dir)), out)
+    return spark.read.parquet(out)
 
 
 def crawl_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
