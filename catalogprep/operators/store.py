@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogprep.functions.paths import file_extension, file_stem, image_file_name, is_hidden_name
+from catalogprep.functions.paths import file_extension, file_stem, is_hidden_name
 from catalogprep.functions.urls import url_hash
 from catalogprep.operators.joins import broadcast_if_small
 
