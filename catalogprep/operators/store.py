@@ -37,14 +37,32 @@ def folder_names(files: DataFrame, folder: str) -> DataFrame:
     return folder_files(files, folder).select("file_name").distinct()
 
 
+def stem_keys(files: DataFrame, folder: str, column: str = "image_hash") -> DataFrame:
+    """Stems of one folder for semi and anti joins, not de-duplicated: repeats do not change those joins, and a
+    plain shuffle under the join lets adaptive execution split a hot key on the other side."""
+    return folder_files(files, folder).select(file_stem("file_name").alias(column))
+
+
+def name_keys(files: DataFrame, folder: str) -> DataFrame:
+    """Full file names of one folder for semi and anti joins (see ``stem_keys``)."""
+    return folder_files(files, folder).select("file_name")
+
+
+def mark_available(df: DataFrame, stems: DataFrame, key: str = "image_hash") -> DataFrame:
+    """Every row with ``available``: whether its ``key`` is a stem in ``stems`` (null keys are unavailable).
+
+    Written as a semi join and an anti join rather than a left join against distinct stems, so neither side is
+    de-duplicated first and adaptive execution can split a hot key; every row lands on exactly one side.
+    """
+    keys = stems.select(F.col("image_hash").alias(key))
+    return (df.join(keys, key, "left_semi").withColumn("available", F.lit(True))
+            .unionByName(df.join(keys, key, "left_anti").withColumn("available", F.lit(False))))
+
+
 def split_by_availability(df: DataFrame, url_col: str, stems: DataFrame) -> DataFrame:
     """Every row with ``image_hash`` (md5 of the URL text, null for a null URL) and ``available``: whether that
     hash is the stem of a stored file. Files are not decoded; every row lands on exactly one side."""
-    marked = stems.select(F.col("image_hash").alias("__stem"), F.lit(True).alias("__stored"))
-    with_hash = df.withColumn("image_hash", url_hash(url_col))
-    return (with_hash.join(marked, with_hash["image_hash"] == marked["__stem"], "left")
-            .withColumn("available", F.coalesce(F.col("__stored"), F.lit(False)))
-            .drop("__stem", "__stored"))
+    return mark_available(df.withColumn("image_hash", url_hash(url_col)), stems)
 
 
 def orphan_stems(files: DataFrame, folder: str, used: DataFrame, used_col: str = "orig_name") -> DataFrame:

@@ -44,7 +44,7 @@ def build_detection_set(crawl: DataFrame, files: DataFrame, out_dir: str, seed:
                       paths["quarantine_counts"])
 
     boxes = det.explode_detections(crawl)
-    dataset = det.detection_set(boxes, st.folder_stems(files, folder), seed)
+    dataset = det.detection_set(boxes, st.stem_keys(files, folder), seed)
     sinks.write_table(dataset, paths["detection_set"])
     written = crawl.sparkSession.read.parquet(paths["detection_set"])
     sinks.write_csv(written, paths["detection_set_csv"])
@@ -68,7 +68,7 @@ def detection_set_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_set_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl, files = load(spark, data_dir)
-    return det.detection_set(det.explode_detections(crawl), st.folder_stems(files, FASHION), SEED)
+    return det.detection_set(det.explode_detections(crawl), st.stem_keys(files, FASHION), SEED)
 
 
 def detection_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def images_with_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl, files = load(spark, data_dir)
-    return (det.explode_detections(crawl).join(st.folder_stems(files, FASHION), "image_hash", "left_semi")
+    return (det.explode_detections(crawl).join(st.stem_keys(files, FASHION), "image_hash", "left_semi")
             .select(*det.BOX_COLUMNS))
 
 
@@ -101,7 +101,7 @@ def box_agreement_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_box_products(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl, files = load(spark, data_dir)
-    kept = det.complete_boxes(det.explode_detections(crawl).join(st.folder_stems(files, FASHION), "image_hash",
+    kept = det.complete_boxes(det.explode_detections(crawl).join(st.stem_keys(files, FASHION), "image_hash",
                                                                  "left_semi")).where(det.agrees())
     return det.product_box_counts(kept)
 
@@ -139,7 +139,7 @@ def crawl_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl, files = load(spark, data_dir)
     wanted = det.fetch_candidates(det.explode_detections(crawl))
     return (wanted.withColumn("file_name", hashed_name("image_url"))
-            .join(st.folder_names(files, FASHION), "file_name", "left_anti")
+            .join(st.name_keys(files, FASHION), "file_name", "left_anti")
             .select("image_url", "file_name"))
 
 

@@ -41,7 +41,7 @@ def plan_requests(links: DataFrame, stored: DataFrame, folder: str = FASHION) ->
     """Every distinct request of the level-1-valid links with its planning status: 'stored_before' (file
     already in the folder), 'bad_name', 'lost_name' or 'ok' (to fetch)."""
     requests = fx.requests_for(links)
-    names = st.folder_names(stored, folder)
+    names = st.name_keys(stored, folder)
     before = requests.join(names, "file_name", "left_semi").withColumn("status", F.lit("stored_before"))
     return before.unionByName(fx.settle_requests(fx.pending_requests(requests, names)))
 
@@ -173,12 +173,12 @@ def download_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     links, stored, _ = load(spark, data_dir)
-    return fx.pending_requests(fx.requests_for(links), st.folder_names(stored, FASHION))
+    return fx.pending_requests(fx.requests_for(links), st.name_keys(stored, FASHION))
 
 
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     links, stored, _ = load(spark, data_dir)
-    return fx.settle_requests(fx.pending_requests(fx.requests_for(links), st.folder_names(stored, FASHION)))
+    return fx.settle_requests(fx.pending_requests(fx.requests_for(links), st.name_keys(stored, FASHION)))
 
 
 def fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:

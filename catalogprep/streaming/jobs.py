@@ -102,7 +102,7 @@ def stream_pending_downloads(spark: SparkSession, data_dir: str, out_dir: str |
     """A de-duplicated queue of fetch requests from arriving links, skipping files already in the folder."""
     out = out_dir or new_run_dir(spark, "stream-pending-downloads")
     links = read_stream(spark, data_dir, IMAGE_LINKS)
-    names = st.folder_names(read_table(spark, data_dir, STORED_FILES), FASHION)
+    names = st.name_keys(read_table(spark, data_dir, STORED_FILES), FASHION)
     queue = fx.pending_requests(fx.requests_for(links), names).dropDuplicates(["image_url", "file_name"])
     to_files(queue, f"{out}/rows", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/rows")

@@ -75,3 +75,49 @@ def test_no_python_in_plans_without_bytes(spark, sf_small, job):
     plan = _plan(job(spark, sf_small))
     for python_node in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
+
+
+@pytest.fixture
+def skew_conf(spark):
+    """Force sort-merge joins and make tiny partitions count as skewed, so adaptive execution's skew split can
+    be observed on small inputs."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_key_on_semi_and_anti_joins_is_split(spark, skew_conf):
+    from catalogprep.operators import fetch as fx
+    from catalogprep.operators import store as st
+    # A third of the boxes point at one placeholder image; a third of the requests want one file name.
+    ids = spark.range(30000)
+    boxes = ids.select(F.when(F.col("id") % 3 == 0, F.lit("hot"))
+                       .otherwise(F.concat(F.lit("img"), (F.col("id") % 3000).cast("string"))).alias("image_hash"),
+                       F.col("id").alias("row"))
+    files = spark.range(3000).select(F.lit("fashion").alias("folder"),
+                                     F.concat(F.lit("img"), F.col("id").cast("string"), F.lit(".jpg")).alias("file_name"))
+    files = files.unionByName(spark.createDataFrame([("fashion", "hot.jpg")], "folder string, file_name string"))
+    kept = boxes.join(st.stem_keys(files, "fashion"), "image_hash", "left_semi")
+    assert "SortMergeJoin(skew=true)" in _final_plan(kept)
+    requests = ids.select(F.concat(F.lit("http://h/"), F.col("id").cast("string")).alias("image_url"),
+                          F.when(F.col("id") % 3 == 0, F.lit("same.jpg"))
+                          .otherwise(F.concat(F.col("id").cast("string"), F.lit(".jpg"))).alias("file_name"))
+    pending = fx.pending_requests(requests, st.name_keys(files, "fashion"))
+    assert "SortMergeJoin(skew=true)" in _final_plan(pending)
+    assert pending.count() == requests.count()
