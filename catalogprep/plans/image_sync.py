@@ -196,6 +196,15 @@ def sync_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["outcomes"])
 
 
+def sync_new_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a whole sync into a fresh folder and return the image ids it added: stems of fetched files that were
+    not already a stem in the folder."""
+    links, stored, responses = load(spark, data_dir)
+    work = new_run_dir(spark, "image-sync")
+    paths = sync_image_store(links, stored, f"{work}/store", work, responses)
+    return spark.read.parquet(paths["new_images"])
+
+
 def resume_image_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sync stopped after each stage in turn and restarted until it finishes; returns the final outcomes."""
     links, stored, responses = load(spark, data_dir)

@@ -170,3 +170,13 @@ def test_area_average_equals_overlap_weighted_mean(width, height):
 
     got = _area_average(_area_average(img, height, 0), width, 1)
     assert np.allclose(got, brute(width, height))
+
+
+def test_sync_new_images_are_fetched_stems_not_stored_before(spark, sf_small):
+    from catalogprep.functions.paths import file_stem
+    new = {r.image_hash for r in sy.sync_new_images(spark, sf_small).collect()}
+    outcomes = sy.sync_outcomes(spark, sf_small)
+    fetched = {r.s for r in outcomes.where("outcome = 'fetched'").select(file_stem("file_name").alias("s")).collect()}
+    _, stored, _ = sy.load(spark, sf_small)
+    before = {r.s for r in stored.where("folder = 'fashion'").select(file_stem("file_name").alias("s")).collect()}
+    assert new == fetched - before
