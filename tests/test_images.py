@@ -180,3 +180,15 @@ def test_sync_new_images_are_fetched_stems_not_stored_before(spark, sf_small):
     _, stored, _ = sy.load(spark, sf_small)
     before = {r.s for r in stored.where("folder = 'fashion'").select(file_stem("file_name").alias("s")).collect()}
     assert new == fetched - before
+
+
+def test_other_containers():
+    from imagegen import bmp, gif, jpeg, tiff
+    assert decode_image_bytes(gif(120, 110)) == (True, 120, 110, 3)
+    assert decode_image_bytes(bmp(101, 102)) == (True, 101, 102, 3)
+    assert decode_image_bytes(bmp(100, 100, 32)) == (True, 100, 100, 4)
+    assert decode_image_bytes(tiff(130, 140)) == (True, 130, 140, 1)
+    assert decode_image_bytes(jpeg(150, 160)) == (True, 150, 160, 3)
+    assert decode_image_bytes(jpeg(150, 160, 1)) == (True, 150, 160, 1)
+    for damaged in (gif(120, 110)[:-1], bmp(101, 102)[:-50], tiff(130, 140)[:-100], jpeg(150, 160)[:-2]):
+        assert decode_image_bytes(damaged)[0] is False
