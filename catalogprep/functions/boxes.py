@@ -8,18 +8,18 @@ from pyspark.sql import types as T
 
 BOX_FIELDS = ("x", "y", "width", "height")
 
-BOX_SCHEMA = T.StructType([T.StructField(f, T.DoubleType()) for f in BOX_FIELDS])
-DETECTION_SCHEMA = T.StructType([
-    T.StructField("category", T.StringType()),
-    T.StructField("bounding_box", BOX_SCHEMA),
-])
-IMAGE_SCHEMA = T.StructType([
-    T.StructField("uri", T.StringType()),
-    T.StructField("detections", T.ArrayType(DETECTION_SCHEMA)),
-])
-# A crawl cell: a list of images, each with a list of detections, each with one box. Extra keys are ignored and
-# a value of the wrong JSON type becomes null for that field only.
-IMAGES_SCHEMA = T.ArrayType(IMAGE_SCHEMA)
+
+def images_schema(box_fields=BOX_FIELDS) -> T.ArrayType:
+    """Schema of a crawl cell: a list of images, each with a list of detections, each with one box whose
+    ``box_fields`` are numbers. Extra keys are ignored and a value of the wrong JSON type becomes null for that
+    field only."""
+    box = T.StructType([T.StructField(f, T.DoubleType()) for f in box_fields])
+    detection = T.StructType([T.StructField("category", T.StringType()), T.StructField("bounding_box", box)])
+    image = T.StructType([T.StructField("uri", T.StringType()), T.StructField("detections", T.ArrayType(detection))])
+    return T.ArrayType(image)
+
+
+IMAGES_SCHEMA = images_schema()
 
 
 def _col(c) -> Column:

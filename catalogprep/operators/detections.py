@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogprep.functions.boxes import json_failure, parse_images, round_half_even
+from catalogprep.functions.boxes import BOX_FIELDS, images_schema, json_failure, parse_images, round_half_even
 from catalogprep.functions.urls import url_hash
 from catalogprep.operators.joins import attach_key_stats
 
@@ -24,34 +24,36 @@ DEFAULT_DOMAIN = 0
 ID_BUCKET_DIGITS = 3
 
 
-def parsed_crawl(crawl: DataFrame, url_col: str = "url") -> DataFrame:
+def parsed_crawl(crawl: DataFrame, url_col: str = "url", box_fields=BOX_FIELDS) -> DataFrame:
     """Crawl rows with a URL and a parseable image list: adds ``product_hash`` and ``__images``."""
     return (crawl.where(F.col(url_col).isNotNull())
-            .select("*", url_hash(url_col).alias("product_hash"), parse_images("images").alias("__images"))
+            .select("*", url_hash(url_col).alias("product_hash"),
+                    parse_images("images", images_schema(box_fields)).alias("__images"))
             .where(F.col("__images").isNotNull()))
 
 
-def crawl_images(crawl: DataFrame, url_col: str = "url") -> DataFrame:
+def crawl_images(crawl: DataFrame, url_col: str = "url", box_fields=BOX_FIELDS) -> DataFrame:
     """One row per image object of every parseable crawl row (repeats kept)."""
-    return (parsed_crawl(crawl, url_col)
+    return (parsed_crawl(crawl, url_col, box_fields)
             .select("product_hash", F.col("category").alias("product_category"), "crawled_at",
                     F.explode("__images").alias("__img"))
             .where(F.col("__img").isNotNull()))
 
 
-def explode_detections(crawl: DataFrame, url_col: str = "url") -> DataFrame:
+def explode_detections(crawl: DataFrame, url_col: str = "url", box_fields=BOX_FIELDS) -> DataFrame:
     """One row per detection of every image of every parseable crawl row.
 
-    Images whose ``detections`` is missing or empty give no rows. Box fields become columns; a value that is not
-    a JSON number, or a missing box, is null. Repeated crawl rows are not merged, so their boxes repeat.
+    Images whose ``detections`` is missing or empty give no rows. Box fields become columns (x, y, width and
+    height by default; pass ``box_fields`` to keep more numeric keys, such as a score); a value that is not a
+    JSON number, or a missing box, is null. Repeated crawl rows are not merged, so their boxes repeat.
     """
-    images = crawl_images(crawl, url_col)
+    images = crawl_images(crawl, url_col, box_fields)
     return (images
             .select("product_hash", "product_category", "crawled_at",
                     F.col("__img.uri").alias("image_url"), F.explode("__img.detections").alias("__det"))
             .select("product_hash", "product_category", "image_url", url_hash("image_url").alias("image_hash"),
                     F.col("__det.category").alias("category"),
-                    *[F.col(f"__det.bounding_box.{c}").alias(c) for c in COORDINATES],
+                    *[F.col(f"__det.bounding_box.{c}").alias(c) for c in box_fields],
                     "crawled_at"))
 
 

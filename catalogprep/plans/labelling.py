@@ -36,12 +36,13 @@ def spark_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def build_training_set(taxonomy: DataFrame, catalog: DataFrame, out_dir: str) -> dict:
+def build_training_set(taxonomy: DataFrame, catalog: DataFrame, out_dir: str, strict: bool = False) -> dict:
     """Run the labelling job and write its outputs under ``out_dir``.
 
     Writes ``leaves`` (one leaf id per line), ``split`` (labelled rows partitioned by side: ``side=train`` and
     ``side=duplicate``, one pass for both), ``quarantine`` (dropped rows with their reason) and
-    ``drop_counts``. Returns the output paths.
+    ``drop_counts``. Returns the output paths. With ``strict``, any dropped row fails the run after the
+    quarantine is written, naming the reasons found.
     """
     paths = {name: f"{out_dir}/{name}" for name in ("leaves", "split", "quarantine", "drop_counts")}
     # The taxonomy lookup is small and fixed, and every output below needs it: compute and cache it once.
@@ -58,6 +59,10 @@ def build_training_set(taxonomy: DataFrame, catalog: DataFrame, out_dir: str) ->
     counts = spark_read(catalog, paths["quarantine"]).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
     sinks.write_table(counts.coalesce(1), paths["drop_counts"])
     lookup.unpersist()
+    if strict:
+        found = {r.reason: r.n_rows for r in spark_read(catalog, paths["drop_counts"]).collect()}
+        if found:
+            raise ValueError(f"catalog rows could not be labelled: {found}; see {paths['quarantine']}")
     paths["train"] = f"{paths['split']}/side=train"
     paths["duplicates"] = f"{paths['split']}/side=duplicate"
     return paths

@@ -147,3 +147,27 @@ def test_latest_products_merge_in_any_order(spark, odd_dir):
     backward = det.merge_latest(det.merge_latest(det.merge_latest(None, parts[2]), parts[1]), parts[0])
     assert spark_rows(forward) == whole
     assert spark_rows(backward) == whole
+
+
+def test_wider_box_schema_keeps_extra_numbers(spark):
+    crawl = spark.createDataFrame(
+        [("q", "dress", '[{"uri": "u", "detections": [{"category": "dress", '
+                        '"bounding_box": {"x": 1, "y": 2, "width": 3, "height": 4, "score": 0.9}}]}]', None)],
+        "url string, category string, images string, crawled_at timestamp")
+    default = det.explode_detections(crawl)
+    wider = det.explode_detections(crawl, box_fields=("x", "y", "width", "height", "score"))
+    assert "score" not in default.columns
+    assert wider.first().score == 0.9
+
+
+def test_strict_labelling_fails_on_dropped_rows(spark):
+    import pytest
+    from catalogprep.plans.labelling import build_training_set
+    from catalogprep.session import new_run_dir
+    taxonomy, catalog = _inputs(spark)
+    catalog = catalog.withColumn("title", F.lit("t")).withColumn("crawled_at", F.lit(None).cast("timestamp"))
+    with pytest.raises(ValueError, match="not_leaf"):
+        build_training_set(taxonomy, catalog, new_run_dir(spark, "strict"), strict=True)
+    kept = catalog.where("row_id != 8")
+    paths = build_training_set(taxonomy, kept, new_run_dir(spark, "strict-ok"), strict=True)
+    assert spark.read.parquet(paths["train"]).count() == 2
