@@ -26,7 +26,8 @@ from catalogprep.operators import store as st
 from catalogprep.session import new_run_dir
 from catalogprep.sources import sinks
 from catalogprep.sources import store as store_io
-from catalogprep.sources.tables import FASHION, IMAGE_LINKS, REMOTE_IMAGES, STORED_FILES, read_table
+from catalogprep.sources.tables import (FASHION, IMAGE_LINKS, REMOTE_IMAGES, STORED_FILES, path_exists,
+                                        read_table)
 
 STAGES = ("plan", "report", "files")
 RETRY_OUTCOMES = ("no_response", "unreadable", "bad_shape")
@@ -46,11 +47,9 @@ def plan_requests(links: DataFrame, stored: DataFrame, folder: str = FASHION) ->
     return before.unionByName(fx.settle_requests(fx.pending_requests(requests, names)))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written completely (its commit marker exists)."""
+    return path_exists(spark, path + "/_SUCCESS")
 
 
 def fetch_once(spark: SparkSession, accepted: DataFrame, responses: DataFrame | None, report_path: str,
@@ -59,7 +58,7 @@ def fetch_once(spark: SparkSession, accepted: DataFrame, responses: DataFrame |
 
     When a complete report already exists (an earlier attempt wrote it) nothing is fetched again.
     """
-    if not _path_exists(spark, report_path):
+    if not _complete(spark, report_path):
         if transport is not None:
             report = fx.fetch_with(accepted, transport)
         else:
@@ -97,7 +96,7 @@ def sync_image_store(links: DataFrame, stored: DataFrame, store_dir: str, work_d
     """
     spark = links.sparkSession
     paths = {n: f"{work_dir}/{n}" for n in ("plan", "fetch_report", "outcomes", "new_images", "counts")}
-    if not _path_exists(spark, paths["plan"]):
+    if not _complete(spark, paths["plan"]):
         sinks.write_table(plan_requests(links, stored, folder), paths["plan"])
     planned = spark.read.parquet(paths["plan"])
     if stop_after == "plan":

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from catalogprep.functions.urls import unsafe_file_name
 from catalogprep.session import local_path
+from catalogprep.sources.tables import path_exists
 
 LISTING_SCHEMA = T.StructType([
     T.StructField("folder", T.StringType()),
@@ -28,19 +29,13 @@ LISTING_SCHEMA = T.StructType([
 STAGING_PREFIX = "_staging-"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def list_store(spark: SparkSession, folder_dir: str, folder: str) -> DataFrame:
     """``folder, file_name, n_bytes, modified_at`` of the files in a folder; a missing folder is empty.
 
     The file content column is pruned from the scan, so listing reads no file bodies. Like every Spark file
     source it skips names starting with '.' or '_' (temporary files).
     """
-    if not _exists(spark, folder_dir):
+    if not path_exists(spark, folder_dir):
         return spark.createDataFrame([], LISTING_SCHEMA)
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder_dir)
     return scan.select(F.lit(folder).alias("folder"), F.substring_index("path", "/", -1).alias("file_name"),
@@ -68,25 +63,36 @@ def _write_partition(target: str, rows) -> None:
         os.replace(temp, os.path.join(target, name))
 
 
-def write_files(files: DataFrame, folder_dir: str) -> None:
+class WrittenFiles:
+    """The files one ``write_files`` call wrote: the folder and a table of their names. Only this record can
+    authorise ``prune_store`` to remove anything."""
+
+    def __init__(self, folder_dir: str, names: DataFrame):
+        self.folder_dir = folder_dir
+        self.names = names
+
+
+def write_files(files: DataFrame, folder_dir: str) -> WrittenFiles:
     """Write each row's ``content`` to ``folder_dir/file_name`` atomically (temporary name, then rename).
 
-    Unsafe names (empty, with a separator, or starting with '.' or '_') are never written.
+    Unsafe names (empty, with a separator, or starting with '.' or '_') are never written. Returns the record
+    of what was written.
     """
     target = local_path(folder_dir)
     safe = files.where(~unsafe_file_name("file_name")).select("file_name", "content")
     safe.foreachPartition(lambda rows: _write_partition(target, rows))
+    return WrittenFiles(folder_dir, safe.select("file_name"))
 
 
-def prune_store(plan: DataFrame, folder_dir: str, written: DataFrame | None = None, apply: bool = False) -> DataFrame:
-    """Return the removal plan (rows with ``file_name``); with ``apply`` also remove planned files that this run
-    wrote itself (``written``, a listing of ``file_name``), never a file the run did not create.
+def prune_store(plan: DataFrame, written: WrittenFiles | None = None, apply: bool = False) -> DataFrame:
+    """Return the removal plan (rows with ``file_name``). With ``apply``, also remove the planned files that
+    ``written`` (the record returned by ``write_files`` in this run) shows this run wrote, in that folder only.
 
-    Files that predate the run stay in place and stay in the returned plan, for the store's owner to act on.
+    Files the run did not write stay in place and stay in the returned plan, for the store's owner to act on.
     """
     if apply and written is not None:
-        target = local_path(folder_dir)
-        own = plan.join(written.select("file_name"), "file_name", "left_semi").where(~unsafe_file_name("file_name"))
+        target = local_path(written.folder_dir)
+        own = plan.join(written.names, "file_name", "left_semi").where(~unsafe_file_name("file_name"))
 
         def remove(rows):
             for row in rows:

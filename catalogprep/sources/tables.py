@@ -32,3 +32,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def table_schema(spark: SparkSession, data_dir: str, name: str):
     return read_table(spark, data_dir, name).schema
+
+
+def _hadoop_status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    return _hadoop_status(spark, path) is not None
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    status = _hadoop_status(spark, path)
+    return status is not None and status.isDirectory()

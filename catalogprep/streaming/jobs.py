@@ -23,8 +23,8 @@ from catalogprep.operators import store as st
 from catalogprep.operators import taxonomy as tx
 from catalogprep.operators.joins import broadcast_if_small
 from catalogprep.session import new_run_dir
-from catalogprep.sources.tables import (CATALOG, CRAWL, FASHION, IMAGE_LINKS, STORED_FILES, TAXONOMY, read_table,
-                                        table_path)
+from catalogprep.sources.tables import (CATALOG, CRAWL, FASHION, IMAGE_LINKS, STORED_FILES, TAXONOMY, is_directory,
+                                        read_table, table_path)
 
 MAX_FILES_PER_TRIGGER = 1
 
@@ -34,9 +34,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int =
     schema = read_table(spark, data_dir, name).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     path = table_path(data_dir, name)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory():
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 

@@ -47,3 +47,19 @@ def test_box_anomaly_job_scores_every_positive_box(spark, sf_small):
     scored = mp.box_anomaly_scores(spark, sf_small)
     assert scored.where((F.col("width") <= 0) | (F.col("height") <= 0)).count() == 0
     assert scored.where(F.col("score").isNotNull()).count() > 0
+
+
+def test_saved_title_model_predicts_the_same(spark):
+    from pyspark.ml import PipelineModel
+    from catalogprep.session import new_run_dir
+    # Made-up titles and categories for the test.
+    train = spark.createDataFrame([("Oak Coffee Table", "Tables"), ("Velvet Sofa", "Seating"),
+                                   ("Pine Side Table", "Tables"), ("Corner Sofa", "Seating")],
+                                  "title string, category string")
+    model = md.fit_title_model(train)
+    path = new_run_dir(spark, "title-model")
+    model.write().overwrite().save(path)
+    rows = spark.createDataFrame([("Walnut Table",), ("Linen Sofa",)], "title string")
+    before = {r.title: r.predicted for r in md.predict_titles(model, rows).collect()}
+    after = {r.title: r.predicted for r in md.predict_titles(PipelineModel.load(path), rows).collect()}
+    assert before == after == {"Walnut Table": "Tables", "Linen Sofa": "Seating"}

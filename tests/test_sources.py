@@ -78,3 +78,22 @@ def test_store_listing_and_image_source_on_a_folder(spark):
     assert decoded["a.jpg"] == (True, 120, 100) and decoded["b.jpg"] == (True, 100, 100)
     assert decoded["c.jpg"][0] is False
     assert store.list_store(spark, folder + "-missing", "fashion").count() == 0
+
+
+def test_prune_removes_only_files_this_run_wrote(spark):
+    import os
+    from catalogprep.session import local_path
+    from catalogprep.sources import store
+    from imagegen import png
+    folder = new_run_dir(spark, "prune")
+    os.makedirs(local_path(folder))
+    with open(os.path.join(local_path(folder), "old.jpg"), "wb") as handle:
+        handle.write(png(1, 1))
+    new = spark.createDataFrame([("a.jpg", png(2, 2)), ("b.jpg", png(3, 3))], "file_name string, content binary")
+    written = store.write_files(new, folder)
+    plan = spark.createDataFrame([("a.jpg",), ("old.jpg",)], "file_name string")
+    store.prune_store(plan, written)
+    assert sorted(os.listdir(local_path(folder))) == ["a.jpg", "b.jpg", "old.jpg"]
+    returned = store.prune_store(plan, written, apply=True)
+    assert sorted(os.listdir(local_path(folder))) == ["b.jpg", "old.jpg"]
+    assert sorted(r.file_name for r in returned.collect()) == ["a.jpg", "old.jpg"]
