@@ -24,6 +24,7 @@ HEAVY_SHARE = 0.0045
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog table of a data folder."""
     return read_table(spark, data_dir, CATALOG)
 
 
@@ -41,7 +42,8 @@ def products_of_shared(spark: SparkSession, data_dir: str, n: int = FIRST_SHARED
 
 
 def product_review_manifest(spark: SparkSession, data_dir: str, n: int = FIRST_SHARED) -> DataFrame:
-    """Every catalog image row (with an image) of those products, as ``<hash>.jpg``; writes the manifest."""
+    """Catalog image rows of every product using one of the first ``n`` images shared across products, as
+    ``<hash>.jpg``, for visual review; also writes the manifest, one file name per line."""
     products = products_of_shared(spark, data_dir, n).select("product_hash")
     rows = (catalog(spark, data_dir).where(F.col("image_hash").isNotNull())
             .join(products, "product_hash", "left_semi")
@@ -54,29 +56,37 @@ def product_review_manifest(spark: SparkSession, data_dir: str, n: int = FIRST_S
 
 
 def review_sample(spark: SparkSession, data_dir: str, k: int = pf.SAMPLE_K) -> DataFrame:
+    """For every image shared across products: its first five rows and each such product's first five catalog
+    images."""
     labelled = labelled_rows(spark, data_dir)
     shared = cf.repeated_key_conflicts(labelled, label="product_hash").where("is_diff").select("image_hash")
     return pf.review_sample(labelled, shared, catalog(spark, data_dir), k)
 
 
 def top_shared_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty catalog images used by the most distinct products, placeholders included."""
     return pf.top_shared_images(catalog(spark, data_dir))
 
 
 def product_image_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: rows, rows without an image, distinct images, images shared with other products and images
+    repeated within it."""
     return pf.product_image_reuse(catalog(spark, data_dir))
 
 
 def image_share_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products grouped into clusters linked by shared images, ignoring images used by more than 50 products."""
     return pf.share_components(catalog(spark, data_dir))
 
 
 def approx_distinct_images_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A HyperLogLog estimate of distinct images per training category, with exact row counts."""
     est = sk.approx_distinct(labelled_rows(spark, data_dir), "category", "image_hash")
     return est.select("category", "n_rows", F.col("est_distinct").alias("est_images"))
 
 
 def approx_box_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of box width and height per product category."""
     boxes = det.explode_detections(read_table(spark, data_dir, CRAWL)).where(
         F.col("width").isNotNull() & F.col("height").isNotNull())
     q = sk.approx_quantiles(boxes, "product_category", ["width", "height"], [0.5, 0.9])

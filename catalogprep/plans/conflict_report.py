@@ -44,34 +44,42 @@ def write_category_review_manifest(labelled: DataFrame, out_path: str) -> DataFr
 # Entry points of (spark, data_dir).
 
 def label_conflict_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zero-filled directed matrix counting which label pairs collide on repeated images."""
     return label_conflict_report(labelled_rows(spark, data_dir))["matrix"]
 
 
 def distinct_duplicate_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repeated image (null as one value) with its first row, row count and distinct products."""
     return cf.distinct_repeated_images(labelled_rows(spark, data_dir))
 
 
 def category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repeated image with its number of distinct categories and whether they differ."""
     return cf.repeated_key_conflicts(labelled_rows(spark, data_dir), label="category")
 
 
 def product_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repeated image with its number of distinct products: shared across products or repeated within one."""
     return cf.repeated_key_conflicts(labelled_rows(spark, data_dir), label="product_hash")
 
 
 def conflict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct labels of each category conflict, in the order their first rows appear."""
     return cf.conflict_labels(labelled_rows(spark, data_dir))
 
 
 def conflict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered label pair of every conflict with exactly two labels."""
     return cf.conflict_pairs(cf.conflict_labels(labelled_rows(spark, data_dir)))
 
 
 def conflict_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of all conflicts, numbered in the order the matrix axes use."""
     return cf.label_vocabulary(cf.conflict_labels(labelled_rows(spark, data_dir)))
 
 
 def first_conflicts(spark: SparkSession, data_dir: str, n: int = FIRST_CONFLICTS) -> DataFrame:
+    """The first hundred category conflicts by first row, ranked from zero, for manual review."""
     conflicts = category_conflict_images(labelled_rows(spark, data_dir))
     return cf.ranked_conflicts(conflicts, n).select("rank", "image_hash", "first_row", "n_values")
 
@@ -86,6 +94,7 @@ def conflict_at_index(spark: SparkSession, data_dir: str, i: int = 0) -> DataFra
 
 
 def category_review_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File names of all conflicting images; also writes them one per line in first-row order."""
     out = new_run_dir(spark, "category-review-manifest")
     return write_category_review_manifest(labelled_rows(spark, data_dir), f"{out}/manifest")
 

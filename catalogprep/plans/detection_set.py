@@ -25,6 +25,7 @@ SEED = 42
 
 
 def load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The crawl and stored-file tables of a data folder."""
     return read_table(spark, data_dir, CRAWL), read_table(spark, data_dir, STORED_FILES)
 
 
@@ -67,15 +68,18 @@ def detection_set_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detection_set_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detection set as a lazy DataFrame, without writing anything."""
     crawl, files = load(spark, data_dir)
     return det.detection_set(det.explode_detections(crawl), st.stem_keys(files, FASHION), SEED)
 
 
 def detection_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per bounding box of every parseable crawl row, repeats kept."""
     return det.explode_detections(read_table(spark, data_dir, CRAWL))
 
 
 def crawl_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl rows that cannot be flattened, with the first reason that applies."""
     return det.crawl_quarantine(read_table(spark, data_dir, CRAWL))
 
 
@@ -85,21 +89,25 @@ def crawl_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def images_with_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawled images that carry at least one detection, with their detection counts."""
     return det.images_with_detections(read_table(spark, data_dir, CRAWL))
 
 
 def stored_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boxes whose image file is present in the fashion folder."""
     crawl, files = load(spark, data_dir)
     return (det.explode_detections(crawl).join(st.stem_keys(files, FASHION), "image_hash", "left_semi")
             .select(*det.BOX_COLUMNS))
 
 
 def box_agreement_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every box flagged by whether its detected category equals the product's category."""
     return det.explode_detections(read_table(spark, data_dir, CRAWL)).select(
         "product_hash", "image_url", "product_category", "category", det.agrees().alias("agrees"))
 
 
 def multi_box_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with at least two complete, agreeing boxes on stored images: the products the detection set keeps."""
     crawl, files = load(spark, data_dir)
     kept = det.complete_boxes(det.explode_detections(crawl).join(st.stem_keys(files, FASHION), "image_hash",
                                                                  "left_semi")).where(det.agrees())
@@ -107,21 +115,25 @@ def multi_box_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rounded_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete boxes rounded to whole pixels, halves to the even neighbour, not clipped."""
     boxes = det.complete_boxes(det.explode_detections(read_table(spark, data_dir, CRAWL)))
     return det.round_boxes(boxes).select("product_hash", "image_url", "category", "x", "y", "w", "h")
 
 
 def product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense product ids of the detection set in a seeded, repeatable random order."""
     return detection_set_frame(spark, data_dir).select("product_hash", "product_idx").distinct()
 
 
 def detection_product_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the detection set: products, boxes and images."""
     return detection_set_frame(spark, data_dir).agg(
         F.count_distinct("product_hash").alias("n_products"), F.count(F.lit(1)).alias("n_boxes"),
         F.count_distinct("orig_name").alias("n_images"))
 
 
 def orphan_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored fashion image ids the detection set does not use, earlier runs' files included."""
     crawl, files = load(spark, data_dir)
     return st.orphan_stems(files, FASHION, detection_set_frame(spark, data_dir))
 
@@ -136,6 +148,7 @@ def prune_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl images worth fetching: those of products the detection set would keep, not stored yet."""
     crawl, files = load(spark, data_dir)
     wanted = det.fetch_candidates(det.explode_detections(crawl))
     return (wanted.withColumn("file_name", hashed_name("image_url"))
@@ -164,10 +177,12 @@ def crawl_latest_products(spark: SparkSession, data_dir: str, cutoff: str = "202
 
 
 def crawl_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: crawl count, distinct crawls, distinct categories and the days between first and last crawl."""
     return det.crawl_history(read_table(spark, data_dir, CRAWL))
 
 
 def crawl_category_detection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product category: boxes, exact agreements, case-only disagreements and the agreement rate."""
     return det.category_detection_stats(det.explode_detections(read_table(spark, data_dir, CRAWL)))
 
 
@@ -318,4 +333,5 @@ SELECT product_category, count(DISTINCT product_hash) AS n_products, count(*) AS
 FROM boxes GROUP BY product_category
 """
 
-CRAWL_QUARANTINE_COUNTS_SQL = "SELECT reason, count(*) AS n_rows FROM (" + CRAWL_PARSE_QUARANTINE_SQL + ") q GROUP BY reason"
+CRAWL_QUARANTINE_COUNTS_SQL = ("SELECT reason, count(*) AS n_rows FROM (" + CRAWL_PARSE_QUARANTINE_SQL
+                               + ") q GROUP BY reason")

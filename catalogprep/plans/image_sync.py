@@ -34,6 +34,7 @@ RETRY_OUTCOMES = ("no_response", "unreadable", "bad_shape")
 
 
 def load(spark: SparkSession, data_dir: str):
+    """The link, stored-file and recorded-response tables of a data folder."""
     return (read_table(spark, data_dir, IMAGE_LINKS), read_table(spark, data_dir, STORED_FILES),
             read_table(spark, data_dir, REMOTE_IMAGES))
 
@@ -166,21 +167,25 @@ def validate_image_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def download_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file name each image link is saved under."""
     return fx.download_targets(read_table(spark, data_dir, IMAGE_LINKS)).select("link_id", "image_url", "raw_name",
                                                                                "file_name")
 
 
 def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch requests of valid links whose file is not already in the fashion folder."""
     links, stored, _ = load(spark, data_dir)
     return fx.pending_requests(fx.requests_for(links), st.name_keys(stored, FASHION))
 
 
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending requests with their status: unsafe name, lost a name race, or ok to fetch."""
     links, stored, _ = load(spark, data_dir)
     return fx.settle_requests(fx.pending_requests(fx.requests_for(links), st.name_keys(stored, FASHION)))
 
 
 def fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What came back for each accepted request, fetched once; the report is written before it is returned."""
     links, stored, responses = load(spark, data_dir)
     work = new_run_dir(spark, "fetch-report")
     paths = sync_image_store(links, stored, f"{work}/store", work, responses, stop_after="report")
@@ -214,12 +219,14 @@ def resume_image_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests of a sync run that a later run would try again, with the last error."""
     done = sync_outcomes(spark, data_dir)
     retry = F.col("outcome").startswith("http_") | F.col("outcome").isin(*RETRY_OUTCOMES)
     return done.where(retry).select("image_url", "file_name", F.col("outcome").alias("last_error"))
 
 
 def sync_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row tallying a sync run: links, validity, requests, pending, fetched, rejected, failed and new."""
     links, stored, _ = load(spark, data_dir)
     return run_counts(links, stored, sync_outcomes(spark, data_dir))
 

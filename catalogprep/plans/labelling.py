@@ -24,15 +24,18 @@ LABELLED_COLUMNS = CATALOG_COLUMNS + ["category"]
 
 
 def load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The taxonomy and catalog tables of a data folder."""
     return read_table(spark, data_dir, TAXONOMY), read_table(spark, data_dir, CATALOG)
 
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows filed under a taxonomy leaf, with the leaf's training category."""
     taxonomy, catalog = load(spark, data_dir)
     return tx.label_rows(catalog, taxonomy)
 
 
 def spark_read(df: DataFrame, path: str) -> DataFrame:
+    """Read a Parquet table with the session of ``df``."""
     return df.sparkSession.read.parquet(path)
 
 
@@ -79,32 +82,39 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def taxonomy_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every taxonomy node with its leaf flag (whole-token rule) and path depth."""
     return tx.leaf_flags(read_table(spark, data_dir, TAXONOMY))
 
 
 def taxonomy_leaves_substring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every taxonomy node with its leaf flag under the legacy substring rule."""
     return tx.flag_leaves_substring(read_table(spark, data_dir, TAXONOMY))
 
 
 def leaf_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each taxonomy leaf with the id and name of its ancestor at path position three."""
     return tx.leaf_categories(read_table(spark, data_dir, TAXONOMY))
 
 
 def leaf_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows filed directly under a taxonomy leaf, unchanged."""
     taxonomy, catalog = load(spark, data_dir)
     return tx.keep_leaf_rows(catalog, taxonomy).select(*CATALOG_COLUMNS)
 
 
 def labelled_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf-filed catalog rows with a resolved training category."""
     return labelled_rows(spark, data_dir).select(*LABELLED_COLUMNS)
 
 
 def duplicate_image_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled row, all copies, whose image occurs more than once, with that count."""
     return (duplicates.duplicate_rows(labelled_rows(spark, data_dir), "image_hash")
             .select("row_id", "product_hash", "image_hash", "path", "category", "n_rows"))
 
 
 def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows the labelling drops, with the first reason each fails."""
     taxonomy, catalog = load(spark, data_dir)
     return tx.catalog_quarantine(catalog, taxonomy)
 
@@ -115,6 +125,7 @@ def catalog_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def taxonomy_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxonomy nodes whose path or name is inconsistent with the node table, one row per problem."""
     return tx.validate_taxonomy(read_table(spark, data_dir, TAXONOMY))
 
 

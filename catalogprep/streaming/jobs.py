@@ -40,6 +40,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int =
 
 
 def run_available(query) -> None:
+    """Wait for a stream started with an available-now trigger, and raise its error if it failed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
