@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from catalogprep.operators.joins import broadcast_if_small
 
-TITLE_FEATURES = 1 << 18
+# Hashed term space; the model holds classes x features doubles and is broadcast when scoring, so keep it modest.
+TITLE_FEATURES = 1 << 16
 TRAIN_PREFIXES = "0123456789abc"
 TEST_PREFIXES = "def"
 
