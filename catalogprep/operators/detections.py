@@ -182,6 +182,15 @@ def merge_latest(table: DataFrame | None, batch: DataFrame, url_col: str = "url"
     state = _latest_state(batch, url_col)
     if table is not None:
         state = table.select(*state.columns).unionByName(state)
+    return merge_states(state)
+
+
+def merge_states(*tables: DataFrame) -> DataFrame:
+    """Combine product tables of the ``latest_products`` shape (or single-crawl states) into one: the latest
+    crawl per product, the earliest first crawl and summed crawl counts. Associative and commutative."""
+    state = tables[0]
+    for other in tables[1:]:
+        state = state.unionByName(other.select(*state.columns))
     order = F.struct("crawled_at", "images", "category")
     value = F.struct("product_url", "category", "images", "crawled_at")
     return (state.groupBy("product_hash")

@@ -18,7 +18,7 @@ from catalogprep.functions.urls import hashed_name
 from catalogprep.operators import detections as det
 from catalogprep.operators import store as st
 from catalogprep.session import new_run_dir
-from catalogprep.sources import sinks
+from catalogprep.sources import bucketed, sinks
 from catalogprep.sources.tables import CRAWL, FASHION, STORED_FILES, read_table
 
 SEED = 42
@@ -156,16 +156,25 @@ def crawl_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("image_url", "file_name"))
 
 
-def upsert_latest_products(batches: list[DataFrame], table_dir: str) -> str:
-    """Merge crawl batches one after another into the product table under ``table_dir`` (one written version per
-    batch, newer crawl wins); returns the path of the final version."""
-    current = None
-    path = None
+LATEST_BUCKETS = 64
+
+
+def upsert_latest_products(batches: list[DataFrame], table_dir: str, buckets: int = LATEST_BUCKETS) -> str:
+    """Merge crawl batches one after another into the product table at ``table_dir``, partitioned by product
+    bucket: each batch rewrites only the buckets of the products it contains, newer crawl winning."""
+    columns = det.merge_latest(None, batches[0].limit(0)).columns
     for i, batch in enumerate(batches):
-        path = f"{table_dir}/v{i}"
-        sinks.write_table(det.merge_latest(current, batch), path)
-        current = batch.sparkSession.read.parquet(path)
-    return path
+        if i == 0:
+            bucketed.write_bucketed(det.merge_latest(None, batch), table_dir, "product_hash", buckets)
+            continue
+        state = det.merge_latest(None, batch)
+
+        def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+            merged = det.merge_states(old.select(*columns), new.select(*columns))
+            return merged.withColumn(bucketed.BUCKET, bucketed.bucket_of("product_hash", buckets))
+
+        bucketed.merge_into(state, table_dir, f"{table_dir}-staging-{i}", "product_hash", buckets, merge)
+    return table_dir
 
 
 def crawl_latest_products(spark: SparkSession, data_dir: str, cutoff: str = "2026-05-01 00:00:00") -> DataFrame:
@@ -173,7 +182,7 @@ def crawl_latest_products(spark: SparkSession, data_dir: str, cutoff: str = "202
     crawl = read_table(spark, data_dir, CRAWL)
     early = F.col("crawled_at") < F.lit(cutoff).cast("timestamp")
     final = upsert_latest_products([crawl.where(early), crawl.where(~early)], new_run_dir(spark, "latest-products"))
-    return spark.read.parquet(final)
+    return spark.read.parquet(final).drop(bucketed.BUCKET)
 
 
 def crawl_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,10 @@
 """Incremental training set: merge a new batch of catalog rows into an existing train / duplicates split.
 
-The split table is partitioned by a hash bucket of ``image_hash``. Every copy of an image lands in the same bucket,
-so whether an image is repeated can be decided bucket by bucket: a batch only rewrites the buckets it touches,
-using dynamic partition overwrite, instead of rebuilding the whole table. Rows of the base whose image gains a
-copy move from 'train' to 'duplicate' and are flagged ``moved``.
-
-Rows are clustered by (bucket, slot) before writing, where the slot is a hash of ``row_id``: each bucket becomes
-``files_per_bucket`` files written by as many tasks, however many input partitions there are. Large tables raise
-both ``buckets`` (smaller rewrites per batch) and ``files_per_bucket`` (smaller tasks).
+The split table is partitioned by a hash bucket of ``image_hash`` (``sources.bucketed``). Every copy of an image
+lands in the same bucket, so whether an image is repeated can be decided bucket by bucket: a batch only rewrites
+the buckets it touches instead of rebuilding the whole table. Rows of the base whose image gains a copy move from
+'train' to 'duplicate' and are flagged ``moved``. Large tables raise both ``buckets`` (smaller rewrites per batch)
+and ``files_per_bucket`` (smaller write tasks).
 """
 
 from __future__ import annotations
@@ -18,54 +15,38 @@ from pyspark.sql import functions as F
 from catalogprep.operators import duplicates
 from catalogprep.plans.labelling import LABELLED_COLUMNS, LABELLED_CTES_SQL, labelled_rows
 from catalogprep.session import new_run_dir
+from catalogprep.sources import bucketed
 
 BUCKETS = 64
 FILES_PER_BUCKET = 1
 CUTOFF = "2026-05-01 00:00:00"
-SPLIT_COLUMNS = LABELLED_COLUMNS + ["n_rows", "side", "moved", "bucket"]
-
-
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("image_hash"), F.lit(buckets)).cast("int"))
-
-
-def _clustered(df: DataFrame, files_per_bucket: int) -> DataFrame:
-    slot = F.pmod(F.xxhash64("row_id"), F.lit(files_per_bucket))
-    return df.repartition("bucket", slot) if files_per_bucket > 1 else df.repartition("bucket")
+SPLIT_COLUMNS = LABELLED_COLUMNS + ["n_rows", "side", "moved"]
 
 
 def write_split(labelled: DataFrame, table_dir: str, buckets: int = BUCKETS,
                 files_per_bucket: int = FILES_PER_BUCKET) -> None:
     """Write the initial split of ``labelled`` rows, partitioned by image bucket."""
-    split = duplicates.split_by_repetition(_bucketed(labelled.select(*LABELLED_COLUMNS), buckets))
-    (_clustered(split.withColumn("moved", F.lit(False)).select(*SPLIT_COLUMNS), files_per_bucket)
-     .write.mode("overwrite").partitionBy("bucket").parquet(table_dir))
+    split = duplicates.split_by_repetition(labelled.select(*LABELLED_COLUMNS))
+    bucketed.write_bucketed(split.withColumn("moved", F.lit(False)).select(*SPLIT_COLUMNS), table_dir,
+                            "image_hash", buckets, files_per_bucket, spread_key="row_id")
+
+
+def _recount(old: DataFrame, new: DataFrame) -> DataFrame:
+    """New split rows of the touched buckets: old rows keep their previous side to detect moves."""
+    before = old.select(*LABELLED_COLUMNS, bucketed.BUCKET, F.col("side").alias("__old_side"),
+                        F.col("moved").alias("__moved"))
+    added = new.select(*LABELLED_COLUMNS, bucketed.BUCKET, F.lit(None).cast("string").alias("__old_side"),
+                       F.lit(False).alias("__moved"))
+    recounted = duplicates.split_by_repetition(before.unionByName(added))
+    moved = F.col("__moved") | F.coalesce(F.col("__old_side") != F.col("side"), F.lit(False))
+    return recounted.withColumn("moved", moved).select(*SPLIT_COLUMNS, bucketed.BUCKET)
 
 
 def merge_batch(labelled_batch: DataFrame, table_dir: str, staging_dir: str, buckets: int = BUCKETS,
                 files_per_bucket: int = FILES_PER_BUCKET) -> list[int]:
-    """Merge a batch of labelled rows into the split at ``table_dir``; returns the buckets rewritten.
-
-    Only the touched buckets are read (partition pruning), recounted and written back (dynamic overwrite). The
-    recount goes through ``staging_dir`` first because a table cannot be overwritten while it is being read.
-    """
-    spark = labelled_batch.sparkSession
-    batch = _bucketed(labelled_batch.select(*LABELLED_COLUMNS), buckets)
-    touched = sorted(r.bucket for r in batch.select("bucket").distinct().collect())
-    if not touched:
-        return touched
-    old = (spark.read.parquet(table_dir).where(F.col("bucket").isin(touched))
-           .select(*LABELLED_COLUMNS, "bucket", F.col("side").alias("__old_side"), F.col("moved").alias("__moved")))
-    new = batch.select(*LABELLED_COLUMNS, "bucket", F.lit(None).cast("string").alias("__old_side"),
-                       F.lit(False).alias("__moved"))
-    recounted = duplicates.split_by_repetition(old.unionByName(new))
-    merged = recounted.withColumn(
-        "moved", F.col("__moved") | F.coalesce(F.col("__old_side") != F.col("side"), F.lit(False)))
-    (_clustered(merged.select(*SPLIT_COLUMNS), files_per_bucket)
-     .write.mode("overwrite").partitionBy("bucket").parquet(staging_dir))
-    (spark.read.parquet(staging_dir).select(*SPLIT_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir))
-    return touched
+    """Merge a batch of labelled rows into the split at ``table_dir``; returns the buckets rewritten."""
+    return bucketed.merge_into(labelled_batch.select(*LABELLED_COLUMNS), table_dir, staging_dir, "image_hash",
+                               buckets, _recount, files_per_bucket, spread_key="row_id")
 
 
 def training_set_upsert(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
