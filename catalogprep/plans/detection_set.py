@@ -156,7 +156,7 @@ def crawl_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("image_url", "file_name"))
 
 
-LATEST_BUCKETS = 64
+LATEST_BUCKETS = 16
 
 
 def upsert_latest_products(batches: list[DataFrame], table_dir: str, buckets: int = LATEST_BUCKETS) -> str:

@@ -17,7 +17,7 @@ from catalogprep.plans.labelling import LABELLED_COLUMNS, LABELLED_CTES_SQL, lab
 from catalogprep.session import new_run_dir
 from catalogprep.sources import bucketed
 
-BUCKETS = 64
+BUCKETS = 16
 FILES_PER_BUCKET = 1
 CUTOFF = "2026-05-01 00:00:00"
 SPLIT_COLUMNS = LABELLED_COLUMNS + ["n_rows", "side", "moved"]

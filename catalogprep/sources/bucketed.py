@@ -4,6 +4,9 @@ All rows of a key live in one bucket, so any per-key merge can be recomputed buc
 buckets (at most ``buckets`` values), the table is read with partition pruning for just those, the merged rows go
 to a staging folder (a table cannot be overwritten while it is read), and dynamic partition overwrite swaps in
 the new buckets. Untouched buckets are never read or written.
+
+Choose the bucket count so that one bucket holds a few hundred megabytes: more buckets make each batch rewrite
+less, at the cost of more files per write.
 """
 
 from __future__ import annotations
