@@ -121,3 +121,42 @@ def test_hot_key_on_semi_and_anti_joins_is_split(spark, skew_conf):
     pending = fx.pending_requests(requests, st.name_keys(files, "fashion"))
     assert "SortMergeJoin(skew=true)" in _final_plan(pending)
     assert pending.count() == requests.count()
+
+
+def test_name_only_scans_never_read_file_contents(spark, sf_small):
+    import re
+    plan = _plan(ds.detection_set_frame(spark, sf_small))
+    stored_scans = [line for line in plan.split("\n") if "stored_files" in line and "FileScan" in line]
+    assert stored_scans
+    for line in stored_scans:
+        schema = re.search(r"ReadSchema: struct<([^>]*)>", line).group(1)
+        assert "content" not in schema and "folder" in schema
+        assert "EqualTo(folder,fashion)" in line
+
+
+def test_fetch_bounds_requests_in_flight(spark):
+    from catalogprep.operators import fetch as fx
+
+    def slow_get(url):
+        # A made-up transport for the test: each request waits briefly and answers with the number of requests
+        # in flight in its worker when it started.
+        import sys
+        import threading
+        import time
+        import types
+        fresh = types.ModuleType("fetch_probe_state")
+        fresh.lock, fresh.now = threading.Lock(), 0
+        state = sys.modules.setdefault("fetch_probe_state", fresh)
+        with state.lock:
+            state.now += 1
+            seen = state.now
+        time.sleep(0.02)
+        with state.lock:
+            state.now -= 1
+        return 200, str(seen).encode()
+
+    requests = spark.createDataFrame([(f"http://h.test/{i}.jpg", f"{i}.jpg") for i in range(40)],
+                                     "image_url string, file_name string").coalesce(1)
+    report = fx.fetch_with(requests, slow_get, in_flight=3).collect()
+    assert len(report) == 40 and all(r.error is None for r in report)
+    assert 2 <= max(int(bytes(r.body)) for r in report) <= 3
