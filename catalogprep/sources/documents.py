@@ -29,13 +29,6 @@ def read_taxonomy(spark: SparkSession, path: str, layout: str = "lines") -> Data
     return nodes.select("node_id", "v.name", "v.path")
 
 
-def write_taxonomy_document(taxonomy: DataFrame, path: str) -> None:
-    """Write the nodes as one JSON document keyed by node id (a single small file)."""
-    doc = taxonomy.agg(F.to_json(F.map_from_entries(F.collect_list(
-        F.struct("node_id", F.struct("name", "path"))))).alias("value"))
-    doc.coalesce(1).write.mode("overwrite").text(path)
-
-
 def read_crawl_csv(spark: SparkSession, path: str) -> DataFrame:
     """A crawl export (CSV with header, a JSON ``images`` cell and a dotted ``data.url`` column) in the shape of
     the crawl table: ``url, category, images`` plus any other columns as text."""

@@ -14,9 +14,15 @@ from conftest import spark_rows
 
 
 def test_taxonomy_document_round_trip(spark, sf_small):
+    import json
+    import os
+    from catalogprep.session import local_path
     taxonomy = read_table(spark, sf_small, TAXONOMY)
     out = new_run_dir(spark, "taxonomy-doc")
-    documents.write_taxonomy_document(taxonomy, out)
+    os.makedirs(local_path(out))
+    document = {r.node_id: {"name": r.name, "path": r.path} for r in taxonomy.collect()}
+    with open(os.path.join(local_path(out), "taxonomy.json"), "w", encoding="utf-8") as handle:
+        json.dump(document, handle, indent=1)
     back = documents.read_taxonomy(spark, out, layout="document")
     assert spark_rows(back) == spark_rows(taxonomy.select("node_id", "name", "path"))
 
