@@ -5,7 +5,8 @@ Every query keeps its progress in a checkpoint folder, so a restart neither lose
 * stateless flattening and labelling write through the file sink (its commit log gives exactly-once output) or
   through ``foreachBatch`` into one folder per batch id, rewritten whole if that batch is replayed;
 * de-duplication keeps a digest of every row seen in the state store, so a repeat is dropped however late;
-* the conflict matrix keeps running per-(image, label) minima in streaming state and derives the matrix from them.
+* the conflict matrix keeps running per-(image, label) minima in streaming state, logs the changed minima of each
+  batch, compacts the log every few batches, and derives the matrix from the merged minima.
 
 ``run_available`` processes everything available and stops (``trigger(availableNow=True)``); scheduled runs
 keep the same checkpoint and pick up where the last one ended.
@@ -23,8 +24,8 @@ from catalogprep.operators import store as st
 from catalogprep.operators import taxonomy as tx
 from catalogprep.operators.joins import broadcast_if_small
 from catalogprep.session import new_run_dir
-from catalogprep.sources.tables import (CATALOG, CRAWL, FASHION, IMAGE_LINKS, STORED_FILES, TAXONOMY, is_directory,
-                                        read_table, table_path)
+from catalogprep.sources.tables import (CATALOG, CRAWL, FASHION, IMAGE_LINKS, STORED_FILES, TAXONOMY, child_names,
+                                        is_directory, read_table, table_path)
 
 MAX_FILES_PER_TRIGGER = 1
 
@@ -107,6 +108,26 @@ def stream_pending_downloads(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(f"{out}/rows")
 
 
+COMPACT_EVERY = 8
+
+
+def current_minima(spark: SparkSession, out: str) -> DataFrame:
+    """The merged first row per (image, label): the latest compacted version plus the batch logs after it.
+
+    Every ``COMPACT_EVERY`` batches the merge is written as a compacted version, so a read never scans more than
+    that many batch logs beyond it. A replayed batch rewrites its own log and compacted version.
+    """
+    versions = [int(n.split("=", 1)[1]) for n in child_names(spark, f"{out}/compacted") if n.startswith("upto=")]
+    logs = spark.read.parquet(f"{out}/minima")
+    if versions:
+        upto = max(versions)
+        logs = logs.where(F.col("batch") > upto).drop("batch").unionByName(
+            spark.read.parquet(f"{out}/compacted/upto={upto}"))
+    else:
+        logs = logs.drop("batch")
+    return logs.groupBy("image_hash", "category").agg(F.min("row_id").alias("row_id"))
+
+
 def stream_conflict_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The label conflict matrix maintained as catalog rows arrive.
 
@@ -124,9 +145,10 @@ def stream_conflict_counts(spark: SparkSession, data_dir: str, out_dir: str | No
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/minima/batch={batch_id}")
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            current_minima(spark, out).write.mode("overwrite").parquet(f"{out}/compacted/upto={batch_id}")
 
     per_batch(minima, write, f"{out}/_checkpoint", mode="update")
-    merged = spark.read.parquet(f"{out}/minima").groupBy("image_hash", "category").agg(F.min("row_id").alias("row_id"))
-    labels = cf.conflict_labels(merged)
+    labels = cf.conflict_labels(current_minima(spark, out))
     pairs = cf.conflict_pairs(labels)
     return cf.confusion_matrix(pairs, cf.label_vocabulary(labels))

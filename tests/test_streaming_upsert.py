@@ -84,3 +84,14 @@ def test_streams_over_many_batches_equal_batch_jobs(spark, request, folder):
     deduped = jobs.stream_crawl_dedup(spark, scattered)
     assert_same(deduped.select("product_url", "category", "images", "crawled_at"), duck(data_dir),
                 "SELECT DISTINCT url, category, images, crawled_at FROM crawl_products")
+
+
+def test_conflict_stream_compacts_its_log(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    scattered = _scattered_copy(spark, sf_small, files=5)
+    out = new_run_dir(spark, "stream-compaction")
+    got = jobs.stream_conflict_counts(spark, scattered, out)
+    from catalogprep.sources.tables import child_names
+    assert sorted(child_names(spark, f"{out}/compacted")) == ["upto=1", "upto=3"]
+    want = cr.label_conflict_matrix(spark, sf_small)
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
