@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catalogprep.functions.urls import is_fetchable_scheme, is_url, raw_name, target_name, unsafe_file_name
-from catalogprep.operators.joins import attach_key_stats
+from catalogprep.operators.joins import attach_key_stats, broadcast_if_small
 
 # Transport limits: one attempt per request with this timeout (seconds), at most this many requests in flight
 # per task, and bodies larger than the cap are cut off and reported as failed.
@@ -95,9 +95,19 @@ def fetch_from_table(requests: DataFrame, responses: DataFrame, url_col: str = "
     reported as 'unsupported_scheme' without a lookup. Bodies over ``max_bytes`` are dropped and reported as
     'body_too_large', as the live transport does."""
     fetchable = is_fetchable_scheme("image_url")
-    answered = (requests.where(fetchable)
-                .join(responses.select(F.col(url_col).alias("image_url"), F.col("status").alias("http_status"),
-                                       "body"), "image_url", "left"))
+    wanted = requests.where(fetchable)
+    recorded = responses.select(F.col(url_col).alias("image_url"), F.col("status").alias("http_status"), "body")
+    small = broadcast_if_small(wanted)
+    if small is not wanted:
+        # Few requests: filter the responses where they are read, so bodies of unrequested URLs never move;
+        # requests without a recorded response are added back from the small side.
+        hits = recorded.join(small, "image_url", "inner")
+        misses = wanted.join(hits.select("image_url", "file_name"), ["image_url", "file_name"], "left_anti")
+        answered = hits.unionByName(misses.select("image_url", "file_name",
+                                                  F.lit(None).cast("int").alias("http_status"),
+                                                  F.lit(None).cast("binary").alias("body")))
+    else:
+        answered = wanted.join(recorded, "image_url", "left")
     too_large = F.coalesce(F.length("body") > max_bytes, F.lit(False))
     fetched = answered.select("image_url", "file_name", F.col("http_status").cast("int").alias("http_status"),
                               F.when(~too_large, F.length("body")).cast("long").alias("n_bytes"),
