@@ -43,10 +43,12 @@ def flag_leaves_substring(taxonomy: DataFrame) -> DataFrame:
     Written as an equi-join rather than a theta join: every token is cut into its substrings of each id length
     present, and those are matched against the ids. Empty tokens contain nothing.
     """
-    lengths = taxonomy.select(F.length("node_id").alias("k")).where("k > 0").distinct()
+    # The distinct id lengths (a handful of values) as a scalar subquery, exploded per token: no join needed.
+    lengths = taxonomy.where(F.length("node_id") > 0).agg(F.collect_set(F.length("node_id"))).scalar()
     tokens = (path_token_pairs(taxonomy).where(F.col("token") != "").distinct()
               .withColumn("n", F.length("token")))
-    pieces = (tokens.join(F.broadcast(lengths), F.col("k") <= F.col("n"))
+    pieces = (tokens.select("owner", "token", "n", F.explode(lengths).alias("k"))
+              .where(F.col("k") <= F.col("n"))
               .select("owner", F.explode(F.sequence(F.lit(1), F.col("n") - F.col("k") + 1)).alias("start"),
                       "token", "k")
               .select("owner", F.substring(F.col("token"), F.col("start"), F.col("k")).alias("node_id")))
