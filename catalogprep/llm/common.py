@@ -33,3 +33,8 @@ def id_remainder(id_col: str, divisor: int) -> Column:
 def hash_fraction(column: Column, fraction: Column | float) -> Column:
     """Whether a row falls into a sample of about ``fraction`` of all rows, the same rows on every run."""
     return F.pmod(F.xxhash64(column), F.lit(1 << 30)) < fraction * F.lit(float(1 << 30))
+
+
+def row_key() -> Column:
+    """A number that tells documents apart even if ids are missing or repeat; exact repeats of a document share it."""
+    return F.xxhash64("doc_id", "text")

@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catalogprep.llm.common import documents, saved
+from catalogprep.llm.common import documents, row_key, saved
 from catalogprep.operators.joins import broadcast_if_small
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
 # Documents in one walk.
-BLOCK = 20_000
+BLOCK = 2_000
 SEED = 7
 # Settled documents that the landing may settle anew; it tries every choice of them.
 LANDING = 12
@@ -152,3 +152,12 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes of it."""
     return mix(documents(spark, data_dir)).select("doc_id", "size", "source_size", "target",
                                                   (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents that the mix takes, with all their columns and ``copies``, how often each is to be used. Exact repeats
+    of a document become one row."""
+    keyed = docs.withColumn("__row", row_key())
+    copies = mix(keyed, doc_id="__row").where("copies > 0").groupBy(F.col("doc_id").alias("__row")).agg(
+        F.sum("copies").alias("copies"))
+    return keyed.drop("copies").join(copies, "__row").dropDuplicates(["__row"]).drop("__row")
