@@ -34,6 +34,8 @@ MAX_WORD = 32
 _SMOOTHING = 0.01
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 _SLOT_BITS = 18
+# Distinct words that go through the forward algorithm together in training.
+_BLOCK = 50_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -163,9 +165,21 @@ def _word_counts(batches):
                                           pa.array(counts.values(), pa.int64())], ["language", "word", "n"])
 
 
+def _joined(batches, n_rows: int):
+    """Small batches joined to ones of about ``n_rows`` rows, since every block of words has a fixed cost."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= n_rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _expected_counts(model):
     def expected(batches):
-        for batch in batches:
+        for batch in _joined(batches, _BLOCK):
             words, language = batch.column(1).to_pylist(), batch.column(0).to_numpy()
             counts = model.value.piece_counts(words, language, batch.column(2).to_numpy())
             cells = np.flatnonzero(counts)
