@@ -8,6 +8,7 @@ once so retries and later actions read the report instead of fetching again.
 from __future__ import annotations
 
 import concurrent.futures
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable
@@ -128,7 +129,7 @@ def http_get(url: str, timeout: float = REQUEST_TIMEOUT, max_bytes: int = MAX_BO
             return response.status, response.read(max_bytes + 1)
     except urllib.error.HTTPError as err:
         return err.code, err.read(max_bytes + 1) if err.fp else b""
-    except (urllib.error.URLError, OSError, ValueError):
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError):
         return None, None
 
 

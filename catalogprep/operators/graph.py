@@ -49,7 +49,8 @@ def _differs(before: DataFrame, after: DataFrame) -> bool:
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", max_rounds: int = MAX_ROUNDS,
                          checkpoint: bool = True) -> DataFrame:
     """``node, component_id, component_size`` for every node; ``component_id`` is the smallest node id of its
-    component. ``edges`` has columns ``u, v`` (undirected); nodes without edges form components of size one."""
+    component. ``edges`` has columns ``u, v`` (undirected); nodes without edges form components of size one. Raises an
+    error if ``max_rounds`` rounds do not settle all components."""
     current = edges.where(F.col("u") != F.col("v")).select("u", "v").distinct()
     if checkpoint:
         work_root(edges.sparkSession)
@@ -63,6 +64,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         current = after_small
         if not changed:
             break
+    else:
+        raise RuntimeError(f"components are not settled after {max_rounds} rounds; allow more")
     labels = current.groupBy(F.col("u").alias(node)).agg(F.min("v").alias("component_id"))
     labelled = (nodes.select(node).distinct().join(labels, node, "left")
                 .withColumn("component_id", F.coalesce("component_id", node)))

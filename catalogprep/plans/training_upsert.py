@@ -19,7 +19,7 @@ from catalogprep.sources import bucketed
 
 BUCKETS = 16
 FILES_PER_BUCKET = 1
-CUTOFF = "2026-05-01 00:00:00"
+CUTOFF = "2026-05-01 00:00:00+00:00"
 SPLIT_COLUMNS = LABELLED_COLUMNS + ["n_rows", "side", "moved"]
 
 

@@ -27,7 +27,7 @@ from catalogprep.session import new_run_dir
 from catalogprep.sources.tables import (CATALOG, CRAWL, FASHION, IMAGE_LINKS, STORED_FILES, TAXONOMY, child_names,
                                         is_directory, read_table, table_path)
 
-MAX_FILES_PER_TRIGGER = 1
+MAX_FILES_PER_TRIGGER = 1000
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
@@ -83,7 +83,8 @@ def stream_labelled_catalog(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def row_digest(columns: list[str]):
     """SHA-256 of a row's values; JSON keeps nulls and field boundaries unambiguous."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}), 256)
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
 
 
 def stream_crawl_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

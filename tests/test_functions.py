@@ -88,3 +88,29 @@ def test_json_failure_reasons(spark):
     df = spark.createDataFrame(rows, "v string")
     got = [r.r for r in df.select(fn.json_failure("v").alias("r")).collect()]
     assert got == [None, None, "not_a_list", "bad_json", "null_images", None]
+
+
+def test_unsettled_components_raise(spark):
+    from catalogprep.operators.graph import connected_components
+    edges = spark.createDataFrame([(i, i + 1) for i in range(60)], "u long, v long")
+    nodes = spark.range(61).withColumnRenamed("id", "node")
+    with pytest.raises(RuntimeError):
+        connected_components(nodes, edges, max_rounds=1)
+    assert connected_components(nodes, edges).select("component_id").distinct().count() == 1
+
+
+def test_cut_response_is_no_answer(monkeypatch):
+    import http.client
+    from catalogprep.operators import fetch
+
+    def cut(*args, **kwargs):
+        raise http.client.IncompleteRead(b"")
+
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", cut)
+    assert fetch.http_get("http://example.test/a.png") == (None, None)
+
+
+def test_row_digest_tells_microseconds_apart(spark):
+    from catalogprep.streaming.jobs import row_digest
+    rows = spark.sql("SELECT timestamp_micros(id) AS at FROM range(2)")
+    assert rows.select(row_digest(["at"])).distinct().count() == 2
