@@ -67,8 +67,8 @@ def token_weight(toxic: int, clean: int, n_toxic: int, n_clean: int) -> float:
     """Log-odds of a token that ``toxic`` of ``n_toxic`` and ``clean`` of ``n_clean`` documents hold, less ``CAUTION``
     standard errors; 0 if nothing is left."""
     prior = FLAT + PRIOR * (toxic + clean) / (n_toxic + n_clean)
-    a, b = toxic + prior, clean + prior
-    odds = math.log(a / (n_toxic + PRIOR - a)) - math.log(b / (n_clean + PRIOR - b))
+    a, b, both = toxic + prior, clean + prior, PRIOR + 2 * FLAT
+    odds = math.log(a / (n_toxic + both - a)) - math.log(b / (n_clean + both - b))
     return max(0.0, odds - CAUTION * math.sqrt(1 / a + 1 / b))
 
 
