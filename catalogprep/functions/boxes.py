@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from catalogprep.functions.jsontext import is_json
+
 BOX_FIELDS = ("x", "y", "width", "height")
 
 
@@ -27,21 +29,19 @@ def _col(c) -> Column:
 
 
 def parse_images(text, schema: T.DataType = IMAGES_SCHEMA) -> Column:
-    """Parse a crawl ``images`` cell; null for null or invalid JSON and for JSON that is not a list."""
+    """Parse a crawl ``images`` cell; null exactly where ``json_failure`` gives a reason. List elements that are not
+    objects become null."""
     t = _col(text)
-    return F.when(F.ltrim(t).startswith("["), F.from_json(t, schema))
+    each = F.transform(F.from_json(t, T.ArrayType(T.StringType())), lambda e: F.from_json(e, schema.elementType))
+    return F.when(json_failure(t).isNull(), F.coalesce(F.from_json(t, schema), each))
 
 
 def json_failure(text) -> Column:
-    """Why a crawl ``images`` cell cannot be flattened, or null when it parses as a JSON list.
-
-    The cheap list parse runs first; the whole-document checks only run for the rare cells that fail it.
-    """
+    """Why a crawl ``images`` cell cannot be flattened, or null when it is a JSON list."""
     t = _col(text)
     return (F.when(t.isNull(), F.lit("null_images"))
-            .when(F.json_array_length(t).isNotNull(), F.lit(None).cast("string"))
-            .when(F.get_json_object(t, "$").isNull(), F.lit("bad_json"))
-            .otherwise(F.lit("not_a_list")))
+            .when(~is_json(t), F.lit("bad_json"))
+            .when(F.json_array_length(t).isNull(), F.lit("not_a_list")))
 
 
 def round_half_even(value) -> Column:

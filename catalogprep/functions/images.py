@@ -101,15 +101,15 @@ def _decode_png(data: bytes):
     width, height, depth, colour, compression, filtering, interlace = header
     if width == 0 or height == 0 or colour not in _PNG_SAMPLES or compression or filtering or interlace > 1:
         return None
-    inflater = zlib.decompressobj()
-    try:
-        pixels = inflater.decompress(b"".join(idat))
-    except zlib.error:
+    if not ended:
         return None
-    if not (inflater.eof or ended):
+    passes = _png_rows(width, height, depth * _PNG_SAMPLES[colour], bool(interlace))
+    try:  # one byte more than the header promises, so that a longer stream takes no more memory
+        pixels = zlib.decompressobj().decompress(b"".join(idat), sum(rows * size for rows, size in passes) + 1)
+    except zlib.error:
         return None
     offset = 0
-    for rows, row_bytes in _png_rows(width, height, depth * _PNG_SAMPLES[colour], bool(interlace)):
+    for rows, row_bytes in passes:
         need = rows * row_bytes
         if offset + need > len(pixels):
             return None
@@ -125,7 +125,7 @@ def _decode_png(data: bytes):
 
 
 def _decode_jpeg(data: bytes):
-    pos, size, dims = 2, len(data), None
+    pos, size, dims, scan = 2, len(data), None, None
     while pos + 4 <= size:
         if data[pos] != 0xFF:
             return None
@@ -140,18 +140,35 @@ def _decode_jpeg(data: bytes):
             h, w = struct.unpack(">HH", data[pos + 5:pos + 9])
             dims = (w, h, 1 if data[pos + 9] == 1 else 3)
         if marker == 0xDA:
+            scan = pos + 2 + length
             break
         pos += 2 + length
-    if dims is None or dims[0] == 0 or dims[1] == 0:
+    if scan is None or dims is None or dims[0] == 0 or dims[1] == 0:
         return None
-    return dims if data.rstrip(b"\x00").endswith(b"\xFF\xD9") else None
+    # Image data, then the end marker; what follows it doesn't matter.
+    return dims if data.find(b"\xFF\xD9", scan) > scan else None
+
+
+def _gif_colours(flags: int) -> int:
+    """Bytes of the colour table that a GIF header or image descriptor announces."""
+    return 3 << (flags & 7) + 1 if flags & 0x80 else 0
 
 
 def _decode_gif(data: bytes):
-    if len(data) < 14 or not data.rstrip(b"\x00").endswith(b";"):
-        return None
-    w, h = struct.unpack("<HH", data[6:10])
-    return (w, h, 3) if w and h else None
+    w, h, flags = struct.unpack("<HHB", data[6:11])
+    pos, has_image = 13 + _gif_colours(flags), False
+    while data[pos] != 0x3B:
+        if data[pos] == 0x2C:
+            pos += 11 + _gif_colours(data[pos + 9])
+            has_image = has_image or data[pos] > 0
+        elif data[pos] == 0x21:
+            pos += 2
+        else:
+            return None
+        while data[pos]:
+            pos += data[pos] + 1
+        pos += 1
+    return (w, h, 3) if w and h and has_image else None
 
 
 def _decode_bmp(data: bytes):

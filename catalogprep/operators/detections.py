@@ -138,14 +138,28 @@ def shuffled_ids(keys: DataFrame, key: str = "product_hash", seed: int = 42, id_
             .select(key, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__rank")).cast("long").alias(id_col)))
 
 
+def usable_boxes(boxes: DataFrame, stored_stems: DataFrame) -> DataFrame:
+    """Agreeing, complete boxes on stored images; ``stored_stems`` has one column ``image_hash``."""
+    return complete_boxes(boxes.join(stored_stems, "image_hash", "left_semi")).where(agrees())
+
+
+def multi_box_rows(kept: DataFrame, min_boxes: int = 2) -> DataFrame:
+    """The boxes of products with at least ``min_boxes`` of them; hot products are split off to a broadcast."""
+    return attach_key_stats(kept, product_box_counts(kept, min_boxes).select("product_hash", "n_boxes"), "product_hash",
+                            "n_boxes")
+
+
 def detection_set(boxes: DataFrame, stored_stems: DataFrame, seed: int = 42, min_boxes: int = 2) -> DataFrame:
-    """Agreeing, complete, rounded boxes on stored images of products with at least ``min_boxes`` such boxes.
+    """Agreeing, complete, rounded boxes on stored images of products with at least ``min_boxes`` such boxes."""
+    return numbered_boxes(usable_boxes(boxes, stored_stems), seed, min_boxes)
 
-    ``stored_stems`` has one column ``image_hash``. Product counts and shuffled ids are computed once per
-    product and joined back with hot products split off to a broadcast.
+
+def numbered_boxes(kept: DataFrame, seed: int = 42, min_boxes: int = 2) -> DataFrame:
+    """The detection set of ``usable_boxes``, which are read several times: save them first if they are costly.
+
+    Product counts and shuffled ids are computed once per product and joined back with hot products split off to a
+    broadcast.
     """
-    kept = (complete_boxes(boxes.join(stored_stems, "image_hash", "left_semi"))
-            .where(agrees()))
     products = product_box_counts(kept, min_boxes).select("product_hash", "n_boxes")
     stats = products.join(shuffled_ids(products, "product_hash", seed), "product_hash")
     rows = attach_key_stats(kept, stats, "product_hash", "n_boxes")
@@ -156,9 +170,7 @@ def detection_set(boxes: DataFrame, stored_stems: DataFrame, seed: int = 42, min
 
 def fetch_candidates(boxes: DataFrame, min_boxes: int = 2) -> DataFrame:
     """Distinct image URLs worth fetching: complete agreeing boxes of products with ``min_boxes`` such boxes."""
-    kept = complete_boxes(boxes).where(agrees())
-    products = product_box_counts(kept, min_boxes).select("product_hash", "n_boxes")
-    return attach_key_stats(kept, products, "product_hash", "n_boxes").select("image_url").distinct()
+    return multi_box_rows(complete_boxes(boxes).where(agrees()), min_boxes).select("image_url").distinct()
 
 
 def latest_products(crawl: DataFrame, url_col: str = "url") -> DataFrame:

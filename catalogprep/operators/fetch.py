@@ -10,6 +10,7 @@ from __future__ import annotations
 import concurrent.futures
 import http.client
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable
 
@@ -123,9 +124,10 @@ def fetch_from_table(requests: DataFrame, responses: DataFrame, url_col: str = "
 
 
 def http_get(url: str, timeout: float = REQUEST_TIMEOUT, max_bytes: int = MAX_BODY_BYTES):
-    """One GET with no retry: (status, body) or (None, None) when the server never answers."""
+    """One GET with no retry: (status, body) or (None, None) when the server never answers. Characters that a request
+    cannot hold, such as letters beyond ASCII, are percent-encoded."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as response:
+        with urllib.request.urlopen(urllib.parse.quote(url, safe="!#$%&'()*+,/:;=?@[]~"), timeout=timeout) as response:
             return response.status, response.read(max_bytes + 1)
     except urllib.error.HTTPError as err:
         return err.code, err.read(max_bytes + 1) if err.fp else b""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogprep.operators.joins import broadcast_if_small
@@ -63,21 +63,29 @@ def box_shape_model(boxes: DataFrame, group: str = "category") -> DataFrame:
     aggs = []
     for c in ("__lw", "__lh", "__la"):
         aggs += [F.avg(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_std")]
-    return logs.groupBy(group).agg(F.count(F.lit(1)).alias("n_boxes"), *aggs)
+    return logs.groupBy(group).agg(F.count("__lw").alias("n_boxes"), *aggs)
+
+
+def _has_size() -> Column:
+    return F.coalesce((F.col("width") > 0) & (F.col("height") > 0), F.lit(False))
 
 
 def _box_logs(boxes: DataFrame) -> DataFrame:
-    ok = (F.col("width") > 0) & (F.col("height") > 0)
-    return (boxes.where(ok)
-            .withColumn("__lw", F.log("width")).withColumn("__lh", F.log("height"))
-            .withColumn("__la", F.log(F.col("width") / F.col("height"))))
+    """Boxes with their logarithms, null for boxes without a size."""
+    width, height = F.when(_has_size(), F.log("width")), F.when(_has_size(), F.log("height"))
+    return boxes.withColumns({"__lw": width, "__lh": height, "__la": width - height})
 
 
 def score_boxes(boxes: DataFrame, model: DataFrame, group: str = "category", threshold: float = 3.0) -> DataFrame:
-    """Each positive-size box with ``score``: the largest absolute z-score of its log width, log height and log
-    aspect within its category (null when the category has fewer than two boxes), and ``is_anomaly``."""
-    logs = _box_logs(boxes).join(broadcast_if_small(model), group, "left")
-    z = [F.abs((F.col(c) - F.col(f"{c}_mean")) / F.col(f"{c}_std")) for c in ("__lw", "__lh", "__la")]
+    """Every box with ``score``: the largest absolute z-score of its log width, log height and log aspect within its
+    category, and ``is_anomaly``. A box whose width or height is missing or not positive has no score and is an anomaly.
+    The score is also null where the category is null or has fewer than two boxes with a size, and 0 where all have the
+    same shape."""
+    logs = _box_logs(boxes).join(broadcast_if_small(model.drop("n_boxes")), group, "left")
+    z = []
+    for c in ("__lw", "__lh", "__la"):
+        off, spread = F.abs(F.col(c) - F.col(f"{c}_mean")), F.col(f"{c}_std")
+        z.append(F.when(spread == 0, off * 0).otherwise(F.try_divide(off, spread)))
     scored = logs.withColumn("score", F.greatest(*z))
-    return (scored.withColumn("is_anomaly", F.coalesce(F.col("score") > threshold, F.lit(False)))
+    return (scored.withColumn("is_anomaly", ~_has_size() | F.coalesce(F.col("score") > threshold, F.lit(False)))
             .drop(*[c for c in scored.columns if c.startswith("__")]))

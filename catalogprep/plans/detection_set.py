@@ -29,6 +29,14 @@ def load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, CRAWL), read_table(spark, data_dir, STORED_FILES)
 
 
+def saved_boxes(crawl: DataFrame, files: DataFrame, path: str, folder: str = FASHION) -> DataFrame:
+    """The boxes the detection set draws on, written once to ``path``: the crawl is parsed once, however often they are
+    counted, numbered and joined."""
+    boxes = det.usable_boxes(det.explode_detections(crawl), st.stem_keys(files, folder))
+    sinks.write_table(boxes.drop("crawled_at"), path)
+    return crawl.sparkSession.read.parquet(path)
+
+
 def build_detection_set(crawl: DataFrame, files: DataFrame, out_dir: str, seed: int = SEED,
                         folder: str = FASHION) -> dict:
     """Run the detection-set job and write its outputs under ``out_dir``.
@@ -44,9 +52,8 @@ def build_detection_set(crawl: DataFrame, files: DataFrame, out_dir: str, seed:
     sinks.write_table(quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows")).coalesce(1),
                       paths["quarantine_counts"])
 
-    boxes = det.explode_detections(crawl)
-    dataset = det.detection_set(boxes, st.stem_keys(files, folder), seed)
-    sinks.write_table(dataset, paths["detection_set"])
+    kept = saved_boxes(crawl, files, f"{out_dir}/usable_boxes", folder)
+    sinks.write_table(det.numbered_boxes(kept, seed), paths["detection_set"])
     written = crawl.sparkSession.read.parquet(paths["detection_set"])
     sinks.write_csv(written, paths["detection_set_csv"])
 
@@ -67,10 +74,9 @@ def detection_set_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["detection_set"])
 
 
-def detection_set_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detection set as a lazy DataFrame, without writing anything."""
-    crawl, files = load(spark, data_dir)
-    return det.detection_set(det.explode_detections(crawl), st.stem_keys(files, FASHION), SEED)
+def usable_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete, agreeing boxes on stored images, saved to a fresh folder."""
+    return saved_boxes(*load(spark, data_dir), new_run_dir(spark, "usable-boxes"))
 
 
 def detection_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +115,7 @@ def box_agreement_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_box_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with at least two complete, agreeing boxes on stored images: the products the detection set keeps."""
     crawl, files = load(spark, data_dir)
-    kept = det.complete_boxes(det.explode_detections(crawl).join(st.stem_keys(files, FASHION), "image_hash",
-                                                                 "left_semi")).where(det.agrees())
-    return det.product_box_counts(kept)
+    return det.product_box_counts(det.usable_boxes(det.explode_detections(crawl), st.stem_keys(files, FASHION)))
 
 
 def rounded_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,20 +126,21 @@ def rounded_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense product ids of the detection set in a seeded, repeatable random order."""
-    return detection_set_frame(spark, data_dir).select("product_hash", "product_idx").distinct()
+    return det.shuffled_ids(det.product_box_counts(usable_boxes(spark, data_dir)), "product_hash", SEED)
 
 
 def detection_product_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the detection set: products, boxes and images."""
-    return detection_set_frame(spark, data_dir).agg(
+    return det.multi_box_rows(usable_boxes(spark, data_dir)).agg(
         F.count_distinct("product_hash").alias("n_products"), F.count(F.lit(1)).alias("n_boxes"),
-        F.count_distinct("orig_name").alias("n_images"))
+        F.count_distinct("image_hash").alias("n_images"))
 
 
 def orphan_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored fashion image ids the detection set does not use, earlier runs' files included."""
     crawl, files = load(spark, data_dir)
-    return st.orphan_stems(files, FASHION, detection_set_frame(spark, data_dir))
+    used = det.multi_box_rows(saved_boxes(crawl, files, new_run_dir(spark, "usable-boxes")))
+    return st.orphan_stems(files, FASHION, used.select(F.col("image_hash").alias("orig_name")))
 
 
 def prune_plan(spark: SparkSession, data_dir: str) -> DataFrame:

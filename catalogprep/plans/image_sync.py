@@ -4,7 +4,7 @@ Steps, each a Spark stage:
 
 1. validate links (URL syntax) and decide every link's target file name;
 2. plan: drop requests whose file is already stored and settle name races, before anything is fetched;
-3. fetch each accepted request once and write the fetch report (reused on restart, so nothing is fetched twice);
+3. fetch each accepted request once and write the fetch report in slices (finished ones are reused on restart);
 4. decode the fetched bodies and keep readable images of at least 100 x 100 pixels;
 5. write accepted bodies into the folder atomically, and record one outcome per request.
 
@@ -31,6 +31,8 @@ from catalogprep.sources.tables import (FASHION, IMAGE_LINKS, REMOTE_IMAGES, STO
 
 STAGES = ("plan", "report", "files")
 RETRY_OUTCOMES = ("no_response", "unreadable", "bad_shape")
+# Requests, about, whose answers a live fetch saves at a time: what a stop can lose.
+SLICE_REQUESTS = 100_000
 
 
 def load(spark: SparkSession, data_dir: str):
@@ -39,10 +41,10 @@ def load(spark: SparkSession, data_dir: str):
             read_table(spark, data_dir, REMOTE_IMAGES))
 
 
-def plan_requests(links: DataFrame, stored: DataFrame, folder: str = FASHION) -> DataFrame:
+def plan_requests(links: DataFrame, stored: DataFrame, folder: str = FASHION, keep_raw_name: bool = False) -> DataFrame:
     """Every distinct request of the level-1-valid links with its planning status: 'stored_before' (file
     already in the folder), 'bad_name', 'lost_name' or 'ok' (to fetch)."""
-    requests = fx.requests_for(links)
+    requests = fx.requests_for(links, keep_raw_name=keep_raw_name)
     names = st.name_keys(stored, folder)
     before = requests.join(names, "file_name", "left_semi").withColumn("status", F.lit("stored_before"))
     return before.unionByName(fx.settle_requests(fx.pending_requests(requests, names)))
@@ -54,18 +56,29 @@ def _complete(spark: SparkSession, path: str) -> bool:
 
 
 def fetch_once(spark: SparkSession, accepted: DataFrame, responses: DataFrame | None, report_path: str,
-               transport=None) -> DataFrame:
+               transport=None, in_flight: int = fx.MAX_IN_FLIGHT, slice_requests: int = SLICE_REQUESTS) -> DataFrame:
     """The fetch report of ``accepted`` requests, written once to ``report_path`` and read back.
 
-    When a complete report already exists (an earlier attempt wrote it) nothing is fetched again.
+    A live fetch writes the report in slices of about ``slice_requests`` requests. Slices that an earlier attempt
+    completed are not fetched again. Recorded responses are joined in one go.
     """
-    if not _complete(spark, report_path):
-        if transport is not None:
-            report = fx.fetch_with(accepted, transport)
-        else:
-            report = fx.fetch_from_table(accepted, responses)
-        sinks.write_table(report, report_path)
-    return spark.read.parquet(report_path)
+    plan_path = f"{report_path}_slices"
+    if not _complete(spark, plan_path):
+        n = 1 if transport is None else max(1, -(-accepted.count() // slice_requests))
+        sinks.write_table(spark.range(n).coalesce(1), plan_path)
+    slices = spark.read.parquet(plan_path).count()
+    for i in range(slices):
+        path = f"{report_path}/slice={i}"
+        if not _complete(spark, path):
+            part = accepted.where(F.pmod(F.xxhash64("image_url"), F.lit(slices)) == i)
+            sinks.write_table(fx.fetch_from_table(part, responses) if transport is None
+                              else fx.fetch_with(part, transport, in_flight), path)
+    return read_report(spark, report_path)
+
+
+def read_report(spark: SparkSession, report_path: str) -> DataFrame:
+    """All slices of a complete fetch report."""
+    return spark.read.parquet(report_path).drop("slice")
 
 
 def outcomes(planned: DataFrame, report: DataFrame, min_side: int = im.MIN_SIDE) -> DataFrame:
@@ -88,27 +101,31 @@ def outcomes(planned: DataFrame, report: DataFrame, min_side: int = im.MIN_SIDE)
 
 def sync_image_store(links: DataFrame, stored: DataFrame, store_dir: str, work_dir: str,
                      responses: DataFrame | None = None, transport=None, folder: str = FASHION,
-                     stop_after: str | None = None) -> dict:
+                     stop_after: str | None = None, keep_raw_name: bool = False, min_side: int = im.MIN_SIDE,
+                     in_flight: int = fx.MAX_IN_FLIGHT, slice_requests: int = SLICE_REQUESTS) -> dict:
     """Run (or resume) one sync of ``folder``; accepted files are written into ``store_dir``.
 
     ``stored`` is the folder listing at the start of the run; ``work_dir`` holds the plan, the fetch report and
     the outcomes, so running again with the same ``work_dir`` resumes. ``stop_after`` ends the attempt after
     'plan', 'report' or 'files', as an interrupted run would.
+
+    ``keep_raw_name`` saves files under the last part of their URL, ``min_side`` is the shortest side that an image may
+    have (0 keeps all readable ones), and ``in_flight`` bounds the requests each task has open.
     """
     spark = links.sparkSession
     paths = {n: f"{work_dir}/{n}" for n in ("plan", "fetch_report", "outcomes", "new_images", "counts")}
     if not _complete(spark, paths["plan"]):
-        sinks.write_table(plan_requests(links, stored, folder), paths["plan"])
+        sinks.write_table(plan_requests(links, stored, folder, keep_raw_name), paths["plan"])
     planned = spark.read.parquet(paths["plan"])
     if stop_after == "plan":
         return paths
 
     report = fetch_once(spark, planned.where(F.col("status") == "ok").select("image_url", "file_name"),
-                        responses, paths["fetch_report"], transport)
+                        responses, paths["fetch_report"], transport, in_flight, slice_requests)
     if stop_after == "report":
         return paths
 
-    result = outcomes(planned, report)
+    result = outcomes(planned, report, min_side)
     sinks.write_table(result, paths["outcomes"])
     done = spark.read.parquet(paths["outcomes"])
     already = store_io.list_store(spark, store_dir, folder).select("file_name")
@@ -189,7 +206,7 @@ def fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     links, stored, responses = load(spark, data_dir)
     work = new_run_dir(spark, "fetch-report")
     paths = sync_image_store(links, stored, f"{work}/store", work, responses, stop_after="report")
-    return spark.read.parquet(paths["fetch_report"])
+    return read_report(spark, paths["fetch_report"])
 
 
 def sync_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def title_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every positive-size box with its shape score within its detection category, and an anomaly flag."""
+    """Every box with its shape score within its detection category, and an anomaly flag; boxes without a size are flagged."""
     boxes = det.explode_detections(read_table(spark, data_dir, CRAWL))
     model = md.box_shape_model(boxes)
     return md.score_boxes(boxes, model).select("product_hash", "image_url", "image_hash", "category", "x", "y",

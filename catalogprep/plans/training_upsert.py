@@ -3,8 +3,7 @@
 The split table is partitioned by a hash bucket of ``image_hash`` (``sources.bucketed``). Every copy of an image
 lands in the same bucket, so whether an image is repeated can be decided bucket by bucket: a batch only rewrites
 the buckets it touches instead of rebuilding the whole table. Rows of the base whose image gains a copy move from
-'train' to 'duplicate' and are flagged ``moved``. Large tables raise both ``buckets`` (smaller rewrites per batch)
-and ``files_per_bucket`` (smaller write tasks).
+'train' to 'duplicate' and are flagged ``moved``. Large tables raise ``buckets`` for smaller rewrites per batch.
 """
 
 from __future__ import annotations
@@ -18,17 +17,15 @@ from catalogprep.session import new_run_dir
 from catalogprep.sources import bucketed
 
 BUCKETS = 16
-FILES_PER_BUCKET = 1
 CUTOFF = "2026-05-01 00:00:00+00:00"
 SPLIT_COLUMNS = LABELLED_COLUMNS + ["n_rows", "side", "moved"]
 
 
-def write_split(labelled: DataFrame, table_dir: str, buckets: int = BUCKETS,
-                files_per_bucket: int = FILES_PER_BUCKET) -> None:
+def write_split(labelled: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
     """Write the initial split of ``labelled`` rows, partitioned by image bucket."""
     split = duplicates.split_by_repetition(labelled.select(*LABELLED_COLUMNS))
     bucketed.write_bucketed(split.withColumn("moved", F.lit(False)).select(*SPLIT_COLUMNS), table_dir,
-                            "image_hash", buckets, files_per_bucket, spread_key="row_id")
+                            "image_hash", buckets)
 
 
 def _recount(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -42,11 +39,10 @@ def _recount(old: DataFrame, new: DataFrame) -> DataFrame:
     return recounted.withColumn("moved", moved).select(*SPLIT_COLUMNS, bucketed.BUCKET)
 
 
-def merge_batch(labelled_batch: DataFrame, table_dir: str, staging_dir: str, buckets: int = BUCKETS,
-                files_per_bucket: int = FILES_PER_BUCKET) -> list[int]:
+def merge_batch(labelled_batch: DataFrame, table_dir: str, staging_dir: str, buckets: int = BUCKETS) -> list[int]:
     """Merge a batch of labelled rows into the split at ``table_dir``; returns the buckets rewritten."""
     return bucketed.merge_into(labelled_batch.select(*LABELLED_COLUMNS), table_dir, staging_dir, "image_hash",
-                               buckets, _recount, files_per_bucket, spread_key="row_id")
+                               buckets, _recount)
 
 
 def training_set_upsert(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:

@@ -23,23 +23,20 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _clustered(df: DataFrame, files_per_bucket: int, spread_key: str | None) -> DataFrame:
-    if files_per_bucket > 1 and spread_key:
-        return df.repartition(BUCKET, F.pmod(F.xxhash64(spread_key), F.lit(files_per_bucket)))
-    return df.repartition(BUCKET)
+def _clustered(df: DataFrame) -> DataFrame:
+    """Rows gathered by bucket for writing. Adaptive execution deals a large bucket, such as that of a hot key, out to
+    several tasks."""
+    return df.hint("rebalance", BUCKET)
 
 
-def write_bucketed(df: DataFrame, path: str, key: str, buckets: int, files_per_bucket: int = 1,
-                   spread_key: str | None = None) -> None:
-    """Write ``df`` partitioned by the bucket of ``key``; each bucket becomes ``files_per_bucket`` files
-    (rows spread by ``spread_key``)."""
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write ``df`` partitioned by the bucket of ``key``; large buckets become several files."""
     rows = df.withColumn(BUCKET, bucket_of(key, buckets))
-    _clustered(rows, files_per_bucket, spread_key).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    _clustered(rows).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def merge_into(batch: DataFrame, path: str, staging: str, key: str, buckets: int,
-               merge: Callable[[DataFrame, DataFrame], DataFrame], files_per_bucket: int = 1,
-               spread_key: str | None = None) -> list[int]:
+               merge: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
     """Merge ``batch`` into the bucketed table at ``path``: ``merge(old_rows, batch_rows)`` gets the table's rows
     of the touched buckets and the batch rows (both with the bucket column) and returns the new rows of those
     buckets. Returns the buckets rewritten."""
@@ -50,7 +47,7 @@ def merge_into(batch: DataFrame, path: str, staging: str, key: str, buckets: int
         return touched
     old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
     merged = merge(old, rows)
-    _clustered(merged, files_per_bucket, spread_key).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    _clustered(merged).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
     return touched

@@ -3,15 +3,15 @@
 Listing and decoding use Spark's ``binaryFile`` and ``image`` sources, so a folder of millions of files is read
 in parallel. Writing files is a ``foreachPartition`` over rows of ``(file_name, content)``: each body is written
 under a temporary name in the target folder and renamed into place, so a lost task or a stopped run never leaves a
-partial file under a final name, and a retried task simply rewrites the same files. These steps need the folder
-mounted at the same path on every executor.
+partial file under a final name, and a retried task simply rewrites the same files. The folder may be on HDFS, S3 or
+Google Cloud Storage, as far as Arrow's file systems can open it on the executors; a plain path must be mounted on all.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,14 +53,23 @@ def read_store_images(spark: SparkSession, folder_dir: str) -> DataFrame:
                          F.when(ok, F.col("image.nChannels")).alias("channels"))
 
 
-def _write_partition(target: str, rows) -> None:
-    os.makedirs(target, exist_ok=True)
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system that a folder's path names, and the folder's path there. Storage that cannot be reached is an
+    error, never a local folder."""
+    path = local_path(uri)
+    if "://" not in path:
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
+def _write_partition(folder_dir: str, rows) -> None:
+    store, target = open_folder(folder_dir)
+    store.create_dir(target)
     for row in rows:
-        name, content = row["file_name"], row["content"]
-        temp = os.path.join(target, f"{STAGING_PREFIX}{uuid.uuid4().hex}")
-        with open(temp, "wb") as handle:
-            handle.write(bytes(content))
-        os.replace(temp, os.path.join(target, name))
+        temp = f"{target}/{STAGING_PREFIX}{uuid.uuid4().hex}"
+        with store.open_output_stream(temp) as handle:
+            handle.write(bytes(row["content"]))
+        store.move(temp, f"{target}/{row['file_name']}")
 
 
 class WrittenFiles:
@@ -78,9 +87,9 @@ def write_files(files: DataFrame, folder_dir: str) -> WrittenFiles:
     Unsafe names (empty, with a separator, or starting with '.' or '_') are never written. Returns the record
     of what was written.
     """
-    target = local_path(folder_dir)
+    open_folder(folder_dir)
     safe = files.where(~unsafe_file_name("file_name")).select("file_name", "content")
-    safe.foreachPartition(lambda rows: _write_partition(target, rows))
+    safe.foreachPartition(lambda rows: _write_partition(folder_dir, rows))
     return WrittenFiles(folder_dir, safe.select("file_name"))
 
 
@@ -91,14 +100,15 @@ def prune_store(plan: DataFrame, written: WrittenFiles | None = None, apply: boo
     Files the run did not write stay in place and stay in the returned plan, for the store's owner to act on.
     """
     if apply and written is not None:
-        target = local_path(written.folder_dir)
+        folder_dir = written.folder_dir
         own = plan.join(written.names, "file_name", "left_semi").where(~unsafe_file_name("file_name"))
 
         def remove(rows):
+            store, target = open_folder(folder_dir)
             for row in rows:
-                path = os.path.join(target, row["file_name"])
-                if os.path.isfile(path):
-                    os.remove(path)
+                path = f"{target}/{row['file_name']}"
+                if store.get_file_info(path).type == fs.FileType.File:
+                    store.delete_file(path)
 
         own.select("file_name").foreachPartition(remove)
     return plan

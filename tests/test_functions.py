@@ -114,3 +114,32 @@ def test_row_digest_tells_microseconds_apart(spark):
     from catalogprep.streaming.jobs import row_digest
     rows = spark.sql("SELECT timestamp_micros(id) AS at FROM range(2)")
     assert rows.select(row_digest(["at"])).distinct().count() == 2
+
+
+def test_only_whole_json_lists_are_parsed(spark):
+    from catalogprep.functions.boxes import json_failure, parse_images
+    # Deliberately damaged cells, made up for the test, with the images that each should give.
+    cells = {'\n\t[{"uri": "a"}]': ["a"], '[{"uri": "a"}] junk': None, '[{"uri": "a"}]]': None, '[1],[2]': None,
+             '[1, {"uri": "b"}]': [None, "b"], "[]": [], "3": None, "": None, "null": None, '{"uri": "a"}': None}
+    rows = spark.createDataFrame([(c,) for c in cells], "cell string")
+    got = rows.select("cell", parse_images("cell")["uri"].alias("uris"), json_failure("cell").alias("reason")).collect()
+    assert {r.cell: r.uris for r in got} == cells
+    assert all((r.uris is None) == (r.reason is not None) for r in got)
+
+
+def test_keyed_entries_hold_exactly_one_object(spark):
+    from catalogprep.operators.keyed import keyed_products, keyed_quarantine
+    # Made-up lines; the later ones of key "aa" are damaged and must not replace the first.
+    lines = ['"aa": {"name": "good"},', '"aa": "{text",', '"aa": {"name": "brace"}},', '"aa": null', '"aa": [1]',
+             '"bb": {}', '"cc": {"name": "c"} junk']
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
+    assert {r.product_hash: r.name for r in keyed_products(rows).collect()} == {"aa": "good", "bb": None}
+    assert {r.line_no for r in keyed_quarantine(rows).collect()} == {1, 2, 3, 4, 6}
+
+
+def test_letters_beyond_ascii_are_requested_encoded(monkeypatch):
+    from catalogprep.operators import fetch
+    asked = []
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", lambda url, timeout: asked.append(url) or (_ for _ in ()).throw(OSError))
+    fetch.http_get("http://example.test/caf\u00e9%20a.png?x=1&y=2")
+    assert asked == ["http://example.test/caf%C3%A9%20a.png?x=1&y=2"]

@@ -192,3 +192,39 @@ def test_other_containers():
     assert decode_image_bytes(jpeg(150, 160, 1)) == (True, 150, 160, 1)
     for damaged in (gif(120, 110)[:-1], bmp(101, 102)[:-50], tiff(130, 140)[:-100], jpeg(150, 160)[:-2]):
         assert decode_image_bytes(damaged)[0] is False
+
+
+def test_images_without_data_or_end_are_unreadable():
+    from imagegen import gif, jpeg
+    assert decode_image_bytes(png(10, 10)[:-12])[0] is False
+    whole = jpeg(150, 160)
+    assert decode_image_bytes(whole + b"made-up trailer") == (True, 150, 160, 3)
+    assert decode_image_bytes(whole[:-4] + whole[-2:])[0] is False
+    assert decode_image_bytes(gif(10, 10)[:13] + b";")[0] is False
+
+
+def test_stopped_fetch_keeps_finished_slices(spark, tmp_path):
+    # A made-up transport that notes every request in a file and, while the marker exists, fails on one URL.
+    urls = [f"http://img.test/{i}.jpg" for i in range(40)]
+    accepted = spark.createDataFrame([(u, u[-6:].strip("/")) for u in urls], "image_url string, file_name string")
+    notes, marker = str(tmp_path), str(tmp_path / "stop")
+    open(marker, "w").close()
+    last = accepted.select("image_url", F.pmod(F.xxhash64("image_url"), F.lit(4)).alias("i")).where("i = 3").first()[0]
+
+    def get(url):
+        if url == last and os.path.exists(marker):
+            raise RuntimeError("stopped")
+        with open(os.path.join(notes, url.rsplit("/", 1)[1]), "a") as handle:
+            handle.write("x")
+        return 200, b"made up"
+
+    report = new_run_dir(spark, "sliced-report")
+    with pytest.raises(Exception, match="stopped"):
+        sy.fetch_once(spark, accepted, None, report, get, slice_requests=10)
+    done = {n: os.path.getsize(tmp_path / n) for n in os.listdir(notes) if n != "stop"}
+    assert len(done) >= 20
+    os.remove(marker)
+    rows = sy.fetch_once(spark, accepted, None, report, get, slice_requests=10)
+    assert sorted(r.image_url for r in rows.select("image_url").collect()) == sorted(urls)
+    part = {r.image_url.rsplit("/", 1)[1] for r in accepted.where(F.pmod(F.xxhash64("image_url"), F.lit(4)) < 3).collect()}
+    assert all(os.path.getsize(tmp_path / n) == 1 for n in part)

@@ -43,9 +43,19 @@ def test_box_score_flags_an_outlier(spark):
     assert all(r.score is None for r in scored if r.category == "hat")
 
 
-def test_box_anomaly_job_scores_every_positive_box(spark, sf_small):
+def test_boxes_of_one_shape_and_without_size(spark):
+    # Made-up boxes: two equal hats, and coats that lack a side.
+    rows = [("hat", 10.0, 20.0), ("hat", 10.0, 20.0), ("coat", 0.0, 5.0), ("coat", None, 5.0), ("coat", 5.0, -1.0)]
+    boxes = spark.createDataFrame(rows, "category string, width double, height double")
+    scored = md.score_boxes(boxes, md.box_shape_model(boxes)).collect()
+    assert sorted((r.category, r.score, r.is_anomaly) for r in scored if r.category == "hat") == [("hat", 0.0, False)] * 2
+    assert [(r.score, r.is_anomaly) for r in scored if r.category == "coat"] == [(None, True)] * 3
+
+
+def test_box_anomaly_job_keeps_every_box(spark, sf_small):
+    from catalogprep.plans.detection_set import detection_boxes
     scored = mp.box_anomaly_scores(spark, sf_small)
-    assert scored.where((F.col("width") <= 0) | (F.col("height") <= 0)).count() == 0
+    assert scored.count() == detection_boxes(spark, sf_small).count()
     assert scored.where(F.col("score").isNotNull()).count() > 0
 
 

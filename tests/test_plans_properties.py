@@ -125,7 +125,9 @@ def test_hot_key_on_semi_and_anti_joins_is_split(spark, skew_conf):
 
 def test_name_only_scans_never_read_file_contents(spark, sf_small):
     import re
-    plan = _plan(ds.detection_set_frame(spark, sf_small))
+    from catalogprep.operators import store as st
+    crawl, files = ds.load(spark, sf_small)
+    plan = _plan(det.detection_set(det.explode_detections(crawl), st.stem_keys(files, "fashion")))
     stored_scans = [line for line in plan.split("\n") if "stored_files" in line and "FileScan" in line]
     assert stored_scans
     for line in stored_scans:

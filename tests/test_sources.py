@@ -103,3 +103,34 @@ def test_prune_removes_only_files_this_run_wrote(spark):
     returned = store.prune_store(plan, written, apply=True)
     assert sorted(os.listdir(local_path(folder))) == ["b.jpg", "old.jpg"]
     assert sorted(r.file_name for r in returned.collect()) == ["a.jpg", "old.jpg"]
+
+
+def test_files_for_unreachable_storage_never_land_on_local_disk(spark, tmp_path, monkeypatch):
+    import os
+    import pytest
+    from catalogprep.sources import store
+    monkeypatch.chdir(tmp_path)
+    files = spark.createDataFrame([("a.jpg", b"made up")], "file_name string, content binary")
+    for folder in ("hdfs://unreachable.test/images", "unknown://images"):
+        with pytest.raises((OSError, ValueError)):
+            store.write_files(files, folder)
+    assert os.listdir(tmp_path) == []
+
+
+def test_bucket_of_a_hot_key_is_written_by_several_tasks(spark):
+    from catalogprep.sources import bucketed
+    from catalogprep.sources.tables import child_names
+    # Made-up rows: one key holds a third of them.
+    rows = spark.range(0, 120_000, 1, 8).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("key"),
+        F.sha2(F.col("id").cast("string"), 256).alias("value"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before, out = spark.conf.get(size), new_run_dir(spark, "hot-bucket")
+    try:
+        spark.conf.set(size, "256k")
+        bucketed.write_bucketed(rows, out, "key", 4)
+    finally:
+        spark.conf.set(size, before)
+    hot = spark.read.parquet(out).where("key = 'hot'").select(bucketed.BUCKET).first()[0]
+    assert len([n for n in child_names(spark, f"{out}/bucket={hot}") if n.endswith(".parquet")]) > 1
+    assert spark.read.parquet(out).count() == 120_000
