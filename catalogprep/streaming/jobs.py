@@ -27,6 +27,7 @@ from catalogprep.session import new_run_dir
 from catalogprep.sources.tables import (CATALOG, CRAWL, FASHION, IMAGE_LINKS, STORED_FILES, TAXONOMY, child_names,
                                         is_directory, read_table, table_path)
 
+# Files of one micro-batch unless the caller says otherwise.
 MAX_FILES_PER_TRIGGER = 1000
 
 
@@ -60,10 +61,11 @@ def per_batch(stream: DataFrame, writer, checkpoint: str, mode: str = "append")
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def stream_detection_boxes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_detection_boxes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Boxes of every parseable crawl row as rows arrive; unparseable rows go to a quarantine side output."""
     out = out_dir or new_run_dir(spark, "stream-detection-boxes")
-    crawl = read_stream(spark, data_dir, CRAWL)
+    crawl = read_stream(spark, data_dir, CRAWL, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         det.explode_detections(batch).write.mode("overwrite").parquet(f"{out}/boxes/batch={batch_id}")
@@ -73,10 +75,11 @@ def stream_detection_boxes(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.parquet(f"{out}/boxes").drop("batch")
 
 
-def stream_labelled_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_labelled_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Catalog rows labelled against the fixed taxonomy as they arrive (a stream-static broadcast join)."""
     out = out_dir or new_run_dir(spark, "stream-labelled-catalog")
-    labelled = tx.label_rows(read_stream(spark, data_dir, CATALOG), read_table(spark, data_dir, TAXONOMY))
+    labelled = tx.label_rows(read_stream(spark, data_dir, CATALOG, max_files), read_table(spark, data_dir, TAXONOMY))
     to_files(labelled, f"{out}/rows", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/rows")
 
@@ -87,11 +90,12 @@ def row_digest(columns: list[str]):
         "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
 
 
-def stream_crawl_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_crawl_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Crawl rows with exact repeats dropped, however late they arrive. The state holds one digest per distinct
     row rather than the row itself."""
     out = out_dir or new_run_dir(spark, "stream-crawl-dedup")
-    crawl = read_stream(spark, data_dir, CRAWL)
+    crawl = read_stream(spark, data_dir, CRAWL, max_files)
     columns = ["url", "category", "images", "crawled_at"]
     unique = (crawl.select(*columns).withColumn("__digest", row_digest(columns))
               .dropDuplicates(["__digest"]).drop("__digest"))
@@ -99,12 +103,13 @@ def stream_crawl_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/rows")
 
 
-def stream_pending_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_pending_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """A de-duplicated queue of fetch requests from arriving links, skipping files already in the folder."""
     out = out_dir or new_run_dir(spark, "stream-pending-downloads")
-    links = read_stream(spark, data_dir, IMAGE_LINKS)
+    links = read_stream(spark, data_dir, IMAGE_LINKS, max_files)
     names = st.name_keys(read_table(spark, data_dir, STORED_FILES), FASHION)
-    queue = fx.pending_requests(fx.requests_for(links), names).dropDuplicates(["image_url", "file_name"])
+    queue = fx.pending_requests(fx.requests_for(links), names)
     to_files(queue, f"{out}/rows", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/rows")
 
@@ -129,7 +134,8 @@ def current_minima(spark: SparkSession, out: str) -> DataFrame:
     return logs.groupBy("image_hash", "category").agg(F.min("row_id").alias("row_id"))
 
 
-def stream_conflict_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_conflict_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The label conflict matrix maintained as catalog rows arrive.
 
     Streaming state keeps, per (image, label), the first row carrying it; each micro-batch writes the changed
@@ -140,7 +146,7 @@ def stream_conflict_counts(spark: SparkSession, data_dir: str, out_dir: str | No
     lookup = broadcast_if_small(tx.leaf_categories(read_table(spark, data_dir, TAXONOMY))
                                 .where(F.col("category").isNotNull())
                                 .select(F.col("node_id").alias("__node"), "category"))
-    rows = tx.catalog_node(read_stream(spark, data_dir, CATALOG)).join(lookup, "__node").drop("__node")
+    rows = tx.catalog_node(read_stream(spark, data_dir, CATALOG, max_files)).join(lookup, "__node").drop("__node")
     minima = (rows.where(F.col("image_hash").isNotNull())
               .groupBy("image_hash", "category").agg(F.min("row_id").alias("row_id")))
 

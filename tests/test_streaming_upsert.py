@@ -79,9 +79,9 @@ def test_streams_over_many_batches_equal_batch_jobs(spark, request, folder):
     ]
     for streamed, batch in pairs:
         want = batch(spark, data_dir)
-        got = streamed(spark, scattered)
+        got = streamed(spark, scattered, max_files=1)
         assert spark_rows(got.select(*want.columns)) == spark_rows(want), streamed.__name__
-    deduped = jobs.stream_crawl_dedup(spark, scattered)
+    deduped = jobs.stream_crawl_dedup(spark, scattered, max_files=1)
     assert_same(deduped.select("product_url", "category", "images", "crawled_at"), duck(data_dir),
                 "SELECT DISTINCT url, category, images, crawled_at FROM crawl_products")
 
@@ -90,8 +90,15 @@ def test_conflict_stream_compacts_its_log(spark, sf_small, monkeypatch):
     monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
     scattered = _scattered_copy(spark, sf_small, files=5)
     out = new_run_dir(spark, "stream-compaction")
-    got = jobs.stream_conflict_counts(spark, scattered, out)
+    got = jobs.stream_conflict_counts(spark, scattered, out, max_files=1)
     from catalogprep.sources.tables import child_names
     assert sorted(child_names(spark, f"{out}/compacted")) == ["upto=1", "upto=3"]
     want = cr.label_conflict_matrix(spark, sf_small)
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+
+
+def test_files_share_micro_batches(spark, sf_small):
+    from catalogprep.sources.tables import child_names
+    out = new_run_dir(spark, "stream-one-batch")
+    jobs.stream_detection_boxes(spark, _scattered_copy(spark, sf_small, files=5), out)
+    assert [n for n in child_names(spark, f"{out}/boxes") if n.startswith("batch=")] == ["batch=0"]
