@@ -248,68 +248,7 @@ def decode_image(content) -> Column:
 
 
 # ---------------------------------------------------------------------------------------------------------------
-# Pixels and thumbnails (8-bit, non-interlaced PNG), for the review contact sheets.
-
-def _unfilter(raw: bytes, width: int, height: int, bpp: int):
-    """Undo the per-row PNG filters; returns a (height, width * bpp) uint8 array."""
-    import numpy as np
-    stride = width * bpp
-    rows = np.frombuffer(raw, dtype=np.uint8)[: height * (stride + 1)].reshape(height, stride + 1)
-    kinds, data = rows[:, 0], rows[:, 1:].astype(np.int32)
-    out = np.zeros((height, stride), dtype=np.int32)
-    prior = np.zeros(stride, dtype=np.int32)
-    for y in range(height):
-        line, kind = data[y], kinds[y]
-        if kind == 0:
-            cur = line
-        elif kind == 1:
-            cur = np.cumsum(line.reshape(width, bpp), axis=0).reshape(-1) & 0xFF
-        elif kind == 2:
-            cur = (line + prior) & 0xFF
-        else:
-            cur = np.zeros(stride, dtype=np.int32)
-            for x in range(stride):
-                left = cur[x - bpp] if x >= bpp else 0
-                up = prior[x]
-                if kind == 3:
-                    pred = (left + up) >> 1
-                else:
-                    upleft = prior[x - bpp] if x >= bpp else 0
-                    p = left + up - upleft
-                    pa, pb, pc = abs(p - left), abs(p - up), abs(p - upleft)
-                    pred = left if pa <= pb and pa <= pc else (up if pb <= pc else upleft)
-                cur[x] = (line[x] + pred) & 0xFF
-        out[y] = cur
-        prior = cur
-    return out.astype(np.uint8)
-
-
-def decode_png_pixels(data: bytes):
-    """(height, width, channels) uint8 pixels of an 8-bit, non-interlaced PNG, or None."""
-    import numpy as np
-    if not data or not bytes(data).startswith(b"\x89PNG\r\n\x1a\n") or _decode_png(bytes(data)) is None:
-        return None
-    data = bytes(data)
-    pos, header, palette, idat = 8, None, None, []
-    while pos + 12 <= len(data):
-        (length,) = struct.unpack(">I", data[pos:pos + 4])
-        kind, body = data[pos + 4:pos + 8], data[pos + 8:pos + 8 + length]
-        if kind == b"IHDR":
-            header = struct.unpack(">IIBBBBB", body)
-        elif kind == b"PLTE":
-            palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
-        elif kind == b"IDAT":
-            idat.append(body)
-        pos += 12 + length
-    width, height, depth, colour, _, _, interlace = header
-    if depth != 8 or interlace or colour not in _PNG_SAMPLES or (colour == 3 and palette is None):
-        return None
-    bpp = _PNG_SAMPLES[colour]
-    pixels = _unfilter(zlib.decompress(b"".join(idat)), width, height, bpp).reshape(height, width, bpp)
-    if colour == 3:
-        pixels = palette[np.minimum(pixels[:, :, 0], len(palette) - 1)]
-    return pixels
-
+# Thumbnails of decoded pixels, for the review contact sheets.
 
 def _area_average(values, target: int, axis: int):
     """Average ``values`` along ``axis`` into ``target`` equal cells, weighting pixels by their overlap with

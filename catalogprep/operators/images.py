@@ -100,29 +100,28 @@ def thumbnail_sizes(shapes: DataFrame, thumb_width: int = THUMB_WIDTH) -> DataFr
 THUMBNAIL_SCHEMA = "file_name string, width int, height int, thumb_width int, thumb_height int, thumbnail binary"
 
 
-def thumbnails(files: DataFrame, thumb_width: int = THUMB_WIDTH, content_col: str = "content") -> DataFrame:
-    """Readable images resized to ``thumb_width`` wide (height as in ``thumbnail_sizes``) by area averaging,
-    encoded as PNG. Runs per Arrow batch; files that do not decode to pixels are skipped."""
-    import math
+def thumbnails(pixels: DataFrame, thumb_width: int = THUMB_WIDTH) -> DataFrame:
+    """Images resized to ``thumb_width`` wide by area averaging and encoded as PNG. The height is that of
+    ``thumbnail_sizes``, but at least one pixel.
 
+    ``pixels`` is what ``sources.store.read_pixels`` returns: Spark decodes the files, this step only shrinks them.
+    """
+    import numpy as np
     import pandas as pd
 
-    from catalogprep.functions.images import decode_png_pixels, encode_png, resize_area
+    from catalogprep.functions.images import encode_png, resize_area
 
     def make(batches):
         for pdf in batches:
             out = []
-            for name, content in zip(pdf["file_name"], pdf[content_col]):
-                pixels = decode_png_pixels(content)
-                if pixels is None:
-                    continue
-                height, width = pixels.shape[:2]
-                thumb_height = math.floor(height * (float(thumb_width) / width))
-                if thumb_height < 1:
-                    continue
-                small = resize_area(pixels, thumb_width, thumb_height)
+            for name, width, height, channels, data in pdf.itertuples(index=False):
+                image = np.frombuffer(data, np.uint8).reshape(height, width, channels)
+                # Spark stores colours as blue, green, red.
+                image = image[:, :, [2, 1, 0, 3][:channels]] if channels > 1 else image
+                thumb_height = max(1, int(height * (float(thumb_width) / width)))
+                small = resize_area(image, thumb_width, thumb_height)
                 out.append((name, width, height, thumb_width, thumb_height, encode_png(small)))
             yield pd.DataFrame(out, columns=["file_name", "width", "height", "thumb_width", "thumb_height",
                                              "thumbnail"])
 
-    return spread(files.select("file_name", content_col)).mapInPandas(make, THUMBNAIL_SCHEMA)
+    return pixels.select("file_name", "width", "height", "channels", "data").mapInPandas(make, THUMBNAIL_SCHEMA)

@@ -53,6 +53,15 @@ def read_store_images(spark: SparkSession, folder_dir: str) -> DataFrame:
                          F.when(ok, F.col("image.nChannels")).alias("channels"))
 
 
+def read_pixels(spark: SparkSession, folder_dir: str) -> DataFrame:
+    """``file_name, width, height, channels, data`` of the files of a folder that Spark's image source decodes; others
+    are left out."""
+    images = (spark.read.format("image").option("dropInvalid", "true").option("ignoreCorruptFiles", "true")
+              .load(folder_dir))
+    return images.select(F.substring_index("image.origin", "/", -1).alias("file_name"), "image.width", "image.height",
+                         F.col("image.nChannels").alias("channels"), "image.data")
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system that a folder's path names, and the folder's path there. Storage that cannot be reached is an
     error, never a local folder."""
@@ -64,7 +73,6 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _write_partition(folder_dir: str, rows) -> None:
     store, target = open_folder(folder_dir)
-    store.create_dir(target)
     for row in rows:
         temp = f"{target}/{STAGING_PREFIX}{uuid.uuid4().hex}"
         with store.open_output_stream(temp) as handle:
@@ -87,7 +95,8 @@ def write_files(files: DataFrame, folder_dir: str) -> WrittenFiles:
     Unsafe names (empty, with a separator, or starting with '.' or '_') are never written. Returns the record
     of what was written.
     """
-    open_folder(folder_dir)
+    store, target = open_folder(folder_dir)
+    store.create_dir(target)
     safe = files.where(~unsafe_file_name("file_name")).select("file_name", "content")
     safe.foreachPartition(lambda rows: _write_partition(folder_dir, rows))
     return WrittenFiles(folder_dir, safe.select("file_name"))

@@ -129,25 +129,35 @@ def test_sync_reuses_saved_report(spark, sf_small):
 
 def test_area_resize_averages_blocks():
     import numpy as np
-    from catalogprep.functions.images import decode_png_pixels, encode_png, resize_area
+    from catalogprep.functions.images import resize_area
     pixels = np.zeros((4, 4, 1), dtype=np.uint8)
     pixels[:2, :2] = 200
     pixels[2:, 2:] = 100
     small = resize_area(pixels, 2, 2)
     assert small[:, :, 0].tolist() == [[200, 0], [0, 100]]
-    assert (decode_png_pixels(encode_png(small)) == small).all()
     wide = resize_area(np.arange(6, dtype=np.uint8).reshape(1, 6, 1), 3, 1)
     assert wide[0, :, 0].tolist() == [0, 2, 4]  # rint of 0.5, 2.5, 4.5 rounds half to even
 
 
 def test_thumbnails_of_stored_files(spark):
+    from imagegen import bmp
+    folder = new_run_dir(spark, "thumbnails")
     stored = _files(spark, [("s", "a.jpg", png(200, 150, "rgb")), ("s", "b.jpg", png(100, 300, "gray")),
-                            ("s", "c.jpg", HTML_PAGE)])
-    got = {r.file_name: (r.thumb_width, r.thumb_height) for r in im.thumbnails(stored).collect()}
-    assert got == {"a.jpg": (100, 75), "b.jpg": (100, 300)}
-    from catalogprep.functions.images import decode_image_bytes
-    thumb = im.thumbnails(stored).where("file_name = 'a.jpg'").first().thumbnail
-    assert decode_image_bytes(thumb) == (True, 100, 75, 3)
+                            ("s", "c.jpg", HTML_PAGE), ("s", "cut.jpg", truncated(png(120, 120))), ("s", "d.jpg", bmp(300, 2)),
+                            ("s", "e.jpg", png(100, 9, "rgba"))])
+    store_io.write_files(stored, folder)
+    thumbs = im.thumbnails(store_io.read_pixels(spark, folder)).collect()
+    assert {r.file_name: (r.thumb_width, r.thumb_height) for r in thumbs} == {
+        "a.jpg": (100, 75), "b.jpg": (100, 300), "d.jpg": (100, 1), "e.jpg": (100, 9)}
+    assert {r.file_name: decode_image_bytes(r.thumbnail) for r in thumbs}["a.jpg"] == (True, 100, 75, 3)
+
+
+def test_thumbnails_of_the_same_width_keep_every_pixel(spark):
+    first, again = new_run_dir(spark, "thumbnails-once"), new_run_dir(spark, "thumbnails-twice")
+    store_io.write_files(_files(spark, [("s", f"{k}.png", png(100, 30, k)) for k in ("rgb", "gray", "rgba")]), first)
+    pixels = store_io.read_pixels(spark, first)
+    store_io.write_files(im.thumbnails(pixels).select("file_name", F.col("thumbnail").alias("content")), again)
+    assert {tuple(r) for r in store_io.read_pixels(spark, again).collect()} == {tuple(r) for r in pixels.collect()}
 
 
 @pytest.mark.parametrize("width,height", [(4, 3), (9, 7), (12, 10), (2, 5)])
