@@ -214,12 +214,13 @@ def merge_states(*tables: DataFrame) -> DataFrame:
 
 def crawl_history(crawl: DataFrame, url_col: str = "url") -> DataFrame:
     """Per product: rows, distinct (category, images, crawled_at) triples with null equal to null, distinct
-    non-null categories, and whole days between the first and last crawl."""
+    non-null categories, and whole days between the first and last crawl. Image lists are compared by digest, so that
+    the texts are not shuffled."""
     micros = F.unix_micros("crawled_at")
     return (crawl.where(F.col(url_col).isNotNull())
             .groupBy(url_hash(url_col).alias("product_hash"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_distinct(F.struct("category", "images", "crawled_at")).alias("n_distinct_rows"),
+                 F.count_distinct(F.struct("category", F.sha2("images", 256), "crawled_at")).alias("n_distinct_rows"),
                  F.count_distinct("category").alias("n_categories"),
                  F.floor((F.max(micros) - F.min(micros)) / F.lit(86_400_000_000)).cast("long").alias("span_days")))
 
