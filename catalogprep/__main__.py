@@ -9,15 +9,18 @@ from __future__ import annotations
 import argparse
 import sys
 
-from catalogprep.plans import (catalog_review, conflict_report, detection_set, image_store, image_sync, keyed_products,
-                               labelling, models, training_upsert)
+from catalogprep.plans import (catalog_review, conflict_report, crawl_job, detection_set, image_repair, image_store,
+                               image_sync, keyed_products, labelled_images, labelling, models, training_upsert)
 from catalogprep.streaming import jobs as streaming
 
 JOBS = {
     "build_training_set": labelling.training_rows,
     "label_conflict_matrix": conflict_report.label_conflict_matrix,
     "category_review_manifest": conflict_report.category_review_manifest,
+    "labelled_image_set": labelled_images.labelled_image_set,
     "build_detection_set": detection_set.detection_set_rows,
+    "crawl_to_detection_set": crawl_job.crawl_to_detection_set,
+    "repair_image_store": image_repair.repair_image_store,
     "validate_image_urls": image_sync.validate_image_urls,
     "sync_image_store": image_sync.sync_outcomes,
     "image_audit": image_store.image_audit,

@@ -162,3 +162,18 @@ def validate_taxonomy(taxonomy: DataFrame, level_pos: int = CATEGORY_POSITION) -
                .select(F.col("owner").alias("node_id"), F.lit("unknown_ancestor").alias("problem"),
                        F.col("token").alias("ancestor_id")))
     return simple.unionByName(unknown)
+
+
+def roll_up(catalog: DataFrame, taxonomy: DataFrame, node_pos: int = NODE_POSITION) -> DataFrame:
+    """Per node, what the catalog files at or below it: ``node_id, name, n_rows, n_filed, n_products, n_images``.
+
+    A row belongs to every known node that its path names, once each; ``n_filed`` counts rows filed directly on the node.
+    Products and images are distinct, so one found under several children counts once in their parent.
+    """
+    nodes = broadcast_if_small(taxonomy.select("node_id"))
+    rows = catalog.select("product_hash", "image_hash", path_token("path", node_pos).alias("filed"),
+                          F.explode(F.array_distinct(path_tokens("path"))).alias("node_id")).join(nodes, "node_id")
+    figures = {"n_rows": F.count(F.lit(1)), "n_filed": F.count_if(F.col("filed") == F.col("node_id")),
+               "n_products": F.count_distinct("product_hash"), "n_images": F.count_distinct("image_hash")}
+    counts = rows.groupBy("node_id").agg(*[figure.alias(name) for name, figure in figures.items()])
+    return taxonomy.select("node_id", "name").join(counts, "node_id", "left").fillna(0, list(figures))

@@ -41,10 +41,11 @@ def load(spark: SparkSession, data_dir: str):
             read_table(spark, data_dir, REMOTE_IMAGES))
 
 
-def plan_requests(links: DataFrame, stored: DataFrame, folder: str = FASHION, keep_raw_name: bool = False) -> DataFrame:
-    """Every distinct request of the level-1-valid links with its planning status: 'stored_before' (file
+def plan_requests(links: DataFrame, stored: DataFrame, folder: str = FASHION, keep_raw_name: bool = False,
+                  level: int = 1) -> DataFrame:
+    """Every distinct request of the links valid at ``level`` with its planning status: 'stored_before' (file
     already in the folder), 'bad_name', 'lost_name' or 'ok' (to fetch)."""
-    requests = fx.requests_for(links, keep_raw_name=keep_raw_name)
+    requests = fx.requests_for(links, keep_raw_name=keep_raw_name, level=level)
     names = st.name_keys(stored, folder)
     before = requests.join(names, "file_name", "left_semi").withColumn("status", F.lit("stored_before"))
     return before.unionByName(fx.settle_requests(fx.pending_requests(requests, names)))
@@ -102,7 +103,7 @@ def outcomes(planned: DataFrame, report: DataFrame, min_side: int = im.MIN_SIDE)
 def sync_image_store(links: DataFrame, stored: DataFrame, store_dir: str, work_dir: str,
                      responses: DataFrame | None = None, transport=None, folder: str = FASHION,
                      stop_after: str | None = None, keep_raw_name: bool = False, min_side: int = im.MIN_SIDE,
-                     in_flight: int = fx.MAX_IN_FLIGHT, slice_requests: int = SLICE_REQUESTS) -> dict:
+                     in_flight: int = fx.MAX_IN_FLIGHT, slice_requests: int = SLICE_REQUESTS, level: int = 1) -> dict:
     """Run (or resume) one sync of ``folder``; accepted files are written into ``store_dir``.
 
     ``stored`` is the folder listing at the start of the run; ``work_dir`` holds the plan, the fetch report and
@@ -110,12 +111,13 @@ def sync_image_store(links: DataFrame, stored: DataFrame, store_dir: str, work_d
     'plan', 'report' or 'files', as an interrupted run would.
 
     ``keep_raw_name`` saves files under the last part of their URL, ``min_side`` is the shortest side that an image may
-    have (0 keeps all readable ones), and ``in_flight`` bounds the requests each task has open.
+    have (0 keeps all readable ones), and ``in_flight`` bounds the requests each task has open. ``level`` is how strictly
+    links are checked: 1 for URL syntax, 0 for any text.
     """
     spark = links.sparkSession
     paths = {n: f"{work_dir}/{n}" for n in ("plan", "fetch_report", "outcomes", "new_images", "counts")}
     if not _complete(spark, paths["plan"]):
-        sinks.write_table(plan_requests(links, stored, folder, keep_raw_name), paths["plan"])
+        sinks.write_table(plan_requests(links, stored, folder, keep_raw_name, level), paths["plan"])
     planned = spark.read.parquet(paths["plan"])
     if stop_after == "plan":
         return paths

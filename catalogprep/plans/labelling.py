@@ -141,6 +141,13 @@ def category_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def taxonomy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows, products and images at or below every taxonomy node: shows which level could supply the training
+    categories."""
+    taxonomy, catalog = load(spark, data_dir)
+    return tx.roll_up(catalog, taxonomy)
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
 
@@ -236,3 +243,14 @@ FROM split GROUP BY category
 """
 
 CATALOG_DROP_COUNTS_SQL = "SELECT reason, count(*) AS n_rows FROM (" + CATALOG_QUARANTINE_SQL + ") q GROUP BY reason"
+
+TAXONOMY_ROLLUP_SQL = """
+WITH named AS (
+  SELECT product_hash, image_hash, string_split(path, ',')[-2] AS filed,
+         unnest(list_distinct(string_split(path, ','))) AS node_id
+  FROM catalog_images
+)
+SELECT t.node_id, t.name, count(n.node_id) AS n_rows, count(*) FILTER (WHERE n.filed = t.node_id) AS n_filed,
+       count(DISTINCT n.product_hash) AS n_products, count(DISTINCT n.image_hash) AS n_images
+FROM taxonomy_nodes t LEFT JOIN named n ON n.node_id = t.node_id GROUP BY t.node_id, t.name
+"""

@@ -21,6 +21,7 @@ CASES = [
     (lb.taxonomy_validation, lb.TAXONOMY_VALIDATION_SQL),
     (lb.category_balance, lb.CATEGORY_BALANCE_SQL),
     (lb.catalog_drop_counts, lb.CATALOG_DROP_COUNTS_SQL),
+    (lb.taxonomy_rollup, lb.TAXONOMY_ROLLUP_SQL),
     (cr.label_conflict_matrix, cr.LABEL_CONFLICT_MATRIX_SQL),
     (cr.distinct_duplicate_images, cr.DISTINCT_DUPLICATE_IMAGES_SQL),
     (cr.category_conflicts, cr.CATEGORY_CONFLICTS_SQL),
