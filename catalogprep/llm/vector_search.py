@@ -5,8 +5,8 @@ step, what the remaining dimensions can still add is at most the product of the
 candidate (Cauchy-Schwarz), so candidates that can no longer reach the k-th best lower bound are dropped and the columns
 of the others are moved together. No candidate that belongs to the result is ever dropped.
 
-Queries are dealt into blocks of bounded size too. Every block of queries meets every block of candidates in some task;
-each meeting returns at most k candidates for each query.
+Queries are dealt into blocks of bounded size too. Every block of queries meets every block of candidates; meetings are
+dealt out to tasks a few candidate blocks at a time, and each returns at most k candidates for each query.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ STEP = 16
 # Vectors in a block of queries and in a block of candidates.
 QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 8192
+# Blocks of candidates that one copy of a block of queries meets.
+MEETINGS = 8
 
 
 def scaled(vector: str = "embedding", scale: int = SCALE) -> Column:
@@ -59,13 +61,13 @@ def top_candidates(query: np.ndarray, rows: np.ndarray, ids: np.ndarray, rest: n
     return ids[alive[best]], scores[best]
 
 
-def _blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Rows dealt into blocks of at most about ``size`` vectors of the same length: ``width, <name>, ids, vectors``."""
-    n_blocks = rows.groupBy("width").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("n_blocks"))
-    part = F.pmod(F.xxhash64("vec_id", "vector"), F.col("n_blocks")).cast("int")
-    return (rows.join(broadcast_if_small(n_blocks), "width").withColumn(name, part).groupBy("width", "n_blocks", name)
+def _blocks(rows: DataFrame, layout: DataFrame, count: str) -> DataFrame:
+    """Rows dealt into as many blocks as column ``count`` of ``layout`` says for vectors of their length: the layout's
+    columns and ``block, ids, vectors, prints``."""
+    part = F.pmod(F.xxhash64("vec_id", "vector"), F.col(count)).cast("int")
+    return (rows.join(layout, "width").withColumn("block", part).groupBy(*layout.columns, "block")
             .agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
-            .select("width", "n_blocks", name, F.col("rows.vec_id").alias("ids"), F.flatten("rows.vector").alias("vectors"),
+            .select(*layout.columns, "block", F.col("rows.vec_id").alias("ids"), F.flatten("rows.vector").alias("vectors"),
                     F.transform("rows.vector", lambda v: F.xxhash64(v)).alias("prints")))
 
 
@@ -97,12 +99,16 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = K, query_block: in
     columns = ["vec_id", "vector", F.size("vector").alias("width")]
     candidates, queries = (x.where("vec_id IS NOT NULL").select(*columns) for x in (candidates, queries))
     queries = queries.distinct()
-    targets = _blocks(candidates, candidate_block, "block").select("width", "ids", "vectors")
-    asked = _blocks(queries, query_block, "part").select(
-        "width", "part", "n_blocks", F.col("ids").alias("query_ids"), "prints", F.col("vectors").alias("queries"))
-    parts = asked.select("width", "n_blocks").distinct()
-    meetings = (targets.join(parts, "width").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-                .join(asked.drop("n_blocks"), ["width", "part"]))
+    sizes = [rows.groupBy("width").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
+             for rows, size, name in ((candidates, candidate_block, "blocks"), (queries, query_block, "parts"))]
+    layout = broadcast_if_small(saved(sizes[0].join(sizes[1], "width"), "vector-blocks"))
+    targets = _blocks(candidates, layout, "blocks").select(
+        "width", "ids", "vectors", F.floor(F.col("block") / MEETINGS).alias("group"),
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    asked = _blocks(queries, layout, "parts").select(
+        "width", F.col("block").alias("part"), F.col("ids").alias("query_ids"), "prints", F.col("vectors").alias("queries"),
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("blocks") - 1) / MEETINGS))).alias("group"))
+    meetings = targets.join(asked, ["width", "part", "group"])
     found = meetings.select("query_ids", "prints", "queries", "ids", "vectors").mapInArrow(
         _search(k), "query_id long, print long, vec_id long, score long")
     order = Window.partitionBy("query_id", "print").orderBy(F.desc("score"), "vec_id")

@@ -204,7 +204,7 @@ def test_top_k_is_exact(spark):
     vectors = [(i, start.integers(-300, 300, 64).tolist()) for i in range(400)]
     vectors += [(i, vectors[0][1]) for i in range(400, 420)] + [(500, [1, 2]), (501, [3, 4])]  # ties, another length
     rows = spark.createDataFrame(vectors, "vec_id long, vector array<long>")
-    got = vector_search.top_k(rows, rows.where("vec_id % 50 = 0"), query_block=3, candidate_block=50).collect()
+    got = vector_search.top_k(rows, rows.where("vec_id % 50 = 0"), query_block=3, candidate_block=20).collect()
     want = set()
     for i, q in vectors:
         if i % 50 == 0:
