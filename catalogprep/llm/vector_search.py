@@ -5,8 +5,8 @@ step, what the remaining dimensions can still add is at most the product of the
 candidate (Cauchy-Schwarz), so candidates that can no longer reach the k-th best lower bound are dropped and the columns
 of the others are moved together. No candidate that belongs to the result is ever dropped.
 
-Queries are dealt into blocks of bounded size too. Every block of queries meets every block of candidates; meetings are
-dealt out to tasks a few candidate blocks at a time, and each returns at most k candidates for each query.
+Queries are dealt into blocks of bounded size too. Every block of queries meets every block of candidates. Meetings
+are spread over tasks one by one, and each returns at most k candidates for each query.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ STEP = 16
 # Vectors in a block of queries and in a block of candidates.
 QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 8192
-# Blocks of candidates that one copy of a block of queries meets.
-MEETINGS = 8
+# Most tasks that meetings are spread over; with more meetings than that, a task has several, one after another.
+MAX_TASKS = 20_000
 
 
 def scaled(vector: str = "embedding", scale: int = SCALE) -> Column:
@@ -102,13 +102,16 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = K, query_block: in
     sizes = [rows.groupBy("width").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
              for rows, size, name in ((candidates, candidate_block, "blocks"), (queries, query_block, "parts"))]
     layout = broadcast_if_small(saved(sizes[0].join(sizes[1], "width"), "vector-blocks"))
+    # A meeting is few bytes but much work, so its tasks are set here and not by the size of the data.
+    n_meetings = layout.agg(F.sum(F.col("blocks").cast("long") * F.col("parts"))).first()[0] or 1
+    keys = ["width", "block", "part"]
     targets = _blocks(candidates, layout, "blocks").select(
-        "width", "ids", "vectors", F.floor(F.col("block") / MEETINGS).alias("group"),
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        "width", "block", "ids", "vectors", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     asked = _blocks(queries, layout, "parts").select(
         "width", F.col("block").alias("part"), F.col("ids").alias("query_ids"), "prints", F.col("vectors").alias("queries"),
-        F.explode(F.sequence(F.lit(0), F.floor((F.col("blocks") - 1) / MEETINGS))).alias("group"))
-    meetings = targets.join(asked, ["width", "part", "group"])
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    targets, asked = (side.repartition(min(n_meetings, MAX_TASKS), *keys) for side in (targets, asked))
+    meetings = targets.join(asked, keys)
     found = meetings.select("query_ids", "prints", "queries", "ids", "vectors").mapInArrow(
         _search(k), "query_id long, print long, vec_id long, score long")
     order = Window.partitionBy("query_id", "print").orderBy(F.desc("score"), "vec_id")
