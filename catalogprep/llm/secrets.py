@@ -3,7 +3,9 @@
 Three kinds of candidates are found by their form: values assigned to a secret-like name, cloud access keys, and long
 hexadecimal strings. A fourth, any long mixed string of letters and digits, is too common to count by form alone; the
 corpus decides. Every candidate's value is hashed and counted over all documents by distinct repositories and owners: a
-value that several owners hold is a copied example, one that stays with one owner looks like a live credential.
+value that many repositories of many owners hold is a copied example, and so is one that a single owner repeats in a great
+many repositories. Any other looks like a live credential, also if a few others have copied it. Equal texts count once,
+since a copy of a whole text says nothing about the values in it.
 
 Everything runs as built-in column expressions. Positions come from splitting a text at the matches: the lengths of the
 pieces and matches before a match add up to where it starts.
@@ -27,8 +29,9 @@ KINDS = list(PATTERNS)
 BASE = KINDS[:3]
 # What a value must hold besides its form: six characters if assigned; a digit and letters of both cases if opaque.
 VALUE = {"assign": "^.{6}", "opaque": "^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"}
-# A value that more owners than this hold is a copied example.
-MAX_OWNERS = 1
+# A copied example is held by at least so many repositories and owners, or by so many repositories of any owners.
+MIN_REPOSITORIES, MIN_OWNERS = 10, 5
+MANY_REPOSITORIES = 1000
 REDACTED = "[REDACTED]"
 
 _SPANS = "array<struct<start: int, kind: int, end: int, hash: string>>"
@@ -64,24 +67,31 @@ def _spans(text: Column, kind: str) -> Column:
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository: str = "doc_id",
-                 owner: str = "source", max_owners: int = MAX_OWNERS) -> DataFrame:
-    """``doc_id, spans`` for every row of ``docs``: its candidates by start and kind, each with ``copied``, whether more
-    than ``max_owners`` owners hold its value in the corpus, and the numbers of owners and repositories that do.
-
-    Null and empty texts have no candidates. Missing owners count as one owner, missing repositories as one repository.
+                 owner: str = "source", min_repositories: int = MIN_REPOSITORIES, min_owners: int = MIN_OWNERS,
+                 many_repositories: int = MANY_REPOSITORIES) -> DataFrame:
+    """``doc_id, spans`` for every row of ``docs``: its candidates by start and kind, each with ``copied``, whether at least
+    ``min_repositories`` repositories and ``min_owners`` owners, or ``many_repositories`` repositories, hold its value in the
+    corpus, and the numbers of owners and repositories that do.
+
+    Null and empty texts have no candidates. Missing owners count as one owner, missing repositories as one repository. Of
+    equal texts, only one owner and repository count.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     rows = saved(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
         F.xxhash64(F.lit(0), repository).alias("repository"), F.xxhash64(F.lit(0), owner).alias("owner"),
+        F.xxhash64(value).alias("content"),
         F.array_sort(F.concat(*[_spans(value, kind) for kind in KINDS])).alias("spans")), "secret-candidates")
-    single = rows.select("row", "repository", "owner", F.explode("spans").alias("span"))
-    holders = (single.groupBy(F.col("span.hash").alias("hash"), "owner", "repository").agg(F.lit(1).alias("one"))
+    single = rows.select("row", "repository", "owner", "content", F.explode("spans").alias("span"))
+    holders = (single.groupBy(F.col("span.hash").alias("hash"), "content")
+               .agg(F.min(F.struct("owner", "repository")).alias("holder"))
+               .groupBy("hash", "holder.owner", "holder.repository").agg(F.lit(1).alias("one"))
                .groupBy("hash", "owner").agg(F.count("one").alias("repositories"))
                .groupBy("hash").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories")))
+    copied = ((F.col("repositories") >= min_repositories) & (F.col("owners") >= min_owners)
+              | (F.col("repositories") >= many_repositories))
     judged = (single.select("row", "span", F.col("span.hash").alias("hash")).join(holders, "hash").groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("span.*", (F.col("owners") > max_owners).alias("copied"), "owners",
-                                             "repositories"))).alias("judged")))
+        F.array_sort(F.collect_list(F.struct("span.*", copied.alias("copied"), "owners", "repositories"))).alias("judged")))
     none = F.array().cast(judged.schema["judged"].dataType)
     return rows.join(judged, "row", "left").select("doc_id", F.coalesce("judged", none).alias("spans"))
 

@@ -141,6 +141,7 @@ def test_secret_positions_and_ownership(spark):
     key, shared = "deadbeef" * 4, "0123abcd" * 4
     texts = [(1, f"é😀 Token = '{key}' and AKIA{'Q7' * 8}", "a"), (2, f"password:{shared}", "a"), (3, f"PASSWD={shared}", "b"),
              (4, "secret=token: abcdefgh secret=abc", "a"), (5, None, None), (6, "", "a")]
+    texts += [(i, f"token={shared} {i}", f"s{i}") for i in range(10, 20)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
     found = {r.doc_id: r.spans for r in secrets.find_secrets(docs).collect()}
     listed = {i: [(secrets.KINDS[s.kind], text[s.start:s.end], s.copied) for s in found[i]] for i, text, _ in texts if text}
@@ -152,6 +153,17 @@ def test_secret_positions_and_ownership(spark):
     assert all(clean[i] == text for i, text, _ in texts[1:])
 
 
+def test_copied_examples_have_many_repositories_and_owners(spark):
+    few, whole, example, hot = (f"{k}0123abcdef" * 3 for k in "abcd")  # made-up credentials
+    texts = [(i, f"token={few} {i}", f"s{i}") for i in range(2)]
+    texts += [(i, f"token={whole}", f"s{i}") for i in range(100, 130)]
+    texts += [(i, f"token={example} {i}", f"s{i % 7}") for i in range(200, 230)]
+    texts += [(i, f"token={hot} {i}", "s0") for i in range(1000, 2200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    clean = {r.doc_id: r.text for r in secrets.redact_live(docs).collect()}
+    assert all(("[REDACTED]" in clean[i]) == (i < 200) for i, *_ in texts)
+
+
 # Chat formatting
 
 def test_chat_round_trip_with_attachments(spark):
