@@ -294,6 +294,15 @@ def test_compact_windows_cover_every_passage():
     assert (passages.sliding_minimum(hashes, 46) == [hashes[i:i + 46].min() for i in range(155)]).all()
 
 
+def test_all_passages_of_a_pair_are_returned():
+    a, b = np.random.default_rng(9).integers(0, 1 << 63, (2, 400), np.uint64)
+    b[20:90], b[250:310] = a[100:170], a[10:70]
+    found = passages.common_passages(a, b, 46, 0.8)
+    assert len(found) == 2
+    for (start, end), (first, last) in zip(found, [(20, 90), (250, 310)]):
+        assert first - 10 < start <= first and last <= end < last + 10
+
+
 # Pseudo-likelihood
 
 def test_neighbours_help_to_predict(spark):
