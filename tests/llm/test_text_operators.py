@@ -294,6 +294,16 @@ def test_compact_windows_cover_every_passage():
     assert (passages.sliding_minimum(hashes, 46) == [hashes[i:i + 46].min() for i in range(155)]).all()
 
 
+def test_similar_passages_share_a_signature():
+    start, missed = np.random.default_rng(8), 0
+    for _ in range(2000):  # 41 of 46 shingles in common: a similarity of 0.8
+        a = start.integers(0, 1 << 63, 46, np.uint64)
+        b = np.concatenate((a[:41], start.integers(0, 1 << 63, 5, np.uint64)))
+        shared = np.intersect1d(passages.signatures(a, 46), passages.signatures(b, 46))
+        missed += not np.isin(passages.pair_signatures(a, 46, shared), passages.pair_signatures(b, 46, shared)).any()
+    assert missed < 10
+
+
 def test_all_passages_of_a_pair_are_returned():
     a, b = np.random.default_rng(9).integers(0, 1 << 63, (2, 400), np.uint64)
     b[20:90], b[250:310] = a[100:170], a[10:70]
