@@ -304,6 +304,17 @@ def test_similar_passages_share_a_signature():
     assert missed < 10
 
 
+def test_frequent_line_hides_no_passage(spark):
+    line, texts = words(30, 1, "line"), []
+    for i in range(60):
+        shared = words(10, 100 + i) + line + words(10, 200 + i)
+        texts += [words(80, 300 + 2 * i + k) + shared + words(80, 500 + 2 * i + k) for k in range(2)]
+    texts += [words(10, 800 + i) + line + words(20, 900 + i) for i in range(100)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.linked_id) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(i, i ^ 1) for i in range(120)}
+
+
 def test_all_passages_of_a_pair_are_returned():
     a, b = np.random.default_rng(9).integers(0, 1 << 63, (2, 400), np.uint64)
     b[20:90], b[250:310] = a[100:170], a[10:70]
