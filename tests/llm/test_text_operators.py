@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from catalogprep.llm import (chat_format, decontamination, language_id, language_model, mixing, passages, secrets, simhash,
                              toxicity, vector_search)
+from catalogprep.llm.common import saved
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -337,6 +338,13 @@ def test_neighbours_help_to_predict(spark):
     assert total.sum() / n.sum() > 0.6 * -np.log(16)
 
 
+def test_one_task_reads_only_the_sample(spark):
+    texts = saved(spark.createDataFrame([(f"a b {i}".encode(),) for i in range(400)], "text binary"), "texts")
+    first = language_model.first_texts(texts, 0.5)
+    assert 100 < first.count() < 300 and first.rdd.getNumPartitions() == 1
+    assert not set(first.inputFiles()) & set(texts.inputFiles())
+
+
 # Odd rows and empty tables
 
 def test_operators_take_odd_and_empty_tables(spark, odd_docs):
