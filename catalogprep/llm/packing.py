@@ -11,6 +11,8 @@ The histogram and the patterns are bounded by the sequence length, whatever the
 from __future__ import annotations
 
 import os
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +27,15 @@ SEQUENCE_TOKENS = 2048
 # Ends every document.
 END_ID = 1
 VOCABULARY_FILE = "word_bpe_49k.json"
-# Distinct words whose ids a task keeps, and text bytes that it handles at once.
-_HELD = 500_000
-_SLICE_BYTES = 4 << 20
+# Distinct words whose ids a worker process keeps, and text bytes that it handles at once.
+_HELD = 1_000_000
+_SLICE_BYTES = 8 << 20
+_WORD_AND_MARKS = r"([A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}])([.,;:!?]+ )"
 
 
 class WordEncoder:
-    """Token ids of many texts at once. The tokenizer never joins what white space separates, so each distinct word is
-    encoded once and looked up from then on."""
+    """Token ids of many texts at once. The tokenizer ignores upper case and joins neither what white space separates nor a
+    word and the marks behind it, so every distinct word and every run of marks is encoded once and looked up from then on."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -42,34 +45,46 @@ class WordEncoder:
 
     def _forget(self):
         self.numbers: dict[str, int] = {}
-        self.ids, self.lengths = [], []
+        self.starts, self.lengths, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint32)
+
+    def _learn(self, words: list[str]) -> None:
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int32, len(found))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths, dtype=np.int32) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text starts and the last one ends."""
         if len(self.numbers) > _HELD:
             self._forget()
-        words = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "), " ")
+        spaced = pc.replace_substring(texts.cast(pa.large_string()), "\n", " ")
+        words = pc.split_pattern(pc.replace_substring_regex(spaced, _WORD_AND_MARKS, r"\1 \2"), " ")
         encoded = pc.list_flatten(words).dictionary_encode()
-        distinct = encoded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.numbers]
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.numbers[word] = len(self.ids)
-            self.ids.append(np.array(found.ids, np.uint32))
-        rows = [self.numbers[w] for w in distinct]
-        lengths = np.fromiter((len(self.ids[r]) for r in rows), np.int64, len(rows))
-        flat = np.concatenate([self.ids[r] for r in rows] + [np.zeros(0, np.uint32)])
-        starts = np.cumsum(lengths) - lengths
-        at = encoded.indices.to_numpy()
-        length = lengths[at]
-        ends = np.cumsum(length)
-        ids = flat[np.repeat(starts[at] - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
+        # The strings of special tokens hold a "<" and have to keep their case.
+        plain = pc.invert(pc.match_substring(encoded.dictionary, "<"))
+        lower = pc.if_else(plain, pc.ascii_lower(encoded.dictionary), encoded.dictionary).dictionary_encode()
+        distinct = lower.dictionary.to_pylist()
+        self._learn([w for w in distinct if w not in self.numbers])
+        rows = np.fromiter(map(self.numbers.__getitem__, distinct), np.int32, len(distinct))
+        rows = rows[lower.indices.to_numpy()][encoded.indices.to_numpy()]
+        lengths = self.lengths[rows]
+        ends = np.cumsum(lengths, dtype=np.int64)
+        ids = self.ids[np.repeat(self.starts[rows] - ends + lengths, lengths) + np.arange(lengths.sum(dtype=np.int64))]
         bounds = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(pc.list_value_length(words).to_numpy())))]
         return ids, bounds
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, which go on with the words that earlier ones have met."""
+    return WordEncoder(path)
+
+
 def _cut_documents(path: str, size: int):
     def cut(batches):
-        encoder, block = WordEncoder(path), TaskContext.get().partitionId()
+        encoder, block = _encoder(path), TaskContext.get().partitionId()
         ranks = np.zeros(size + 1, np.int64)
         for batch in batches:
             n = max(1, len(batch) * _SLICE_BYTES // max(batch.nbytes, 1))

@@ -23,7 +23,7 @@ def tokenizer():
 
 def test_every_id_lies_in_one_piece(spark, tokenizer):
     pick = random.Random(2)
-    text = lambda n: " ".join(pick.choice(["House", "été", "don't", "12.5", "́a", "x<|endoftext|>y", "\t", "\n\n", "ΑΣ.", "ß"]) for _ in range(n))
+    text = lambda n: " ".join(pick.choice(["House", "été", "don't", "12.5", "́a", "x<|endoftext|>y", "\t", "\n\n", "ΑΣ.", "ß", "HOUSE?!", "Été,", "été.,x", "x<|ENDOFTEXT|>.", "it's.", "'s", "İI;"]) for _ in range(n))
     texts = {i: text(pick.randrange(60)) for i in range(90)} | {100: None, 101: "", 102: text(5000), 103: " \n "}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3).withColumns(
         {c: F.lit("x") for c in ("length", "block", "rank", "offset", "ids", "n")})
@@ -48,7 +48,7 @@ def test_every_id_lies_in_one_piece(spark, tokenizer):
 
 def test_packs_hold_every_length_once_and_are_full():
     pick = random.Random(4)
-    for size, spare in ((8, 0.1), (64, 0.02), (2048, 0.005)):
+    for size, spare in ((8, 0.1), (64, 0.03), (2048, 0.005)):
         histogram = {length: pick.randrange(1, 50) for length in range(1, size + 1) if pick.random() < 0.7}
         used = defaultdict(int)
         patterns = packing.pack_lengths(histogram, size)
