@@ -25,7 +25,7 @@ MIN_COUNT = 3
 RATIO = 2
 SYMBOLS = "0123"
 # Distinct words that a task holds before it passes their counts on.
-_HELD = 500_000
+_HELD = 200_000
 
 
 class _Reduced(dict):
@@ -46,11 +46,11 @@ def _count_words(min_length: int):
     def count(batches):
         counts: Counter = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(w for w in find(text.encode().lower().decode()) if len(w) >= min_length)
-            if len(counts) > _HELD:
-                yield rows(counts)
-                counts = Counter()
+            for text in batch.column(0):
+                counts.update(w for w in find(text.as_py().encode().lower().decode()) if len(w) >= min_length)
+                if len(counts) > _HELD:
+                    yield rows(counts)
+                    counts = Counter()
         yield rows(counts)
 
     return count
