@@ -27,7 +27,7 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2_000
 # Text bytes of one shard, about.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
 # Bits of a bitmap: about 32 for each hash, up to 32 MB. With more hashes it lets more phrases through.
 MAX_BITMAP_BITS = 28
 
@@ -83,11 +83,13 @@ def _index_shards(batches):
                 ["lang", "words", "counts", "bwt"])
 
     for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size >= SHARD_BYTES:
-            yield from shard()
-            waiting, size = [], 0
+        n = max(1, len(batch) * SHARD_BYTES // max(batch.nbytes, 1))
+        for start in range(0, len(batch), n):
+            waiting.append(batch.slice(start, n))
+            size += waiting[-1].nbytes
+            if size >= SHARD_BYTES:
+                yield from shard()
+                waiting, size = [], 0
     if size:
         yield from shard()
 
@@ -128,7 +130,7 @@ class PhraseIndex:
     def __init__(self, words: pa.Array, lang: str, bwt: bytes):
         transformed = np.frombuffer(bwt, np.int32)
         # Row by row in the sorted order: the first word, and the row of the text that follows it.
-        self.following = np.argsort(transformed, kind="stable")
+        self.following = np.argsort(transformed, kind="stable").astype(np.int32)
         self.first = transformed[self.following]
         self.words = words
         seed = xxhash.xxh64_intdigest(lang.encode(), 42)
@@ -136,7 +138,7 @@ class PhraseIndex:
                                   np.uint64, len(words))
         # The number of the interval that a row lies in, or -1 where no phrase starts that is followed up.
         self.interval = np.full(len(self.first), -1, np.int32)
-        self.rows = np.flatnonzero(self.first)
+        self.rows = np.flatnonzero(self.first).astype(np.int32)
         self.starts = self._starts(self.first[self.rows])
 
     @staticmethod
