@@ -5,8 +5,8 @@ an order that holds for the first eight words. A phrase is an interval of that o
 the left through the transform, to the right by splitting, so a phrase is followed up only if its beginning and its end
 are both frequent. Phrases are counted in every shard and summed across shards.
 
-Single words are summed first, then word pairs, as hashes. What may be frequent goes to the next step as a bitmap of
-bounded size. A bitmap only spares work: phrases that it lets through by mistake are dropped by their exact counts.
+Single words are summed first, then phrases of two and of three words, as hashes. What may be frequent goes to the next
+step as a bitmap of bounded size. A bitmap only spares work: phrases that it lets through by mistake are dropped by their exact counts.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ UNKNOWN = "und"
 MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2_000
+# Phrases up to this length are first counted by hash. Few longer ones have only frequent beginnings and ends.
+FILTERED_WORDS = 3
 # Text bytes of one shard, about.
 SHARD_BYTES = 8 << 20
 # Bits of a bitmap: about 32 for each hash, up to 32 MB. With more hashes it lets more phrases through.
@@ -34,7 +36,7 @@ MAX_BITMAP_BITS = 28
 # Ends a piece of text. A line feed stands for it among the words, which cannot hold one.
 _BREAKS = r"[.,;:!?\x0A-\x0D]"
 _END = "\n"
-_PAIR = np.uint64(0x9E3779B97F4A7C15)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def split_words(texts: pa.Array) -> pa.Array:
@@ -77,6 +79,7 @@ def _index_shards(batches):
         for lang in table["lang"].unique().to_pylist():
             texts = table.filter(pc.equal(table["lang"], lang))["text"].cast(pa.large_string()).combine_chunks()
             index = _index(lang, texts)
+            pa.default_memory_pool().release_unused()
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang], pa.string()), _one_list(index["words"].cast(pa.string())),
                  _one_list(pa.array(index["counts"], pa.int64())), pa.array([index["bwt"]], pa.binary())],
@@ -160,10 +163,11 @@ class PhraseIndex:
             at = self.following[at]
         return found
 
-    def pair_hashes(self) -> np.ndarray:
-        a, b = (self.hashes[w] for w in self.phrase_words(2))
-        mixed = (a ^ (b >> np.uint64(31))) * _PAIR + b
-        return (mixed ^ (mixed >> np.uint64(32))) * _PAIR
+    def phrase_hashes(self, length: int) -> np.ndarray:
+        first, *others = (self.hashes[w] for w in self.phrase_words(length))
+        for other in others:
+            first = ((first ^ (first >> np.uint64(31))) * _MIX + other) * _MIX
+        return first
 
     def extend(self, keep: np.ndarray) -> None:
         """Go from the phrases marked in ``keep`` to those one word longer whose beginning and end are both kept."""
@@ -182,26 +186,25 @@ def _indexes(batches):
             yield PhraseIndex(batch["words"][i].values, batch["lang"][i].as_py(), batch["bwt"][i].as_buffer()), batch["lang"][i]
 
 
-def _pair_counts(frequent_words):
+def _hash_counts(frequent: list):
+    """Counts of the phrases one word longer than those that the bitmaps ``frequent`` know, by hash."""
     def count(batches):
         for index, _ in _indexes(batches):
-            index.extend(frequent_words.value.has(index.hashes[index.phrase_words(1)[0]]))
-            yield pa.RecordBatch.from_arrays([pa.array(index.pair_hashes().view(np.int64)), pa.array(index.counts())],
-                                             ["hash", "n"])
+            for length, known in enumerate(frequent, 1):
+                index.extend(known.value.has(index.phrase_hashes(length)))
+            hashes = index.phrase_hashes(len(frequent) + 1)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(index.counts())], ["hash", "n"])
 
     return count
 
 
-def _phrase_counts(frequent_words, frequent_pairs, max_words: int):
+def _phrase_counts(frequent: list, max_words: int):
     def count(batches):
         for index, lang in _indexes(batches):
             for length in range(1, max_words + 1):
-                if length == 1:
-                    keep = frequent_words.value.has(index.hashes[index.phrase_words(1)[0]])
-                elif length == 2:
-                    keep = frequent_pairs.value.has(index.pair_hashes())
-                else:
-                    keep = np.ones(len(index.starts), bool)
+                keep = np.ones(len(index.starts), bool)
+                if length <= len(frequent):
+                    keep = frequent[length - 1].value.has(index.phrase_hashes(length))
                 parts = [index.words.take(pa.array(w[keep])) for w in index.phrase_words(length)]
                 phrases = pc.binary_join_element_wise(*parts, " ")
                 yield pa.RecordBatch.from_arrays(
@@ -214,18 +217,16 @@ def _phrase_counts(frequent_words, frequent_pairs, max_words: int):
 
 def frequent_phrases(index: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
     """``lang, phrase, n`` of all phrases of up to ``max_words`` words (at most 8) that occur ``min_count`` times or more."""
-    context = index.sparkSession.sparkContext
-
-    def frequent(counts: DataFrame):
-        return context.broadcast(Bitmap(counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-                                        .select("hash")))
-
-    words = frequent(index.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
-                     .select(F.xxhash64("lang", "w.words").alias("hash"), F.col("w.counts").alias("n")))
-    pairs = frequent(index.select("lang", "words", "bwt").mapInArrow(_pair_counts(words), "hash long, n long"))
-    counts = index.select("lang", "words", "bwt").mapInArrow(_phrase_counts(words, pairs, max_words),
-                                                            "lang string, phrase string, n long")
-    return saved(counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "phrases")
+    texts = index.select("lang", "words", "bwt")
+    counts = (index.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
+              .select(F.xxhash64("lang", "w.words").alias("hash"), F.col("w.counts").alias("n")))
+    frequent = []
+    for _ in range(FILTERED_WORDS):
+        hashes = counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("hash")
+        frequent.append(index.sparkSession.sparkContext.broadcast(Bitmap(hashes)))
+        counts = texts.mapInArrow(_hash_counts(list(frequent)), "hash long, n long")
+    phrases = texts.mapInArrow(_phrase_counts(frequent, max_words), "lang string, phrase string, n long")
+    return saved(phrases.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "phrases")
 
 
 def _join(words: Column, start: Column | int, length: Column | int) -> Column:
