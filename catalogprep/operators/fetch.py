@@ -136,13 +136,18 @@ def http_get(url: str, timeout: float = REQUEST_TIMEOUT, max_bytes: int = MAX_BO
 
 
 def fetch_with(requests: DataFrame, get: Callable[[str], tuple] = http_get, in_flight: int = MAX_IN_FLIGHT,
-               max_bytes: int = MAX_BODY_BYTES, tasks: int | None = None) -> DataFrame:
+               max_bytes: int = MAX_BODY_BYTES, tasks: int | None = None, max_open: int | None = None) -> DataFrame:
     """Fetch through a Python transport ``get(url) -> (status, body)`` inside Arrow-batched tasks.
 
     Each task runs at most ``in_flight`` requests at once, so the load on servers is bounded by running tasks
-    times ``in_flight``; ``tasks`` spreads the requests over that many partitions first. Oversized bodies are
-    reported as 'body_too_large' and dropped.
+    times ``in_flight``; ``tasks`` spreads the requests over that many partitions first. ``max_open`` bounds the whole job
+    instead: its requests are dealt out to so few tasks that all of them together never have more open. Oversized bodies
+    are reported as 'body_too_large' and dropped.
     """
+    if max_open:
+        tasks = min(max_open, requests.sparkSession.sparkContext.defaultParallelism)
+        in_flight = max_open // tasks
+
     def run(batches):
         with concurrent.futures.ThreadPoolExecutor(max_workers=in_flight) as pool:
             for pdf in batches:

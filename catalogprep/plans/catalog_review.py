@@ -12,10 +12,13 @@ from catalogprep.operators import conflicts as cf
 from catalogprep.operators import detections as det
 from catalogprep.operators import profile as pf
 from catalogprep.operators import sketches as sk
+from catalogprep.operators import store as st
+from catalogprep.operators.joins import attach_key_stats
 from catalogprep.plans.labelling import LABELLED_CTES_SQL, labelled_rows
 from catalogprep.session import new_run_dir
 from catalogprep.sources import sinks
-from catalogprep.sources.tables import CATALOG, CRAWL, read_table
+from catalogprep.sources import store as store_io
+from catalogprep.sources.tables import CATALOG, CRAWL, FURNITURE, STORED_FILES, read_table
 
 FIRST_SHARED = 100
 # Heavy hitters: report images whose estimated share of rows reaches this fraction (between the 0.4% that must
@@ -55,6 +58,41 @@ def product_review_manifest(spark: SparkSession, data_dir: str, n: int = FIRST_S
     return written
 
 
+def reviewed_products(labelled: DataFrame, catalog: DataFrame, stored_names: DataFrame) -> DataFrame:
+    """Products that show an image shared across products or one with conflicting categories: ``product_hash, n_shared,
+    n_conflicting, n_images, n_stored``, all of them distinct images of the product."""
+    pairs = pf.product_image_pairs(catalog).select("product_hash", "image_hash")
+    kinds = [cf.repeated_key_conflicts(labelled, label=label).where("is_diff").select("image_hash", F.lit(name).alias("kind"))
+             for label, name in (("product_hash", "shared"), ("category", "conflicting"))]
+    stored = stored_names.where(F.col("file_name").endswith(".jpg")).select(
+        F.expr("left(file_name, length(file_name) - 4)").alias("image_hash"), F.lit("stored").alias("kind"))
+    uses = pairs.select("image_hash", F.lit("use").alias("kind"))
+    # Everything known about an image in one row; the most used images are then joined map-side.
+    facts = kinds[0].unionByName(kinds[1]).unionByName(stored).unionByName(uses).groupBy("image_hash").agg(
+        F.count_if(F.col("kind") == "use").alias("uses"),
+        *(F.max((F.col("kind") == name).cast("long")).alias(name) for name in ("shared", "conflicting", "stored"))).where("uses > 0")
+    return (attach_key_stats(pairs, facts, "image_hash", "uses").groupBy("product_hash")
+            .agg(F.sum("shared").alias("n_shared"), F.sum("conflicting").alias("n_conflicting"),
+                 F.count(F.lit(1)).alias("n_images"), F.sum("stored").alias("n_stored"))
+            .where("n_shared + n_conflicting > 0"))
+
+
+def merged_review_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products of both reviews, shared images and conflicting categories, each once. Also writes the manifest of all
+    their images, copies the stored ones into a review folder and lists names without a file."""
+    rows, files = catalog(spark, data_dir), read_table(spark, data_dir, STORED_FILES)
+    out = new_run_dir(spark, "merged-review")
+    sinks.write_table(reviewed_products(labelled_rows(spark, data_dir), rows, st.name_keys(files, FURNITURE)), f"{out}/products")
+    products = spark.read.parquet(f"{out}/products")
+    names = (rows.where(F.col("image_hash").isNotNull()).join(products, "product_hash", "left_semi")
+             .select(image_file_name("image_hash").alias("file_name")).distinct())
+    sinks.write_lines(names, "file_name", f"{out}/manifest")
+    manifest = sinks.read_lines(spark, f"{out}/manifest", "file_name")
+    sinks.write_table(st.missing_from_store(files, FURNITURE, manifest), f"{out}/missing")
+    store_io.write_files(st.manifest_files(files, FURNITURE, manifest), f"{out}/files")
+    return products
+
+
 def review_sample(spark: SparkSession, data_dir: str, k: int = pf.SAMPLE_K) -> DataFrame:
     """For every image shared across products: its first five rows and each such product's first five catalog
     images."""
@@ -161,3 +199,17 @@ LEFT JOIN (SELECT p.product_hash, count(*) AS n_distinct, count(*) FILTER (WHERE
            FROM pairs p JOIN usage u USING (image_hash) GROUP BY p.product_hash) s
   ON s.product_hash = b.product_hash
 """
+
+MERGED_REVIEW_SET_SQL = LABELLED_CTES_SQL + """
+, reviewed AS (
+  SELECT image_hash, count(DISTINCT product_hash) > 1 AS shared, count(DISTINCT category) > 1 AS conflicting
+  FROM split WHERE n_rows > 1 AND image_hash IS NOT NULL GROUP BY image_hash
+)
+SELECT c.product_hash, count(DISTINCT c.image_hash) FILTER (WHERE f.shared) AS n_shared,
+       count(DISTINCT c.image_hash) FILTER (WHERE f.conflicting) AS n_conflicting,
+       count(DISTINCT c.image_hash) AS n_images,
+       count(DISTINCT c.image_hash) FILTER (WHERE c.image_hash || '.jpg' IN (
+         SELECT file_name FROM stored_files WHERE folder = 'furniture')) AS n_stored
+FROM catalog_images c LEFT JOIN reviewed f ON f.image_hash = c.image_hash
+GROUP BY c.product_hash HAVING n_shared + n_conflicting > 0
+"""

@@ -29,13 +29,13 @@ def run_crawl_job(crawl: DataFrame, stored: DataFrame, store_dir: str, work_dir:
 
     ``stored`` lists the folder at the start; accepted images are written into ``store_dir``. ``work_dir`` keeps the fetch
     report, the images added and all outputs of ``build_detection_set``; running again with the same folder resumes the
-    fetch. With ``shape_check``, images under 100 pixels on a side are not stored. Each task has at most ``max_workers``
-    requests open.
+    fetch. With ``shape_check``, images under 100 pixels on a side are not stored. The whole job has at most
+    ``max_workers`` requests open.
     """
     wanted = det.fetch_candidates(det.explode_detections(crawl)).where("image_url IS NOT NULL")
     links = wanted.withColumn("save_name", hashed_name("image_url"))
     paths = sync_image_store(links, stored, store_dir, f"{work_dir}/fetch", responses, transport, folder, level=0,
-                             min_side=im.MIN_SIDE if shape_check else 0, in_flight=max_workers)
+                             min_side=im.MIN_SIDE if shape_check else 0, max_open=max_workers)
     listing = ["folder", "file_name", "n_bytes"]
     added = store_io.list_store(crawl.sparkSession, store_dir, folder).select(*listing)
     # A folder that already listed a file it was given again holds it once.

@@ -185,7 +185,7 @@ def upsert_latest_products(batches: list[DataFrame], table_dir: str, buckets: in
 def crawl_latest_products(spark: SparkSession, data_dir: str, cutoff: str = "2026-05-01 00:00:00") -> DataFrame:
     """The latest crawl of every product, built by merging the crawls before ``cutoff`` and then the rest."""
     crawl = read_table(spark, data_dir, CRAWL)
-    early = F.col("crawled_at") < F.lit(cutoff).cast("timestamp")
+    early = F.coalesce(F.col("crawled_at") < F.lit(cutoff).cast("timestamp"), F.lit(False))
     final = upsert_latest_products([crawl.where(early), crawl.where(~early)], new_run_dir(spark, "latest-products"))
     return spark.read.parquet(final).drop(bucketed.BUCKET)
 

@@ -57,7 +57,8 @@ def _complete(spark: SparkSession, path: str) -> bool:
 
 
 def fetch_once(spark: SparkSession, accepted: DataFrame, responses: DataFrame | None, report_path: str,
-               transport=None, in_flight: int = fx.MAX_IN_FLIGHT, slice_requests: int = SLICE_REQUESTS) -> DataFrame:
+               transport=None, in_flight: int = fx.MAX_IN_FLIGHT, slice_requests: int = SLICE_REQUESTS,
+               max_open: int | None = None) -> DataFrame:
     """The fetch report of ``accepted`` requests, written once to ``report_path`` and read back.
 
     A live fetch writes the report in slices of about ``slice_requests`` requests. Slices that an earlier attempt
@@ -73,7 +74,7 @@ def fetch_once(spark: SparkSession, accepted: DataFrame, responses: DataFrame |
         if not _complete(spark, path):
             part = accepted.where(F.pmod(F.xxhash64("image_url"), F.lit(slices)) == i)
             sinks.write_table(fx.fetch_from_table(part, responses) if transport is None
-                              else fx.fetch_with(part, transport, in_flight), path)
+                              else fx.fetch_with(part, transport, in_flight, max_open=max_open), path)
     return read_report(spark, report_path)
 
 
@@ -103,7 +104,8 @@ def outcomes(planned: DataFrame, report: DataFrame, min_side: int = im.MIN_SIDE)
 def sync_image_store(links: DataFrame, stored: DataFrame, store_dir: str, work_dir: str,
                      responses: DataFrame | None = None, transport=None, folder: str = FASHION,
                      stop_after: str | None = None, keep_raw_name: bool = False, min_side: int = im.MIN_SIDE,
-                     in_flight: int = fx.MAX_IN_FLIGHT, slice_requests: int = SLICE_REQUESTS, level: int = 1) -> dict:
+                     in_flight: int = fx.MAX_IN_FLIGHT, slice_requests: int = SLICE_REQUESTS, level: int = 1,
+                     max_open: int | None = None) -> dict:
     """Run (or resume) one sync of ``folder``; accepted files are written into ``store_dir``.
 
     ``stored`` is the folder listing at the start of the run; ``work_dir`` holds the plan, the fetch report and
@@ -111,7 +113,7 @@ def sync_image_store(links: DataFrame, stored: DataFrame, store_dir: str, work_d
     'plan', 'report' or 'files', as an interrupted run would.
 
     ``keep_raw_name`` saves files under the last part of their URL, ``min_side`` is the shortest side that an image may
-    have (0 keeps all readable ones), and ``in_flight`` bounds the requests each task has open. ``level`` is how strictly
+    have (0 keeps all readable ones), and ``in_flight`` bounds the requests each task has open, ``max_open`` those of the whole job. ``level`` is how strictly
     links are checked: 1 for URL syntax, 0 for any text.
     """
     spark = links.sparkSession
@@ -123,7 +125,7 @@ def sync_image_store(links: DataFrame, stored: DataFrame, store_dir: str, work_d
         return paths
 
     report = fetch_once(spark, planned.where(F.col("status") == "ok").select("image_url", "file_name"),
-                        responses, paths["fetch_report"], transport, in_flight, slice_requests)
+                        responses, paths["fetch_report"], transport, in_flight, slice_requests, max_open)
     if stop_after == "report":
         return paths
 

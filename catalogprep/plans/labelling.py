@@ -39,13 +39,14 @@ def spark_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def build_training_set(taxonomy: DataFrame, catalog: DataFrame, out_dir: str, strict: bool = False) -> dict:
+def build_training_set(taxonomy: DataFrame, catalog: DataFrame, out_dir: str, strict: bool = False,
+                       columns: list[str] = LABELLED_COLUMNS) -> dict:
     """Run the labelling job and write its outputs under ``out_dir``.
 
     Writes ``leaves`` (one leaf id per line), ``split`` (labelled rows partitioned by side: ``side=train`` and
     ``side=duplicate``, one pass for both), ``quarantine`` (dropped rows with their reason) and
     ``drop_counts``. Returns the output paths. With ``strict``, any dropped row fails the run after the
-    quarantine is written, naming the reasons found.
+    quarantine is written, naming the reasons found. The split keeps the ``columns`` named.
     """
     paths = {name: f"{out_dir}/{name}" for name in ("leaves", "split", "quarantine", "drop_counts")}
     # The taxonomy lookup is small and fixed, and every output below needs it: compute and cache it once.
@@ -55,7 +56,7 @@ def build_training_set(taxonomy: DataFrame, catalog: DataFrame, out_dir: str, st
 
     labelled = tx.label_with(catalog, lookup)
     split = duplicates.split_by_repetition(labelled, "image_hash")
-    sinks.write_table(split.select(*LABELLED_COLUMNS, "n_rows", "side"), paths["split"], partition_by=["side"])
+    sinks.write_table(split.select(*columns, "n_rows", "side"), paths["split"], partition_by=["side"])
 
     quarantine = tx.quarantine_with(catalog, lookup)
     sinks.write_table(quarantine, paths["quarantine"])

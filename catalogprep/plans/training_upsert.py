@@ -49,7 +49,8 @@ def training_set_upsert(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF
     """Build the split from rows crawled before ``cutoff``, merge the rest as one batch, and return every
     labelled row with its final side and whether it moved."""
     labelled = labelled_rows(spark, data_dir)
-    before = F.col("crawled_at") < F.lit(cutoff).cast("timestamp")
+    # Rows without a crawl time belong to the batch.
+    before = F.coalesce(F.col("crawled_at") < F.lit(cutoff).cast("timestamp"), F.lit(False))
     out = new_run_dir(spark, "training-upsert")
     write_split(labelled.where(before), f"{out}/split")
     merge_batch(labelled.where(~before), f"{out}/split", f"{out}/staging")

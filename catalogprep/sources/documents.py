@@ -24,9 +24,15 @@ def read_taxonomy(spark: SparkSession, path: str, layout: str = "lines") -> Data
         return spark.read.schema(schema).json(path).select("node_id", "name", "path")
     if layout != "document":
         raise ValueError(f"unknown taxonomy layout {layout!r}")
-    doc = spark.read.text(path, wholetext=True)
-    nodes = doc.select(F.explode(F.from_json("value", T.MapType(T.StringType(), NODE_SCHEMA))).alias("node_id", "v"))
-    return nodes.select("node_id", "v.name", "v.path")
+    return document_nodes(spark.read.text(path, wholetext=True))
+
+
+def document_nodes(documents: DataFrame, text: str = "value") -> DataFrame:
+    """``node_id, name, path`` from JSON documents keyed by node id; of a repeated id the last value counts."""
+    entries = F.map_entries(F.from_json(text, T.MapType(T.StringType(), NODE_SCHEMA)))
+    nodes = documents.select(F.posexplode(entries).alias("place", "entry"))
+    last = nodes.groupBy(F.col("entry.key").alias("node_id")).agg(F.max_by("entry.value", "place").alias("v"))
+    return last.select("node_id", "v.name", "v.path")
 
 
 def read_crawl_csv(spark: SparkSession, path: str) -> DataFrame:

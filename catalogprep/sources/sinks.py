@@ -19,8 +19,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write a CSV table with a header; quotes inside values are doubled so JSON cells survive a round trip."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    """Write a CSV table with a header; quotes inside values are doubled and white space is kept, so that cells survive a
+    round trip."""
+    (df.write.mode(mode).option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 

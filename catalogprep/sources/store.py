@@ -75,9 +75,14 @@ def _write_partition(folder_dir: str, rows) -> None:
     store, target = open_folder(folder_dir)
     for row in rows:
         temp = f"{target}/{STAGING_PREFIX}{uuid.uuid4().hex}"
-        with store.open_output_stream(temp) as handle:
-            handle.write(bytes(row["content"]))
-        store.move(temp, f"{target}/{row['file_name']}")
+        try:
+            with store.open_output_stream(temp) as handle:
+                handle.write(bytes(row["content"]))
+            store.move(temp, f"{target}/{row['file_name']}")
+        except BaseException:
+            if store.get_file_info(temp).type == fs.FileType.File:
+                store.delete_file(temp)
+            raise
 
 
 class WrittenFiles:

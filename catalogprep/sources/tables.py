@@ -15,6 +15,7 @@ STORED_FILES = "stored_files"
 REMOTE_IMAGES = "remote_images"
 IMAGE_LINKS = "image_links"
 PRODUCT_LINES = "product_lines"
+SOURCE_FILES = "source_files"
 
 # Folder names of the two image stores.
 FASHION = "fashion"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from catalogprep.plans import conflict_report as cr
 from catalogprep.plans import detection_set as ds
@@ -102,3 +103,19 @@ def test_files_share_micro_batches(spark, sf_small):
     out = new_run_dir(spark, "stream-one-batch")
     jobs.stream_detection_boxes(spark, _scattered_copy(spark, sf_small, files=5), out)
     assert [n for n in child_names(spark, f"{out}/boxes") if n.startswith("batch=")] == ["batch=0"]
+
+
+def test_rows_without_a_crawl_time_are_kept(spark, sf_small, tmp_path):
+    """Every eighth crawl time is taken away; those rows belong to the second batch."""
+    for name in ("taxonomy_nodes", "catalog_images", "crawl_products"):
+        table = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        if "crawled_at" in table.columns:
+            missing = F.xxhash64(*table.columns) % 8 == 0
+            table = table.withColumn("crawled_at", F.when(~missing, F.col("crawled_at")))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    labelled = lb.labelled_rows(spark, str(tmp_path))
+    merged = tu.training_set_upsert(spark, str(tmp_path))
+    assert merged.count() == labelled.count() > merged.join(labelled.where("crawled_at IS NOT NULL"), "row_id").count()
+    crawl = spark.read.parquet(f"{tmp_path}/crawl_products.parquet")
+    latest = ds.crawl_latest_products(spark, str(tmp_path))
+    assert latest.count() == crawl.where("url IS NOT NULL").select("url").distinct().count()
