@@ -1,9 +1,9 @@
 """Format conversations with typed content parts into training text, reversibly.
 
 A turn's content is a list of parts: text, images, audio and documents. Text goes into the output as it is; every other
-part leaves a numbered placeholder, and a record of what it refers to and how many tokens the model will see in its
-place. The template marks where turns, contents and placeholders begin and end with control strings; the same strings
-inside a text are escaped, so the output can always be read back. Everything runs as built-in column expressions.
+part leaves a placeholder, and in the same order a record of what it refers to and how many tokens the model will see in
+its place. The template marks where turns, contents and placeholders begin and end with control strings; inside a text
+every character that could begin one is escaped, so the output can always be read back. Everything runs as built-in column expressions.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Every control string starts with the two characters that escaped text never holds side by side.
+# Every control string starts with "<", which escaped text never holds: no two parts together can form one either.
 TURN, CONTENT, END = "<|turn|>", "<|content|>", "<|end|>"
 ASSISTANT = "assistant"
+KNOWN = ("image", "audio", "document")
 
 PART = "struct<type: string, text: string, ref: string, width: int, height: int, seconds: double, pages: int>"
 PARTS = f"array<{PART}>"
@@ -25,12 +26,12 @@ DOCUMENT_TOKENS_PER_PAGE = 1500
 
 
 def escape(text: Column) -> Column:
-    """Text in which ``<|`` no longer occurs; ``unescape`` restores it. Null becomes empty."""
-    return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    """Text without ``<``; ``unescape`` restores it. Null becomes empty."""
+    return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\b")), F.lit("<"), F.lit("\\l"))
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+    return F.replace(F.replace(text, F.lit("\\l"), F.lit("<")), F.lit("\\b"), F.lit("\\"))
 
 
 def text_parts(text: Column) -> Column:
@@ -47,7 +48,9 @@ def _visit(part: Column) -> tuple[Column, Column]:
               .when(part["type"] == "audio", F.ceil(part["seconds"] * AUDIO_TOKENS_PER_SECOND))
               .when(part["type"] == "document", part["pages"] * DOCUMENT_TOKENS_PER_PAGE))
     kind = F.coalesce(part["type"], F.lit("text"))
-    shown = F.when(kind == "text", escape(part["text"])).otherwise(F.concat(F.lit("<|"), escape(kind), F.lit("|>")))
+    # A type that is not known may be called like a control string.
+    name = F.when(kind.isin(*KNOWN), kind).otherwise(F.concat(F.lit("other:"), escape(kind)))
+    shown = F.when(kind == "text", escape(part["text"])).otherwise(F.concat(F.lit("<|"), name, F.lit("|>")))
     return shown, F.coalesce(tokens, F.lit(0)).cast("long")
 
 
