@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from catalogprep.functions.paths import file_extension, file_stem, is_hidden_name
 from catalogprep.functions.urls import url_hash
-from catalogprep.operators.joins import broadcast_if_small
+from catalogprep.operators.joins import keep_keys
 
 
 def listing(files: DataFrame) -> DataFrame:
@@ -105,13 +105,14 @@ def usage_summary(files: DataFrame, referenced: DataFrame) -> DataFrame:
     )
 
 
-def manifest_files(files: DataFrame, folder: str, manifest: DataFrame) -> DataFrame:
+def manifest_files(files: DataFrame, folder: str, manifest: DataFrame, **limits) -> DataFrame:
     """Stored files of ``folder`` named exactly as a manifest entry (column ``file_name``), bytes unchanged.
 
-    A manifest proven small is broadcast, so file contents are filtered where they are read, never shuffled.
+    Names are matched first, so that file contents are filtered where they are read, never shuffled (see ``keep_keys``,
+    which takes ``limits``).
     """
-    names = broadcast_if_small(manifest.select("file_name").distinct())
-    return folder_files(files, folder).join(names, "file_name", "left_semi").select("file_name", "n_bytes", "content")
+    stored = folder_files(files, folder).select("file_name", "n_bytes", "content")
+    return keep_keys(stored, "file_name", manifest, folder_names(files, folder), **limits)
 
 
 def missing_from_store(files: DataFrame, folder: str, manifest: DataFrame) -> DataFrame:
