@@ -199,12 +199,16 @@ def _hash_counts(frequent: list):
 
 
 def _phrase_counts(frequent: list, max_words: int):
+    """Counts of the phrases of two words or more that may be frequent."""
     def count(batches):
         for index, lang in _indexes(batches):
             for length in range(1, max_words + 1):
                 keep = np.ones(len(index.starts), bool)
                 if length <= len(frequent):
                     keep = frequent[length - 1].value.has(index.phrase_hashes(length))
+                if length == 1:
+                    index.extend(keep)
+                    continue
                 parts = [index.words.take(pa.array(w[keep])) for w in index.phrase_words(length)]
                 phrases = pc.binary_join_element_wise(*parts, " ")
                 yield pa.RecordBatch.from_arrays(
@@ -218,15 +222,19 @@ def _phrase_counts(frequent: list, max_words: int):
 def frequent_phrases(index: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
     """``lang, phrase, n`` of all phrases of up to ``max_words`` words (at most 8) that occur ``min_count`` times or more."""
     texts = index.select("lang", "words", "bwt")
-    counts = (index.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
-              .select(F.xxhash64("lang", "w.words").alias("hash"), F.col("w.counts").alias("n")))
+    # The first word of each shard stands for the ends of pieces.
+    words = saved(index.select("lang", F.explode(F.slice(F.arrays_zip("words", "counts"), 2, F.size("words"))).alias("w"))
+                  .groupBy("lang", F.col("w.words").alias("phrase")).agg(F.sum("w.counts").alias("n"))
+                  .where(F.col("n") >= min_count), "frequent-words")
+    counts = words.select(F.xxhash64("lang", "phrase").alias("hash"), "n")
     frequent = []
     for _ in range(FILTERED_WORDS):
         hashes = counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("hash")
         frequent.append(index.sparkSession.sparkContext.broadcast(Bitmap(hashes)))
         counts = texts.mapInArrow(_hash_counts(list(frequent)), "hash long, n long")
     phrases = texts.mapInArrow(_phrase_counts(frequent, max_words), "lang string, phrase string, n long")
-    return saved(phrases.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "phrases")
+    phrases = phrases.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    return saved(phrases.unionByName(words), "phrases")
 
 
 def _join(words: Column, start: Column | int, length: Column | int) -> Column:
