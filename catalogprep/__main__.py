@@ -2,6 +2,12 @@
 
     python -m catalogprep build_training_set /data/catalog --out /shared/results/train
     python -m catalogprep --list
+
+Two jobs also start from original files, and write all their outputs below the folder given:
+
+    python -m catalogprep build_training_set --taxonomy tree.json --files 'catalog/*.csv' --out /shared/results/train
+    python -m catalogprep crawl_to_detection_set --files 'crawl/*.csv' --store /shared/images --max-workers 10 \\
+        --out /shared/results/boxes
 """
 
 from __future__ import annotations
@@ -10,7 +16,7 @@ import argparse
 import sys
 
 from catalogprep.plans import (catalog_review, conflict_report, crawl_job, detection_set, image_repair, image_store,
-                               image_sync, keyed_products, labelled_images, labelling, models, training_upsert)
+                               image_sync, keyed_products, labelled_images, labelling, models, original_files, training_upsert)
 from catalogprep.streaming import jobs as streaming
 
 JOBS = {
@@ -41,15 +47,30 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet (default: show 20 rows)")
     parser.add_argument("--master", default=None, help="Spark master when no cluster session is configured")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--files", help="CSV files to start from instead of a folder of tables")
+    parser.add_argument("--taxonomy", help="taxonomy document (JSON) for build_training_set --files")
+    parser.add_argument("--store", help="image folder for crawl_to_detection_set --files; missing images are fetched into it")
+    parser.add_argument("--max-workers", type=int, default=crawl_job.MAX_WORKERS, help="most requests open at a time")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         for name in sorted(JOBS):
             print(f"{name:28} {(JOBS[name].__doc__ or '').strip().splitlines()[0] if JOBS[name].__doc__ else ''}")
         return 0
+    from catalogprep.session import build_session
+    if args.files:
+        needed = {"build_training_set": args.taxonomy, "crawl_to_detection_set": args.store}
+        if not needed.get(args.job) or not args.out:
+            parser.error("--files needs build_training_set with --taxonomy, or crawl_to_detection_set with --store, and --out")
+        spark = build_session(master=args.master or "local[*]")
+        if args.job == "build_training_set":
+            paths = original_files.train_from_paths(spark, args.taxonomy, args.files, args.out)
+        else:
+            paths = original_files.detect_from_paths(spark, args.files, args.store, args.out, max_workers=args.max_workers)
+        print("\n".join(f"{name:20} {path}" for name, path in paths.items()))
+        return 0
     if not args.data_dir:
         parser.error("data_dir is required")
 
-    from catalogprep.session import build_session
     spark = build_session(master=args.master or "local[*]")
     result = JOBS[args.job](spark, args.data_dir)
     if args.out:

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogprep.operators import duplicates, taxonomy as tx
-from catalogprep.plans.crawl_job import run_crawl_job
+from catalogprep.operators.fetch import http_get
+from catalogprep.plans.crawl_job import MAX_WORKERS, run_crawl_job
 from catalogprep.plans.labelling import build_training_set, load
 from catalogprep.session import new_run_dir
 from catalogprep.sources import csv_files, sinks
-from catalogprep.sources.documents import document_nodes
-from catalogprep.sources.tables import REMOTE_IMAGES, SOURCE_FILES, STORED_FILES, read_table
+from catalogprep.sources import store as store_io
+from catalogprep.sources.documents import document_nodes, read_taxonomy
+from catalogprep.sources.tables import FASHION, REMOTE_IMAGES, SOURCE_FILES, STORED_FILES, read_table
 
 CATALOG_FIELDS = ["product_hash", "image_hash", "path", "title"]
 CRAWL_FIELDS = ["url", "category", "images"]
@@ -57,6 +59,20 @@ def detection_set_of_lines(lines: DataFrame, stored: DataFrame, store_dir: str,
     return run_crawl_job(crawl, stored, store_dir, out_dir, **job) | _set_aside(malformed, out_dir)
 
 
+def train_from_paths(spark: SparkSession, taxonomy_path: str, catalog_path: str, out_dir: str) -> dict:
+    """The labelling job on a taxonomy document and the catalog CSV files at a path (wildcards allowed)."""
+    taxonomy = read_taxonomy(spark, taxonomy_path, layout="document")
+    return training_set_of_lines(taxonomy, csv_files.file_lines(spark, catalog_path), out_dir)
+
+
+def detect_from_paths(spark: SparkSession, crawl_path: str, store_dir: str, out_dir: str, transport=http_get,
+                      max_workers: int = MAX_WORKERS, shape_check: bool = True) -> dict:
+    """The crawl job on the crawl CSV files at a path and a live image folder; missing images come from the web."""
+    stored = store_io.list_store(spark, store_dir, FASHION)
+    return detection_set_of_lines(csv_files.file_lines(spark, crawl_path), stored, store_dir, out_dir, transport=transport,
+                                  max_workers=max_workers, shape_check=shape_check)
+
+
 def release_impact(current: DataFrame, release: DataFrame, catalog: DataFrame) -> DataFrame:
     """Catalog rows whose place in the training set differs between two taxonomies: ``row_id, change, old_category,
     new_category``, where ``change`` is 'removed', 'added' or 'relabelled'."""
