@@ -27,8 +27,10 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 BASE = KINDS[:3]
-# What a value must hold besides its form: six characters if assigned; a digit and letters of both cases if opaque.
-VALUE = {"assign": "^.{6}", "opaque": "^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"}
+# What a value must hold besides its form: six characters if assigned; if opaque, 16 characters in a row that mix digits and
+# letters of both cases. Links, paths and titles have these in parts of their own, between slashes and hyphens.
+VALUE = {"assign": "^.{6}",
+         "opaque": "(?<![A-Za-z0-9+])(?=[A-Za-z+]*[0-9])(?=[A-Z0-9+]*[a-z])(?=[a-z0-9+]*[A-Z])[A-Za-z0-9+]{16}"}
 # A copied example is held by at least so many repositories and owners, or by so many repositories of any owners.
 MIN_REPOSITORIES, MIN_OWNERS = 10, 5
 MANY_REPOSITORIES = 1000
