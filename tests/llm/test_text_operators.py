@@ -291,8 +291,14 @@ def test_repeated_passages_are_found_and_others_are_not(spark):
 
 
 def test_compact_windows_cover_every_passage():
-    hashes = np.random.default_rng(3).integers(0, 1 << 63, 200, np.uint64)
-    assert (passages.sliding_minimum(hashes, 46) == [hashes[i:i + 46].min() for i in range(155)]).all()
+    """Each passage of at least 46 values lies in exactly one window around its minimum, also with repeated values."""
+    for top in (1 << 63, 20):
+        order = np.random.default_rng(3).integers(1, top, 200, np.uint64)
+        windows = list(zip(*(x.tolist() for x in passages.compact_windows(order, 46))))
+        for start in range(155):
+            for end in range(start + 46, 201):
+                inside = [c for a, c, b in windows if a <= start <= c < end <= b]
+                assert inside == [start + int(order[start:end].argmin())]
 
 
 def test_similar_passages_share_a_signature():
@@ -300,11 +306,17 @@ def test_similar_passages_share_a_signature():
     for _ in range(2000):  # 41 of 46 shingles in common: a similarity of 0.8
         a = start.integers(0, 1 << 63, 46, np.uint64)
         b = np.concatenate((a[:41], start.integers(0, 1 << 63, 5, np.uint64)))
-        shared = np.intersect1d(passages.signatures(a, 46), passages.signatures(b, 46))
-        missed += not np.isin(passages.pair_signatures(a, 46, shared), passages.pair_signatures(b, 46, shared)).any()
+        missed += not np.isin(passages.signatures(a, 46)[0], passages.signatures(b, 46)[0]).any()
     assert missed < 10
 
 
+def test_equal_texts_are_linked_to_the_smallest_id(spark):
+    long, short = " ".join(words(50, 1)), " ".join(words(49, 2))
+    docs = spark.createDataFrame([(5, long), (3, long), (9, long), (9, long), (1, short), (2, short)], "doc_id long, text string")
+    found = {tuple(r) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(5, 3, 0, 50), (9, 3, 0, 50), (3, 5, None, None)}
+
+
 def test_frequent_line_hides_no_passage(spark):
     line, texts = words(30, 1, "line"), []
     for i in range(60):
