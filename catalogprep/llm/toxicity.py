@@ -75,7 +75,9 @@ def token_weight(toxic: int, clean: int, n_toxic: int, n_clean: int) -> float:
 def maximal_segments(hits: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
     """All maximal scoring segments as (start, end, score), ``end`` exclusive, of words at the given positions and weights
     (the algorithm of Ruzzo and Tompa). All other words take off ``DRIFT``, so no segment starts or ends with one."""
-    found: list[tuple[int, int, float, float]] = []  # start, end, running total before and after
+    # Start, end, running total before and after, and the last segment to the left with a smaller total before it: the
+    # search to the left follows these links, which keeps it linear.
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, 0
     for at, weight in hits:
         before = total - DRIFT * (at - last)
@@ -84,13 +86,13 @@ def maximal_segments(hits: list[tuple[int, float]]) -> list[tuple[int, int, floa
         while True:
             left = len(found) - 1
             while left >= 0 and found[left][2] >= new[2]:
-                left -= 1
+                left = found[left][4]
             if left < 0 or found[left][3] >= new[3]:
-                found.append(new)
+                found.append((*new, left))
                 break
             new = (found[left][0], new[1], found[left][2], new[3])
             del found[left:]
-    return [(start, end, after - before) for start, end, before, after in found]
+    return [(start, end, after - before) for start, end, before, after, _ in found]
 
 
 @dataclass

@@ -273,6 +273,31 @@ def test_toxic_documents_are_found(spark, sf_medium):
     assert hits > 0.9 * sum(r.predicted for r in rows) and hits > 0.7 * sum(r.toxic for r in rows)
 
 
+def test_segment_search_is_linear():
+    """Spaced hits that never join leave one segment each; the search must not walk over all of them for every new one."""
+    class Counted(float):
+        compared = 0
+
+        def __ge__(self, other):
+            Counted.compared += 1
+            return float(self) >= float(other)
+
+        def __add__(self, other):
+            return Counted(float(self) + other)
+
+        __radd__ = __add__
+
+        def __sub__(self, other):
+            return Counted(float(self) - other)
+
+        def __rsub__(self, other):
+            return Counted(other - float(self))
+
+    n = 5000
+    found = toxicity.maximal_segments([(at * 1000, Counted(1.0)) for at in range(n)])
+    assert len(found) == n and Counted.compared < 5 * n
+
+
 # Repeated passages
 
 def test_repeated_passages_are_found_and_others_are_not(spark):
