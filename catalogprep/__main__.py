@@ -15,8 +15,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from catalogprep.plans import (catalog_review, conflict_report, crawl_job, detection_set, image_repair, image_store,
-                               image_sync, keyed_products, labelled_images, labelling, models, original_files, training_upsert)
+from catalogprep.plans import (catalog_review, conflict_report, crawl_job, detection_images, detection_set, image_repair,
+                               image_store, image_sync, keyed_images, keyed_products, labelled_images, labelling, models,
+                               original_files, training_upsert)
 from catalogprep.streaming import jobs as streaming
 
 JOBS = {
@@ -26,6 +27,8 @@ JOBS = {
     "labelled_image_set": labelled_images.labelled_image_set,
     "build_detection_set": detection_set.detection_set_rows,
     "crawl_to_detection_set": crawl_job.crawl_to_detection_set,
+    "detection_image_set": detection_images.detection_image_set,
+    "keyed_file_to_image_set": keyed_images.keyed_file_to_image_set,
     "repair_image_store": image_repair.repair_image_store,
     "validate_image_urls": image_sync.validate_image_urls,
     "sync_image_store": image_sync.sync_outcomes,

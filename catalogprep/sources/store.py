@@ -42,6 +42,15 @@ def list_store(spark: SparkSession, folder_dir: str, folder: str) -> DataFrame:
                        F.col("length").alias("n_bytes"), F.col("modificationTime").alias("modified_at"))
 
 
+def read_files(spark: SparkSession, folder_dir: str, folder: str) -> DataFrame:
+    """``list_store`` with each file's ``content``."""
+    if not path_exists(spark, folder_dir):
+        return list_store(spark, folder_dir, folder).withColumn("content", F.lit(None).cast("binary"))
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder_dir)
+    return scan.select(F.lit(folder).alias("folder"), F.substring_index("path", "/", -1).alias("file_name"),
+                       F.col("length").alias("n_bytes"), F.col("modificationTime").alias("modified_at"), "content")
+
+
 def read_store_images(spark: SparkSession, folder_dir: str) -> DataFrame:
     """Decode every file of a folder with Spark's image source: ``file_name, readable, width, height,
     channels``; files that do not decode are kept as unreadable."""

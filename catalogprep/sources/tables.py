@@ -16,6 +16,7 @@ REMOTE_IMAGES = "remote_images"
 IMAGE_LINKS = "image_links"
 PRODUCT_LINES = "product_lines"
 SOURCE_FILES = "source_files"
+KEYED_RESPONSES = "keyed_responses"
 
 # Folder names of the two image stores.
 FASHION = "fashion"
