@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from catalogprep.functions.paths import image_file_name
 
+# Most conflicts that one task skips to reach a wanted rank, and parts of a range that are counted at a time to get there.
+RANKED_ROWS = 100_000
+RANGES = 4096
+
 
 def image_summary(rows: DataFrame, key: str = "image_hash", label: str = "category",
                   order_col: str = "row_id") -> DataFrame:
@@ -118,14 +122,40 @@ def matrix_wide(matrix: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return matrix.groupBy("first_label").pivot("second_label", labels).agg(F.sum("n"))
 
 
-def ranked_conflicts(conflicts: DataFrame, n: int, offset: int = 0) -> DataFrame:
+def _start_near(rows: DataFrame, column: str, rank: int, max_rows: int) -> tuple[int | None, int]:
+    """A value of the whole-number ``column`` and how many rows lie below it, at most ``max_rows`` fewer than ``rank``.
+
+    Each pass counts rows in ``RANGES`` parts of the range that is left and goes on in the part that holds the rank.
+    """
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    below = 0
+    while low is not None and low < high and rank - below > max_rows:
+        width = -(-(high - low + 1) // RANGES)
+        part = F.call_function("div", F.col(column) - F.lit(low), F.lit(width)).alias("part")
+        counts = rows.where(F.col(column).between(low, high)).groupBy(part).agg(F.count(F.lit(1)).alias("n")).collect()
+        for i, n in sorted(map(tuple, counts)):
+            if below + n > rank:
+                low, high = low + i * width, min(high, low + (i + 1) * width - 1)
+                break
+            below += n
+        else:
+            return high + 1, below  # there are not so many rows
+    return low, below
+
+
+def ranked_conflicts(conflicts: DataFrame, n: int, offset: int = 0, max_rows: int = RANKED_ROWS) -> DataFrame:
     """Conflicts ``offset .. offset+n-1`` in ``first_row`` order, with a zero-based ``rank``.
 
-    ``first_row`` values are unique, so the order is total. The plan is a distributed top-k of ``offset + n``
-    rows; only those few rows are ranked in one partition.
+    ``first_row`` values are unique, so the order is total. The first ``max_rows`` conflicts are a distributed top-k. For
+    later ones, counts over ranges of ``first_row`` show where to start, so that one task never ranks more than
+    ``max_rows + n`` conflicts. The input is then read several times: save it first if it is costly.
     """
-    top = conflicts.orderBy("first_row").limit(offset + n)
-    ranked = top.withColumn("rank", (F.row_number().over(Window.orderBy("first_row")) - 1).cast("long"))
+    below = 0
+    if offset > max_rows:
+        start, below = _start_near(conflicts, "first_row", offset, max_rows)
+        conflicts = conflicts.where(F.col("first_row") >= start)
+    top = conflicts.orderBy("first_row").limit(offset + n - below)
+    ranked = top.withColumn("rank", (F.row_number().over(Window.orderBy("first_row")) - 1 + below).cast("long"))
     return ranked.where(F.col("rank") >= offset) if offset else ranked
 
 

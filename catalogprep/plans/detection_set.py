@@ -161,24 +161,15 @@ def crawl_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("image_url", "file_name"))
 
 
-LATEST_BUCKETS = 16
-
-
-def upsert_latest_products(batches: list[DataFrame], table_dir: str, buckets: int = LATEST_BUCKETS) -> str:
+def upsert_latest_products(batches: list[DataFrame], table_dir: str, bucket_bytes: int = bucketed.BUCKET_BYTES) -> str:
     """Merge crawl batches one after another into the product table at ``table_dir``, partitioned by product
     bucket: each batch rewrites only the buckets of the products it contains, newer crawl winning."""
-    columns = det.merge_latest(None, batches[0].limit(0)).columns
     for i, batch in enumerate(batches):
+        state, staging = det.merge_latest(None, batch), f"{table_dir}-staging-{i}"
         if i == 0:
-            bucketed.write_bucketed(det.merge_latest(None, batch), table_dir, "product_hash", buckets)
-            continue
-        state = det.merge_latest(None, batch)
-
-        def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-            merged = det.merge_states(old.select(*columns), new.select(*columns))
-            return merged.withColumn(bucketed.BUCKET, bucketed.bucket_of("product_hash", buckets))
-
-        bucketed.merge_into(state, table_dir, f"{table_dir}-staging-{i}", "product_hash", buckets, merge)
+            bucketed.write_bucketed(state, table_dir, staging, "product_hash", bucket_bytes)
+        else:
+            bucketed.merge_into(state, table_dir, staging, "product_hash", det.merge_states, bucket_bytes)
     return table_dir
 
 
@@ -187,7 +178,7 @@ def crawl_latest_products(spark: SparkSession, data_dir: str, cutoff: str = "202
     crawl = read_table(spark, data_dir, CRAWL)
     early = F.coalesce(F.col("crawled_at") < F.lit(cutoff).cast("timestamp"), F.lit(False))
     final = upsert_latest_products([crawl.where(early), crawl.where(~early)], new_run_dir(spark, "latest-products"))
-    return spark.read.parquet(final).drop(bucketed.BUCKET)
+    return bucketed.read_bucketed(spark, final, "product_hash").drop(bucketed.BUCKET)
 
 
 def crawl_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 The split table is partitioned by a hash bucket of ``image_hash`` (``sources.bucketed``). Every copy of an image
 lands in the same bucket, so whether an image is repeated can be decided bucket by bucket: a batch only rewrites
 the buckets it touches instead of rebuilding the whole table. Rows of the base whose image gains a copy move from
-'train' to 'duplicate' and are flagged ``moved``. Large tables raise ``buckets`` for smaller rewrites per batch.
+'train' to 'duplicate' and are flagged ``moved``. Buckets are split as the table grows.
 """
 
 from __future__ import annotations
@@ -16,33 +16,31 @@ from catalogprep.plans.labelling import LABELLED_COLUMNS, LABELLED_CTES_SQL, lab
 from catalogprep.session import new_run_dir
 from catalogprep.sources import bucketed
 
-BUCKETS = 16
 CUTOFF = "2026-05-01 00:00:00+00:00"
 SPLIT_COLUMNS = LABELLED_COLUMNS + ["n_rows", "side", "moved"]
 
 
-def write_split(labelled: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
+def write_split(labelled: DataFrame, table_dir: str, staging_dir: str, bucket_bytes: int = bucketed.BUCKET_BYTES) -> None:
     """Write the initial split of ``labelled`` rows, partitioned by image bucket."""
     split = duplicates.split_by_repetition(labelled.select(*LABELLED_COLUMNS))
-    bucketed.write_bucketed(split.withColumn("moved", F.lit(False)).select(*SPLIT_COLUMNS), table_dir,
-                            "image_hash", buckets)
+    bucketed.write_bucketed(split.withColumn("moved", F.lit(False)).select(*SPLIT_COLUMNS), table_dir, staging_dir,
+                            "image_hash", bucket_bytes)
 
 
 def _recount(old: DataFrame, new: DataFrame) -> DataFrame:
     """New split rows of the touched buckets: old rows keep their previous side to detect moves."""
-    before = old.select(*LABELLED_COLUMNS, bucketed.BUCKET, F.col("side").alias("__old_side"),
-                        F.col("moved").alias("__moved"))
-    added = new.select(*LABELLED_COLUMNS, bucketed.BUCKET, F.lit(None).cast("string").alias("__old_side"),
-                       F.lit(False).alias("__moved"))
+    before = old.select(*LABELLED_COLUMNS, F.col("side").alias("__old_side"), F.col("moved").alias("__moved"))
+    added = new.select(*LABELLED_COLUMNS, F.lit(None).cast("string").alias("__old_side"), F.lit(False).alias("__moved"))
     recounted = duplicates.split_by_repetition(before.unionByName(added))
     moved = F.col("__moved") | F.coalesce(F.col("__old_side") != F.col("side"), F.lit(False))
-    return recounted.withColumn("moved", moved).select(*SPLIT_COLUMNS, bucketed.BUCKET)
+    return recounted.withColumn("moved", moved).select(*SPLIT_COLUMNS)
 
 
-def merge_batch(labelled_batch: DataFrame, table_dir: str, staging_dir: str, buckets: int = BUCKETS) -> list[int]:
+def merge_batch(labelled_batch: DataFrame, table_dir: str, staging_dir: str,
+                bucket_bytes: int = bucketed.BUCKET_BYTES) -> list[int]:
     """Merge a batch of labelled rows into the split at ``table_dir``; returns the buckets rewritten."""
-    return bucketed.merge_into(labelled_batch.select(*LABELLED_COLUMNS), table_dir, staging_dir, "image_hash",
-                               buckets, _recount)
+    return bucketed.merge_into(labelled_batch.select(*LABELLED_COLUMNS), table_dir, staging_dir, "image_hash", _recount,
+                               bucket_bytes)
 
 
 def training_set_upsert(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
@@ -52,9 +50,9 @@ def training_set_upsert(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF
     # Rows without a crawl time belong to the batch.
     before = F.coalesce(F.col("crawled_at") < F.lit(cutoff).cast("timestamp"), F.lit(False))
     out = new_run_dir(spark, "training-upsert")
-    write_split(labelled.where(before), f"{out}/split")
+    write_split(labelled.where(before), f"{out}/split", f"{out}/base")
     merge_batch(labelled.where(~before), f"{out}/split", f"{out}/staging")
-    return spark.read.parquet(f"{out}/split").select("row_id", "image_hash", "category", "side", "moved")
+    return bucketed.read_bucketed(spark, f"{out}/split", "image_hash").select("row_id", "image_hash", "category", "side", "moved")
 
 
 TRAINING_SET_UPSERT_SQL = LABELLED_CTES_SQL + """

@@ -61,3 +61,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files below a folder (0 when it does not exist)."""
+    if not path_exists(spark, path):
+        return 0
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from catalogprep.operators import conflicts as cf
@@ -171,3 +172,13 @@ def test_strict_labelling_fails_on_dropped_rows(spark):
     kept = catalog.where("row_id != 8")
     paths = build_training_set(taxonomy, kept, new_run_dir(spark, "strict-ok"), strict=True)
     assert spark.read.parquet(paths["train"]).count() == 2
+
+
+@pytest.mark.parametrize("spread", [1, 1_000_003])
+def test_late_conflicts_are_ranked_from_near_their_rank(spark, spread):
+    # Half of the rows lie close together, the rest far apart.
+    firsts = sorted({i if i < 1500 else i * spread for i in range(3000)})
+    conflicts = spark.createDataFrame([(i,) for i in firsts], "first_row long").repartition(4)
+    for offset in (0, 1, 99, 1499, 2998, 2999, 3000, 9999):
+        got = cf.ranked_conflicts(conflicts, 2, offset, max_rows=7).orderBy("rank").collect()
+        assert [(r.rank, r.first_row) for r in got] == list(enumerate(firsts))[offset:offset + 2]

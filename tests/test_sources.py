@@ -128,9 +128,44 @@ def test_bucket_of_a_hot_key_is_written_by_several_tasks(spark):
     before, out = spark.conf.get(size), new_run_dir(spark, "hot-bucket")
     try:
         spark.conf.set(size, "256k")
-        bucketed.write_bucketed(rows, out, "key", 4)
+        bucketed.write_bucketed(rows, out, f"{out}-staging", "key", 2_000_000)
     finally:
         spark.conf.set(size, before)
     hot = spark.read.parquet(out).where("key = 'hot'").select(bucketed.BUCKET).first()[0]
     assert len([n for n in child_names(spark, f"{out}/bucket={hot}") if n.endswith(".parquet")]) > 1
     assert spark.read.parquet(out).count() == 120_000
+
+
+def test_buckets_split_as_a_table_grows(spark):
+    from catalogprep.sources import bucketed
+    from catalogprep.sources.tables import folder_bytes
+
+    def rows(first: int, last: int, version: int):
+        return spark.range(first, last).select(F.col("id").alias("key"), F.lit(version).alias("version"),
+                                               F.sha2(F.col("id").cast("string"), 256).alias("value"))
+
+    def newest(old, new):
+        return old.unionByName(new).groupBy("key").agg(F.max("version").alias("version"), F.first("value").alias("value"))
+
+    def state():
+        return {r.key: r.version for r in bucketed.read_bucketed(spark, out, "key").collect()}
+
+    out, size = new_run_dir(spark, "growing"), 100_000
+    bucketed.write_bucketed(rows(0, 0, 0), out, f"{out}-0", "key", size)
+    assert state() == {} and bucketed.bucket_count(spark, out) == 1
+    want = {}
+    for i, (first, last) in enumerate([(0, 20_000), (10_000, 40_000), (39_990, 40_010), (5, 10)], 1):
+        counted = bucketed.bucket_count(spark, out)
+        read = bucketed.merge_into(rows(first, last, i), out, f"{out}-{i}", "key", newest, size)
+        want |= dict.fromkeys(range(first, last), i)
+        assert state() == want and bucketed.read_bucketed(spark, out, "key").count() == len(want)
+        assert bucketed.bucket_count(spark, out) >= counted
+    # The last batch has five keys; the table has long been split.
+    assert len(read) <= 6 < bucketed.bucket_count(spark, out) <= 2 * folder_bytes(spark, out) / size
+
+    # A merge that stops after the new buckets are written leaves every old row readable once.
+    n = bucketed.bucket_count(spark, out)
+    moved = bucketed.read_bucketed(spark, out, "key").withColumn(bucketed.BUCKET, bucketed.bucket_of("key", n + 3))
+    moved.where(F.col(bucketed.BUCKET) >= n).write.mode("append").partitionBy(bucketed.BUCKET).parquet(out)
+    assert spark.read.parquet(out).count() > len(want) and state() == want
+    assert bucketed.read_bucketed(spark, out, "key").count() == len(want)
