@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogprep.llm.common import located
+
 # Every control string starts with "<", which escaped text never holds: no two parts together can form one either.
 TURN, CONTENT, END = "<|turn|>", "<|content|>", "<|end|>"
 ASSISTANT = "assistant"
@@ -82,11 +84,10 @@ def format_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
         F.coalesce(F.col(role), F.lit("")).alias("role"), content))).alias("turns"))
     laid = grouped.select("conv_id", F.flatten(F.transform("turns", pieces)).alias("pieces"),
                           F.flatten(F.transform("turns", lambda t: t["parts"])).alias("parts"))
-    none = F.array().cast("array<struct<start: int, end: int>>")
     others = F.filter("parts", lambda p: p["type"] != "text")
     return laid.select(
         "conv_id", F.array_join(F.transform("pieces", lambda p: p["text"]), "").alias("formatted"),
-        F.aggregate("pieces", F.struct(F.lit(0).alias("end"), none.alias("spans")), add_span)["spans"].alias("loss_spans"),
+        located(F.col("pieces"), add_span, "array<struct<start: int, end: int>>").alias("loss_spans"),
         F.transform(others, lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"),
                                                _visit(p)[1].alias("tokens"))).alias("attachments"))
 

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogprep.llm.common import documents, saved
+from catalogprep.llm.common import documents, located, saved
+from catalogprep.operators.joins import attach_key_stats
 
 # Patterns by kind, in the order in which spans with the same start are listed. A value is the pattern's first group.
 PATTERNS = {
@@ -63,9 +64,7 @@ def _spans(text: Column, kind: str) -> Column:
         return F.struct(end.alias("end"), F.when(_is_value(x["match"], kind), F.concat(done["spans"], F.array(span)))
                         .otherwise(done["spans"]).alias("spans"))
 
-    none = F.array().cast(_SPANS)
-    found = F.aggregate(_pieces(text, kind), F.struct(F.lit(0).alias("end"), none.alias("spans")), add)["spans"]
-    return F.when(text.rlike(PATTERNS[kind]), found).otherwise(none)
+    return F.when(text.rlike(PATTERNS[kind]), located(_pieces(text, kind), add, _SPANS)).otherwise(F.array().cast(_SPANS))
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository: str = "doc_id",
@@ -85,14 +84,18 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
         F.xxhash64(value).alias("content"),
         F.array_sort(F.concat(*[_spans(value, kind) for kind in KINDS])).alias("spans")), "secret-candidates")
     single = rows.select("row", "repository", "owner", "content", F.explode("spans").alias("span"))
-    holders = (single.groupBy(F.col("span.hash").alias("hash"), "content")
-               .agg(F.min(F.struct("owner", "repository")).alias("holder"))
-               .groupBy("hash", "holder.owner", "holder.repository").agg(F.lit(1).alias("one"))
-               .groupBy("hash", "owner").agg(F.count("one").alias("repositories"))
-               .groupBy("hash").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories")))
+    holders = saved(
+        single.groupBy(F.col("span.hash").alias("hash"), "content")
+        .agg(F.min(F.struct("owner", "repository")).alias("holder"), F.count("row").alias("n"))
+        .groupBy("hash", "holder.owner", "holder.repository").agg(F.sum("n").alias("n"))
+        .groupBy("hash", "owner").agg(F.count("repository").alias("repositories"), F.sum("n").alias("n"))
+        .groupBy("hash").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"),
+                             F.sum("n").alias("n")), "secret-holders")
     copied = ((F.col("repositories") >= min_repositories) & (F.col("owners") >= min_owners)
               | (F.col("repositories") >= many_repositories))
-    judged = (single.select("row", "span", F.col("span.hash").alias("hash")).join(holders, "hash").groupBy("row").agg(
+    # The spans of a popular value stay where they are.
+    counted = attach_key_stats(single.select("row", "span", F.col("span.hash").alias("hash")), holders, "hash", "n")
+    judged = (counted.groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("span.*", copied.alias("copied"), "owners", "repositories"))).alias("judged")))
     none = F.array().cast(judged.schema["judged"].dataType)
     return rows.join(judged, "row", "left").select("doc_id", F.coalesce("judged", none).alias("spans"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import string
+import time
 
 from catalogprep.llm import secrets
 
@@ -18,3 +20,18 @@ def test_links_paths_and_titles_stay_and_random_keys_go(spark):
     clean = {r.doc_id: r.text for r in secrets.redact_live(docs).collect()}
     assert all(clean[i] == f"see {o} now" for i, o in enumerate(ordinary))
     assert all(clean[9 + i] == "key [REDACTED] end" for i in range(len(keys)))
+
+
+def test_long_lists_of_hashes_take_linear_time(spark):
+    def seconds(n: int) -> float:
+        hashes = [hashlib.md5(str(i).encode()).hexdigest() for i in range(n)]
+        docs = spark.createDataFrame([(1, "\n".join(hashes), "a")], "doc_id long, text string, source string")
+        start = time.perf_counter()
+        spans = secrets.find_secrets(docs).first().spans
+        taken = time.perf_counter() - start
+        found = [(s.start, s.end) for s in spans if secrets.KINDS[s.kind] == "hex"]
+        assert found == [(33 * i, 33 * i + 32) for i in range(n)]
+        return taken
+
+    seconds(10)
+    assert seconds(40_000) < 15  # an array copied for each match takes minutes
