@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogprep.functions.urls import hashed_name
-from catalogprep.operators import detections as det
 from catalogprep.operators import images as im
-from catalogprep.plans.detection_set import SEED, build_detection_set
+from catalogprep.plans.detection_set import SEED, build_detection_set, wanted_images
 from catalogprep.plans.image_sync import sync_image_store
 from catalogprep.session import new_run_dir
 from catalogprep.sources import store as store_io
@@ -32,7 +31,7 @@ def run_crawl_job(crawl: DataFrame, stored: DataFrame, store_dir: str, work_dir:
     fetch. With ``shape_check``, images under 100 pixels on a side are not stored. The whole job has at most
     ``max_workers`` requests open.
     """
-    wanted = det.fetch_candidates(det.explode_detections(crawl)).where("image_url IS NOT NULL")
+    wanted = wanted_images(crawl, f"{work_dir}/wanted_boxes").where("image_url IS NOT NULL")
     links = wanted.withColumn("save_name", hashed_name("image_url"))
     paths = sync_image_store(links, stored, store_dir, f"{work_dir}/fetch", responses, transport, folder, level=0,
                              min_side=im.MIN_SIDE if shape_check else 0, max_open=max_workers)

@@ -37,6 +37,14 @@ def saved_boxes(crawl: DataFrame, files: DataFrame, path: str, folder: str = FAS
     return crawl.sparkSession.read.parquet(path)
 
 
+def wanted_images(crawl: DataFrame, path: str) -> DataFrame:
+    """Distinct URLs of the images worth fetching: those of products the detection set could keep. Their boxes are written
+    once to ``path``, so that the crawl is parsed once."""
+    boxes = det.complete_boxes(det.explode_detections(crawl)).where(det.agrees())
+    sinks.write_table(boxes.drop("crawled_at", "image_hash"), path)
+    return det.fetch_candidates(crawl.sparkSession.read.parquet(path))
+
+
 def build_detection_set(crawl: DataFrame, files: DataFrame, out_dir: str, seed: int = SEED,
                         folder: str = FASHION) -> dict:
     """Run the detection-set job and write its outputs under ``out_dir``.
@@ -47,8 +55,8 @@ def build_detection_set(crawl: DataFrame, files: DataFrame, out_dir: str, seed:
     """
     paths = {n: f"{out_dir}/{n}" for n in ("quarantine", "quarantine_counts", "detection_set",
                                            "detection_set_csv", "orphans", "prune_plan")}
-    quarantine = det.crawl_quarantine(crawl)
-    sinks.write_table(quarantine, paths["quarantine"])
+    sinks.write_table(det.crawl_quarantine(crawl), paths["quarantine"])
+    quarantine = crawl.sparkSession.read.parquet(paths["quarantine"])
     sinks.write_table(quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows")).coalesce(1),
                       paths["quarantine_counts"])
 
@@ -155,7 +163,7 @@ def prune_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl images worth fetching: those of products the detection set would keep, not stored yet."""
     crawl, files = load(spark, data_dir)
-    wanted = det.fetch_candidates(det.explode_detections(crawl))
+    wanted = wanted_images(crawl, new_run_dir(spark, "wanted-boxes"))
     return (wanted.withColumn("file_name", hashed_name("image_url"))
             .join(st.name_keys(files, FASHION), "file_name", "left_anti")
             .select("image_url", "file_name"))
