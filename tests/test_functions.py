@@ -99,6 +99,22 @@ def test_unsettled_components_raise(spark):
     assert connected_components(nodes, edges).select("component_id").distinct().count() == 1
 
 
+def test_component_rounds_have_small_plans(spark, monkeypatch):
+    from catalogprep.operators import graph
+    plans, small_star = [], graph._small_star
+
+    def seen(edges):
+        plans.append(edges._jdf.queryExecution().optimizedPlan().toString())
+        return small_star(edges)
+
+    monkeypatch.setattr(graph, "_small_star", seen)
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4), (4, 4), (7, 6), (6, None)], "u long, v long")
+    nodes = spark.createDataFrame([(i,) for i in (1, 2, 3, 4, 5, 6, 7)], "node long")
+    got = {tuple(r) for r in graph.connected_components(nodes, edges).collect()}
+    assert got == {(1, 1, 4), (2, 1, 4), (3, 1, 4), (4, 1, 4), (5, 5, 1), (6, 6, 2), (7, 6, 2)}
+    assert plans and not any("Join" in plan for plan in plans)
+
+
 def test_cut_response_is_no_answer(monkeypatch):
     import http.client
     from catalogprep.operators import fetch
