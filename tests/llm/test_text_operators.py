@@ -400,3 +400,10 @@ def test_operators_take_odd_and_empty_tables(spark, odd_docs):
                       lambda d: decontamination.drop_contaminated(d, benchmark)):
             assert stage(docs).columns == docs.columns
             assert stage(docs).count() <= n
+
+
+def test_simhash_plan_is_small(spark):
+    docs = spark.createDataFrame([(i, f"word{i // 2} and more") for i in range(8)], "doc_id long, text string")
+    found = simhash.near_duplicates(docs)
+    assert {(r.doc_id, r.component_id) for r in found.collect()} >= {(0, 0), (1, 0)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") <= 6
