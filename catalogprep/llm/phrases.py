@@ -103,10 +103,13 @@ def _one_list(values: pa.Array) -> pa.Array:
 
 def index_texts(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """A row for each shard and language: its words, how often each occurs, and the transform of the texts. The first word
-    stands for the ends of pieces. Null texts are empty; a null language is ``und``."""
+    stands for the ends of pieces. Null texts are empty; a null language is ``und``.
+
+    Rows are large. Each is a row group of its own, since Spark writes and reads a row group at a time: a task holds one
+    row of the index, however many its part of the table has."""
     rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(F.col(lang), F.lit(UNKNOWN)).alias("lang"))
     return saved(rows.mapInArrow(_index_shards, "lang string, words array<string>, counts array<long>, bwt binary"),
-                 "phrase-index")
+                 "phrase-index", **{"parquet.block.row.count.limit": 1})
 
 
 class Bitmap:

@@ -8,10 +8,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from catalogprep.llm import phrases
+from catalogprep.session import local_path
 
 
 def every_phrase(rows, max_words: int):
@@ -95,3 +97,10 @@ def test_transform_sorts_by_eight_numbers():
 
 def test_words_end_at_white_space_and_pieces_at_punctuation():
     assert phrases.split_words(pa.array(["A-b  C.d", ""])).to_pylist() == ["a-b", "c", "\n", "d", "\n", "\n"]
+
+
+def test_index_rows_are_read_one_at_a_time(spark):
+    docs = spark.createDataFrame([("one two", "en"), ("uno dos", "es"), ("un deux", "fr")], "text string, lang string").coalesce(1)
+    files = [pq.ParquetFile(local_path(f)).metadata for f in phrases.index_texts(docs).inputFiles()]
+    groups = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert groups == [1, 1, 1]
