@@ -33,6 +33,20 @@ def test_decode_image_bytes(data, expected):
     assert decode_image_bytes(data) == expected
 
 
+def test_one_row_group_is_decoded_by_all_tasks(spark, tmp_path):
+    path, row = str(tmp_path / "files"), "repeat(md5(cast(id as string)), 40) AS content"
+    spark.range(4000).selectExpr("id", row).coalesce(1).write.parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        stored = spark.read.parquet(path)
+        assert stored.rdd.getNumPartitions() >= 8
+        rows = im.spread(stored).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) >= 4 and max(r["count"] for r in rows) < 1000
+
+
 def _files(spark, rows):
     stamp = dt.datetime(2026, 7, 1)
     return spark.createDataFrame(
