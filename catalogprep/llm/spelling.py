@@ -46,7 +46,7 @@ def _count_words(min_length: int):
     def count(batches):
         counts: Counter = Counter()
         for batch in batches:
-            for text in batch.column(0):
+            for text in batch.column(0).drop_null():
                 counts.update(w for w in find(text.as_py().encode().lower().decode()) if len(w) >= min_length)
                 if len(counts) > _HELD:
                     yield rows(counts)
@@ -57,8 +57,10 @@ def _count_words(min_length: int):
 
 
 def word_counts(docs: DataFrame, text: str = "text", min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
-    """``word, n``: words of ``min_length`` letters or more, A-Z in lower case, that occur ``min_count`` times or more."""
-    words = docs.where(F.col(text).isNotNull()).select(text).mapInArrow(_count_words(min_length), "word string, n long")
+    """``word, n``: words of ``min_length`` letters or more, A-Z in lower case, that occur ``min_count`` times or more.
+
+    Null texts are skipped while counting: a filter would make a text that a Python function returns twice."""
+    words = docs.select(text).mapInArrow(_count_words(min_length), "word string, n long")
     return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 

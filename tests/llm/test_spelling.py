@@ -48,6 +48,13 @@ def test_counts_cover_whole_texts(spark):
         "house": 50_001, "mouse": 3, "grüße": 2, "grÜße": 1}
 
 
+def test_texts_of_a_python_function_are_made_once(spark):
+    docs = spark.createDataFrame([("House house house",), (None,)], "text string")
+    counts = spelling.word_counts(docs.select(F.arrow_udf(lambda texts: texts, "string")("text").alias("text")))
+    assert counts._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in counts.collect()] == [("house", 3)]
+
+
 def test_no_words_no_rows(spark):
     assert spelling.document_spelling(spark.createDataFrame([(None,)], "text string")).collect() == []
 
