@@ -40,11 +40,13 @@ def build_image_set(product_lines: DataFrame, store_dir: str, out_dir: str, resp
     """Fetch the images that a keyed file lists into ``store_dir`` and write the rows whose image is fit.
 
     Writes below ``out_dir``: ``quarantine`` (lines that are no entries), ``listed`` (one row per listed image), the fetch
-    report and outcomes, ``image_set`` and its CSV export ``image_set_csv``, and ``image_counts``. Returns the paths. With
-    ``shape_check``, an image under 100 pixels on a side is not fit. ``max_workers`` bounds the open requests of a live fetch.
+    report and outcomes, ``fit_images`` (the sizes of fit pictures), ``image_set`` and its CSV export ``image_set_csv``, and
+    ``image_counts``. Returns the paths. With ``shape_check``, an image under 100 pixels on a side is not fit.
+    ``max_workers`` bounds the open requests of a live fetch.
     """
     spark, min_side = product_lines.sparkSession, im.MIN_SIDE if shape_check else 0
-    paths = {n: f"{out_dir}/{n}" for n in ("quarantine", "listed", "image_set", "image_set_csv", "image_counts")}
+    outputs = ("quarantine", "listed", "fit_images", "image_set", "image_set_csv", "image_counts")
+    paths = {n: f"{out_dir}/{n}" for n in outputs}
     sinks.write_table(keyed.keyed_quarantine(product_lines), paths["quarantine"])
     sinks.write_table(keyed.product_image_rows(keyed.keyed_products(product_lines)), paths["listed"])
     listed = spark.read.parquet(paths["listed"]).where("image_url IS NOT NULL")
@@ -56,8 +58,11 @@ def build_image_set(product_lines: DataFrame, store_dir: str, out_dir: str, resp
     sinks.write_table(fetch_counts(spark.read.parquet(synced["outcomes"])), paths["image_counts"])
 
     names = listed.groupBy("image_url").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("file_name", hashed_name("image_url"))
-    files = st.manifest_files(store_io.read_files(spark, store_dir, FOLDER), FOLDER, names)
+    files = st.manifest_files(store_io.read_files(im.spread(names), store_dir, FOLDER), FOLDER, names)
+    # Written once: the join below reads its statistics several times, and would decode the images each time.
     fit = im.accept_images(im.image_shapes(files), min_side=min_side).select("file_name", "width", "height")
+    sinks.write_table(fit, paths["fit_images"])
+    fit = spark.read.parquet(paths["fit_images"])
     rows = attach_key_stats(listed, names.join(fit, "file_name").drop("file_name"), "image_url", "n_rows")
     sinks.write_table(rows.withColumn("image_hash", url_hash("image_url")).select(*IMAGE_SET_COLUMNS), paths["image_set"])
     sinks.write_csv(spark.read.parquet(paths["image_set"]), paths["image_set_csv"])

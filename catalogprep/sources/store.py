@@ -1,7 +1,7 @@
 """Image folders on shared storage: listing, decoding, atomic writes and guarded removal.
 
-Listing and decoding use Spark's ``binaryFile`` and ``image`` sources, so a folder of millions of files is read
-in parallel. Writing files is a ``foreachPartition`` over rows of ``(file_name, content)``: each body is written
+Listing and decoding use Spark's ``binaryFile`` and ``image`` sources, so a folder is read in parallel. Files whose names are
+known are opened by name instead, which takes far less time a file. Writing files is a ``foreachPartition`` over rows of ``(file_name, content)``: each body is written
 under a temporary name in the target folder and renamed into place, so a lost task or a stopped run never leaves a
 partial file under a final name, and a retried task simply rewrites the same files. The folder may be on HDFS, S3 or
 Google Cloud Storage, as far as Arrow's file systems can open it on the executors; a plain path must be mounted on all.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ LISTING_SCHEMA = T.StructType([
     T.StructField("n_bytes", T.LongType()),
     T.StructField("modified_at", T.TimestampType()),
 ])
+FILE_SCHEMA = T.StructType([*LISTING_SCHEMA, T.StructField("content", T.BinaryType())])
+# Bytes of file contents that a task holds before it passes them on.
+READ_BYTES = 16 << 20
 STAGING_PREFIX = "_staging-"
 
 
@@ -42,13 +46,39 @@ def list_store(spark: SparkSession, folder_dir: str, folder: str) -> DataFrame:
                        F.col("length").alias("n_bytes"), F.col("modificationTime").alias("modified_at"))
 
 
-def read_files(spark: SparkSession, folder_dir: str, folder: str) -> DataFrame:
-    """``list_store`` with each file's ``content``."""
-    if not path_exists(spark, folder_dir):
-        return list_store(spark, folder_dir, folder).withColumn("content", F.lit(None).cast("binary"))
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder_dir)
-    return scan.select(F.lit(folder).alias("folder"), F.substring_index("path", "/", -1).alias("file_name"),
-                       F.col("length").alias("n_bytes"), F.col("modificationTime").alias("modified_at"), "content")
+def _read_named(folder_dir: str, folder: str):
+    """Rows of ``FILE_SCHEMA`` for the names that exist, passed on whenever ``READ_BYTES`` of contents are held."""
+    def rows(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
+            zip(*found), (pa.string(), pa.string(), pa.int64(), pa.timestamp("us", "UTC"), pa.binary()))], FILE_SCHEMA.names)
+
+    def read(batches):
+        store, target = open_folder(folder_dir)
+        for batch in batches:
+            found, held = [], 0
+            for info in store.get_file_info([f"{target}/{name}" for name in batch.column(0).to_pylist()]):
+                if info.type != fs.FileType.File:
+                    continue
+                with store.open_input_stream(info.path) as handle:
+                    found.append((folder, info.base_name, info.size, info.mtime, handle.read()))
+                held += info.size
+                if held >= READ_BYTES:
+                    yield rows(found)
+                    found, held = [], 0
+            if found:
+                yield rows(found)
+
+    return read
+
+
+def read_files(names: DataFrame, folder_dir: str, folder: str) -> DataFrame:
+    """``list_store`` with each file's ``content``, for the files of a folder that ``names`` (distinct ``file_name``) lists.
+
+    The tasks that hold the names open the files. The folder is never listed, and a file costs no scan of its own, as it does
+    in Spark's file sources. Names that ``write_files`` never writes are skipped; a missing folder is empty.
+    """
+    safe = names.where(~unsafe_file_name("file_name")).select("file_name")
+    return safe.mapInArrow(_read_named(folder_dir, folder), FILE_SCHEMA)
 
 
 def read_store_images(spark: SparkSession, folder_dir: str) -> DataFrame:

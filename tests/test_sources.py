@@ -86,6 +86,24 @@ def test_store_listing_and_image_source_on_a_folder(spark):
     assert store.list_store(spark, folder + "-missing", "fashion").count() == 0
 
 
+def test_files_are_read_by_name_without_a_scan_of_the_folder(spark):
+    import os
+    from catalogprep.session import local_path
+    from catalogprep.sources import store
+    folder = new_run_dir(spark, "named-files")
+    os.makedirs(local_path(folder))
+    files = {"a.jpg": b"one", "b.jpg": b"", "c.jpg": b"x" * store.READ_BYTES, "d.jpg": b"four", "_tmp.jpg": b"five"}
+    for name, data in files.items():
+        with open(os.path.join(local_path(folder), name), "wb") as handle:
+            handle.write(data)
+    names = spark.createDataFrame([(n,) for n in ("a.jpg", "b.jpg", "c.jpg", "_tmp.jpg", "missing.jpg", None)], "file_name string")
+    read = store.read_files(names, folder, "fashion")
+    assert {r.file_name: (r.n_bytes, bytes(r.content)) for r in read.collect()} == {
+        n: (len(files[n]), files[n]) for n in ("a.jpg", "b.jpg", "c.jpg")}
+    assert "binaryFile" not in read._jdf.queryExecution().toString() and read.inputFiles() == []
+    assert store.read_files(names, folder + "-missing", "fashion").count() == 0
+
+
 def test_prune_removes_only_files_this_run_wrote(spark):
     import os
     from catalogprep.session import local_path
