@@ -353,6 +353,37 @@ def test_frequent_line_hides_no_passage(spark):
     assert found == {(i, i ^ 1) for i in range(120)}
 
 
+def test_passage_behind_several_frequent_lines_is_found(spark):
+    lines, texts = [words(16, i, "xyz"[i]) for i in range(3)], []
+    for i in range(100):
+        shared = lines[0] + lines[1] + words(3, 100 + i) + lines[2]
+        texts += [words(60, 300 + 2 * i + k) + shared + words(60, 600 + 2 * i + k) for k in range(2)]
+    texts += [words(40, 900 + i) + lines[i % 3] + words(40, 1300 + i) for i in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    linked = {(r.doc_id, r.linked_id) for r in passages.repeated_passages(docs).collect()}
+    assert linked == {(i, i ^ 1) for i in range(200)}
+
+
+def test_text_linked_to_the_first_is_linked_to_others_too(spark):
+    """The second of three texts shares one passage with the first and another, which overlaps it, with the third."""
+    texts = []
+    for i in range(0, 240, 4):
+        a, b, c = words(17, i), words(36, i + 1), words(17, i + 2)
+        texts += [words(60, 300 + i) + part + words(60, 600 + i) for i, part in enumerate((a + b, a + b + c, b + c), i)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    linked = {frozenset((r.doc_id, r.linked_id)) for r in passages.repeated_passages(docs).collect()}
+    assert linked == {frozenset((i + k, i + k + 1)) for i in range(0, 180, 3) for k in range(2)}
+
+
+def test_windows_of_many_texts_are_those_of_each():
+    texts = [[w.encode() for w in words(n, n)] for n in (0, 3, 120, 4, 50, 49, 5, 0, 300, 0)]
+    known = passages.WordHashes()
+    together = sorted(zip(*(x.tolist() for x in passages.text_windows(texts, known, 46))))
+    alone = [(v, i, a, b) for i, text in enumerate(texts)
+             for v, _, a, b in zip(*(x.tolist() for x in passages.text_windows([text], known, 46)))]
+    assert together == sorted(alone) and {i for _, i, _, _ in together} == {2, 4, 8}
+
+
 def test_all_passages_of_a_pair_are_returned():
     a, b = np.random.default_rng(9).integers(0, 1 << 63, (2, 400), np.uint64)
     b[20:90], b[250:310] = a[100:170], a[10:70]
