@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -406,6 +407,41 @@ def test_neighbours_help_to_predict(spark):
     assert total.sum() / n.sum() > 0.6 * -np.log(16)
 
 
+def test_every_word_has_its_share_of_the_corpus(spark, monkeypatch):
+    # Made-up texts. Counts of all words are exact, also of those that the model does not carry.
+    monkeypatch.setattr(language_model, "CARRIED", 50)
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 4000)
+    pick = random.Random(8)
+    texts = [" ".join(f"w{int(pick.paretovariate(0.4))}" for _ in range(60)) for _ in range(200)] + ["x", "Ab-é x", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    split = [(t or "").lower().replace("-", " ").encode().split() for t in texts]
+    counts = Counter(w for text in split for w in text)
+    classified, model = language_model.classified_texts(docs.selectExpr("doc_id AS id", "CAST(text AS BINARY) AS text"))
+    own = {w: model.words[w][0] for w in model.words if model.words[w][0] < language_model.OWN}
+    kind = {w: own.get(w, language_model.ending_class(w)) for w in counts}
+    totals = Counter()
+    for w, n in counts.items():
+        totals[kind[w]] += n
+    found = {}
+    for row in classified.collect():
+        classes = list(row.classes)
+        for i, n, share in zip(row.ids, row.lengths, row.shares):
+            found[i] = classes[:n], share
+            del classes[:n]
+    assert len(found) == len(texts) and len(model.words) < len(counts) / 10
+    for i, text in enumerate(split):
+        assert found[i][0] == [kind[w] for w in text]
+        assert found[i][1] == pytest.approx(sum(np.log(counts[w] / totals[kind[w]]) for w in text))
+
+
+def test_rare_words_are_told_apart_by_their_counts(spark):
+    # Made-up words with the same ending and the same remainder of their hashes by 65,536.
+    texts = [" ".join(f"w{i}" for i in range(70))] * 20 + ["w1 398tion w2"] * 9 + ["w1 1002tion w2"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.log_likelihood for r in language_model.likelihood(docs).collect()}
+    assert found[20] - found[29] == pytest.approx(np.log(9), abs=1e-3)
+
+
 def test_one_task_reads_only_the_sample(spark):
     texts = saved(spark.createDataFrame([(f"a b {i}".encode(),) for i in range(400)], "text binary"), "texts")
     first = language_model.first_texts(texts, 0.5)
