@@ -15,6 +15,7 @@ too. Equal texts take part once.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ FUNCTIONS = 4
 HIDING = 0.25
 # Words whose windows are computed at a time, about: many short texts together, in arrays that fit a processor's cache.
 WORDS_AT_ONCE = 1 << 14
+# Rows whose texts are Python values at a time. Batches may hold thousands, with two texts each.
+ROWS_AT_ONCE = 256
 # Values that most texts share, such as those of a very common line, are looked up where the texts are read.
 HOT_VALUES = 1024
 # What comparisons return.
@@ -52,6 +55,12 @@ class WordHashes(dict):
         return value
 
 
+def python_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch as Python values, made a few at a time."""
+    for start in range(0, len(batch), ROWS_AT_ONCE):
+        yield from zip(*(column.to_pylist() for column in batch.slice(start, ROWS_AT_ONCE).columns))
+
+
 def split_words(text: bytes | None) -> list[bytes]:
     return text.translate(ASCII_WORDS).split() if text else []
 
@@ -189,7 +198,7 @@ def _windows(width: int):
         done = set()
         for batch in batches:
             known, rows, texts, size = WordHashes(), [], [], 0
-            for row, text in zip(*(column.to_pylist() for column in batch.columns)):
+            for row, text in python_rows(batch):
                 if row not in done:
                     done.add(row)
                     rows.append(row)
@@ -222,7 +231,7 @@ def _cut(width: int):
     def cut(batches):
         for batch in batches:
             out, last, words = [], None, []
-            for row, text, first, windows in zip(*(column.to_pylist() for column in batch.columns)):
+            for row, text, first, windows in python_rows(batch):
                 if row != last:
                     last, words = row, text.translate(ASCII_WORDS).split()
                 out += [(first, row, start, b" ".join(words[start:end + SHINGLE - 1]))
@@ -241,7 +250,7 @@ def _compared(width: int, similarity: float):
         for batch in batches:
             known = WordHashes()
             out, last, held = [], None, np.zeros(0, np.uint64)
-            for first, text, row, offset, words, before, chain in zip(*(column.to_pylist() for column in batch.columns)):
+            for first, text, row, offset, words, before, chain in python_rows(batch):
                 if first != last:
                     last, held = first, np.append(np.unique(shingle_hashes(split_words(text), known)), _MOST)
                 hashes = shingle_hashes(split_words(words), known)
@@ -265,7 +274,7 @@ def _compared(width: int, similarity: float):
 
 def _word_counts(batches):
     for batch in batches:
-        counts = [len(text.translate(ASCII_WORDS).split()) for text in batch.column("text").to_pylist()]
+        counts = [len(split_words(text)) for text, in python_rows(batch.select(["text"]))]
         yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(counts, pa.int32())],
                                          ["row", "doc_id", "end"])
 

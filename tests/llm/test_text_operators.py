@@ -7,9 +7,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -394,6 +396,14 @@ def test_all_passages_of_a_pair_are_returned():
         assert first - 10 < start <= first and last <= end < last + 10
 
 
+def test_few_texts_are_python_values_at_a_time():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array([b"x" * 10_000] * 2000)], ["row", "text"])
+    tracemalloc.start()
+    assert [row for row, _ in passages.python_rows(batch)] == list(range(2000))
+    assert tracemalloc.get_traced_memory()[1] < 10_000_000
+    tracemalloc.stop()
+
+
 # Pseudo-likelihood
 
 def test_neighbours_help_to_predict(spark):
